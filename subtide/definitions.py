@@ -1,7 +1,7 @@
 """Plain SQL definitions of the jobs' results, for DuckDB.
 
 Each ``<name>.sql`` beside an operator states a result as literally as possible, with no regard for
-scale. It reads the raw tables by name, and the other definitions that its ``-- uses:`` line lists.
+scale. It reads the raw tables by name, and the other definitions that its ``-- uses:`` lines list.
 The tests compare every job with its definition; no job runs this SQL.
 """
 
@@ -24,8 +24,8 @@ def defined_names() -> list[str]:
 
 def _used_by(name: str) -> list[str]:
     """The definitions that one builds on, each after those that it uses itself."""
-    listed = re.search(r"^-- uses: (.+)$", _texts()[name], re.MULTILINE)
-    direct = listed.group(1).split(", ") if listed else []
+    lines = re.findall(r"^-- uses: (.+)$", _texts()[name], re.MULTILINE)
+    direct = [used for line in lines for used in line.split(", ")]
     return list(dict.fromkeys(needed for used in direct for needed in (*_used_by(used), used)))
 
 

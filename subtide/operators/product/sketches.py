@@ -15,7 +15,7 @@ from subtide.operators.calendar.spines import day_spine
 _SKETCH_BITS = 13
 _GRAINS = ("month", "quarter", "year")
 _ACTIVE_DAYS = (1, 7, 30)
-# The frequent-item sketches of the input's tasks are merged in this many groups before the last merge.
+# The frequent-item sketches of the input's tasks are merged in this many groups, whose counts are then added.
 _MERGE_GROUPS = 256
 
 
@@ -68,28 +68,28 @@ def rolling_active_accounts(usage: DataFrame, start: date, end: date) -> DataFra
 def heavy_subscriptions(raw_usage: DataFrame, share: float = 0.001) -> DataFrame:
     """Find the subscription and feature pairs that hold more than ``share`` of the raw usage rows.
 
-    One scan feeds frequent-item sketches, and only those are shuffled. Their error is below an
-    eighth of ``share``, so every pair above the share is reported and none below half of it.
+    One scan feeds frequent-item sketches, and only those are shuffled. A pair is counted less than
+    a quarter of ``share`` too high or too low, so every pair above the share is reported and none
+    below half of it.
     """
-    tracked = math.ceil(24 / share)
+    tracked, listed = math.ceil(24 / share), math.ceil(8 / share)
     pairs = raw_usage.select("subscription_id", "feature_name").dropna()
     # The length in front keeps any two pairs apart, whatever characters their parts hold.
     packed = F.concat(F.length("subscription_id").cast("string"), F.lit(":"), "subscription_id", "feature_name")
-    sketch = (
+    frequent = (
         pairs.select(packed.alias("pair"), F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("group"))
         .groupBy("group")
-        .agg(F.expr(f"approx_top_k_accumulate(pair, {tracked})").alias("sketch"), F.count("*").alias("rows"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("total_rows"))
+        .agg(F.expr(f"approx_top_k(pair, {listed}, {tracked})").alias("frequent"), F.count("*").alias("rows"))
+        .withColumn("total_rows", F.sum("rows").over(Window.partitionBy()))
+        .select(F.inline("frequent"), "total_rows")
+        .groupBy("item", "total_rows")
+        .agg(F.sum("count").alias("approx_rows"))
     )
     item = F.col("item")
     id_start, id_length = F.instr(item, ":") + 1, F.substring_index(item, ":", 1).cast("int")
-    return (
-        sketch.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")), "total_rows")
-        .where(F.col("count") >= F.col("total_rows") * (0.75 * share))
-        .select(
-            F.substr(item, id_start, id_length).alias("subscription_id"),
-            F.substr(item, id_start + id_length).alias("feature_name"),
-            F.col("count").alias("approx_rows"),
-            "total_rows",
-        )
+    return frequent.where(F.col("approx_rows") >= F.col("total_rows") * (0.75 * share)).select(
+        F.substr(item, id_start, id_length).alias("subscription_id"),
+        F.substr(item, id_start + id_length).alias("feature_name"),
+        "approx_rows",
+        "total_rows",
     )

@@ -60,10 +60,12 @@ def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame
 
 
 def deliver(source: str | Path, table: str, rows: Iterable[Mapping]) -> None:
-    """Add a file of rows to a source table."""
+    """Add a file of rows to a source table. It stays hidden from running streams until it is whole."""
     folder = Path(source) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    name = f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(arrow_table(table, rows), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def write_source(folder: Path, **tables: Iterable[Mapping]) -> str:
