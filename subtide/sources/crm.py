@@ -49,6 +49,8 @@ def table_sql(spark: SparkSession, source: str, table: str) -> str:
 
 def stream_table(spark: SparkSession, source: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """Read a raw table as a stream of the files that it has now and that arrive later."""
+    if not files.exists(spark, table_path(source, table)):
+        raise FileNotFoundError(f"source table {table} does not exist in {source}")
     # Spelled as a pattern, the path may name a single file as well as a folder of files.
     pattern = files.join(files.literal_glob(source), f"{{{table}.parquet}}")
     reader = spark.readStream.schema(ddl(SOURCE_TABLES[table])).option("maxFilesPerTrigger", files_per_batch)
