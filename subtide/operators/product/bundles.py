@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subtide.functions.arrays import constant
 from subtide.functions.numeric import percent, sums
-from subtide.operators.product.usage import RETAINED, customer_statuses
+from subtide.operators.product.usage import RETAINED
 from subtide.runtime import collect_bounded, materialize
 
 # A product has tens or hundreds of features; this bounds the matrices that tasks multiply.
@@ -46,28 +47,31 @@ def _count_together(baskets: DataFrame, features: int) -> DataFrame:
     return partial.groupBy("first", "second", "third").agg(*sums("accounts", "retained_accounts"))
 
 
-def feature_bundles(usage: DataFrame, accounts: DataFrame, min_support_pct: float = 10) -> DataFrame:
+def feature_bundles(account_features: DataFrame, min_support_pct: float = 10) -> DataFrame:
     """The pairs and triples of features that at least ``min_support_pct`` percent of the using accounts share.
 
-    ``lift`` is how much more often the features go together than they would by chance.
+    Only features that are that common by themselves can be in one. ``lift`` is how much more often
+    the features go together than they would by chance.
     """
-    baskets = materialize(
-        usage.where(F.col("feature_name").isNotNull())
-        .groupBy("account_id")
-        .agg(F.collect_set("feature_name").alias("features"))
-        .join(customer_statuses(accounts), "account_id")
-        .select("features", (F.col("customer_status") == RETAINED).alias("retained")),
-        "baskets",
+    used = materialize(
+        account_features.where(F.col("feature_name").isNotNull()).select(
+            "account_id", "feature_name", (F.col("customer_status") == RETAINED).alias("retained")
+        ),
+        "used",
     )
-    total = baskets.count()
+    total = used.select("account_id").distinct().count()
     is_common = F.col("accounts") * 100 >= total * min_support_pct
-    singles = baskets.select(F.explode("features").alias("name")).groupBy("name").agg(F.count("*").alias("accounts"))
-    common = sorted(collect_bounded(singles.where(is_common), MAX_COMMON_FEATURES, "widely used features"))
-    names = F.lit([feature.name for feature in common]).cast("array<string>")
-    shares = F.lit([feature.accounts / total for feature in common]).cast("array<double>")
+    singles = used.groupBy("feature_name").agg(F.count("*").alias("accounts")).where(is_common)
+    common = dict(sorted(collect_bounded(singles, MAX_COMMON_FEATURES, "widely used features")))
+    names = constant(list(common), "array<string>")
+    shares = constant([accounts / total for accounts in common.values()], "array<double>")
 
-    numbers = F.transform(F.array_intersect("features", names), lambda name: F.array_position(names, name) - 1)
-    bundles = _count_together(baskets.select(numbers.alias("numbers"), "retained"), len(common)).where(is_common)
+    baskets = (
+        used.where(F.col("feature_name").isin(list(common)))
+        .groupBy("account_id", "retained")
+        .agg(F.collect_list(F.array_position(names, F.col("feature_name")) - 1).alias("numbers"))
+    )
+    bundles = _count_together(baskets, len(common)).where(is_common)
     members = [number.cast("int") for number in (F.col("first"), F.col("second"), F.nullif("third", "second"))]
     by_chance = F.get(shares, members[0]) * F.get(shares, members[1]) * F.coalesce(F.get(shares, members[2]), F.lit(1))
     return bundles.select(

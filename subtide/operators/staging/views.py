@@ -31,13 +31,13 @@ FROM {churn_events}
 
 FEATURE_USAGE_VIEW = """
 SELECT usage_id,
-       first(subscription_id) AS subscription_id,
-       first(usage_date) AS usage_date,
-       first(feature_name) AS feature_name,
-       first(usage_count) AS usage_count,
-       first(usage_duration_secs) AS usage_duration_secs,
-       first(error_count) AS error_count,
-       first(is_beta_feature) AS is_beta_feature
+       max(subscription_id) AS subscription_id,
+       max(usage_date) AS usage_date,
+       max(feature_name) AS feature_name,
+       max(usage_count) AS usage_count,
+       max(usage_duration_secs) AS usage_duration_secs,
+       max(error_count) AS error_count,
+       max(is_beta_feature) AS is_beta_feature
 FROM {feature_usage}
 WHERE usage_id IS NOT NULL
 GROUP BY usage_id

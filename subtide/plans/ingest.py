@@ -38,7 +38,7 @@ def load_dump(spark: SparkSession, dump: str, target: str, line_end: str = "\n")
         return materialize(read_dump(spark, dump, table, line_end), table).withColumn("table_name", F.lit(table))
 
     def store(table: str) -> DataFrame:
-        outputs[table].write.mode("overwrite").parquet(table_path(target, table))
+        files.overwriter(outputs[table]).save(table_path(target, table))
         return spark.read.schema(outputs[table].schema).parquet(table_path(target, table))
 
     parsed = dict(zip(CRM_TABLES, in_parallel(spark, parse, CRM_TABLES)))

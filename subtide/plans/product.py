@@ -58,7 +58,7 @@ def usage_before_churn(spark: SparkSession, source: str) -> DataFrame:
 
 def feature_bundles(spark: SparkSession, source: str) -> DataFrame:
     """Pairs and triples of features that many accounts use together, and how well those are retained."""
-    return Relations(spark, source).apply(bundles.feature_bundles, "account_usage", "stage_accounts")
+    return Relations(spark, source).apply(bundles.feature_bundles, "account_feature_usage")
 
 
 def account_usage_segments(spark: SparkSession, source: str) -> DataFrame:

@@ -37,7 +37,8 @@ def _declared_columns(stored: DataFrame, table: str) -> list[str]:
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Read a raw table under its declared schema; a missing column is an error, not nulls."""
     stored = spark.read.parquet(table_path(source, table))
-    return stored.selectExpr(*_declared_columns(stored, table))
+    declared = _declared_columns(stored, table)
+    return stored if declared == stored.columns else stored.selectExpr(*declared)
 
 
 def table_sql(spark: SparkSession, source: str, table: str) -> str:

@@ -6,7 +6,7 @@ import re
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -33,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def overwriter(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a Parquet folder and marks it complete, also on clusters that turn such marks off."""
+    marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return marked.format("parquet").mode("overwrite")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark job has finished writing a folder."""
     return exists(spark, join(folder, "_SUCCESS"))

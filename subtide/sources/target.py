@@ -49,7 +49,7 @@ class Target:
         if cluster_by:
             order = [*cluster_by, rows.columns[0]]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        writer = rows.write.format("parquet").mode("overwrite").option("path", self.path(name))
+        writer = files.overwriter(rows).option("path", self.path(name))
         if self.database:
             (writer.clusterBy(*cluster_by) if cluster_by else writer).saveAsTable(self._catalog_name(name))
         else:

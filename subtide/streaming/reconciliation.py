@@ -31,8 +31,9 @@ def ending_statuses(subscriptions: DataFrame, churn_events: DataFrame, location:
 
     def apply(batch: DataFrame, version: int) -> None:
         events = batch.where(F.col("churn_event_id").isNotNull()).select(*ENDING_DAY)
-        grown = stack([counts.read(version - 1), events.withColumns({"matching_events": F.lit(1), "new": F.lit(1)})])
-        counts.commit(version, grown.groupBy(*ENDING_DAY).agg(*sums("matching_events", "new")).where("new > 0"))
+        added = events.groupBy(*ENDING_DAY).agg(F.count("*").alias("matching_events"))
+        grown = stack([counts.read(version - 1, among=events.distinct()), added])
+        counts.commit(version, grown.groupBy(*ENDING_DAY).agg(*sums("matching_events")))
 
         arrived = batch.where(F.col("subscription_id").isNotNull()).select(*ending)
         waiting = statuses.read(version - 1).select(*ending)
