@@ -66,7 +66,5 @@ def trial_conversions(subscriptions: DataFrame, accounts: DataFrame) -> DataFram
     return (
         months.where(F.col("trial_start_date").isNotNull())
         .join(accounts.select("account_id", "referral_source"), "account_id")
-        .select(
-            "conversion_month", "referral_source", "account_id", "trial_start_date", "paid_start_date", "first_paid_tier"
-        )
+        .select("conversion_month", "referral_source", *months.drop("conversion_month").columns)
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +37,10 @@ def churn_reason_from_feedback(churn_events: DataFrame) -> DataFrame:
             with_word_pairs("words").alias("terms"),
         )
     )
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True)
-    examples = materialize(hasher.transform(texts).drop("terms"), "feedback")
+    hashed = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=_HASHED_TERMS, binary=True).transform(texts)
+    # Words and their pairs are far from independent. At full weight they would make every prediction look certain.
+    tempered = Normalizer(inputCol="hashed", outputCol="features").transform(hashed)
+    examples = materialize(tempered.drop("terms", "hashed"), "feedback")
     known = examples.select("fold", "stated_reason").dropna().distinct().collect()
 
     def score_fold(fold: int) -> DataFrame:

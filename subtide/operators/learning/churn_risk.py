@@ -16,6 +16,7 @@ from subtide.operators.success.customers import has_churned
 from subtide.runtime import in_parallel, materialize, stack
 
 FOLDS = 3
+REGRESSION_SETTINGS = {"regParam": 0.03, "elasticNetParam": 0.5, "maxIter": 20}
 _CATEGORIES = ("industry", "country", "referral_source", "plan_tier")
 _HASHED_FEATURES = 2048
 
@@ -65,7 +66,7 @@ def churn_risk_scores(accounts: DataFrame, support: DataFrame) -> DataFrame:
         if churned in (0, seen):
             return held_out.withColumn("risk_score", F.lit((churned + 1) / (seen + 2)))
         training = examples.where(F.col("fold") != fold).withColumn("label", F.col("churned").cast("double"))
-        model = LogisticRegression(regParam=0.03, elasticNetParam=0.5, maxIter=20).fit(in_training_tasks(training, seen))
+        model = LogisticRegression(**REGRESSION_SETTINGS).fit(in_training_tasks(training, seen))
         return model.transform(held_out).withColumn("risk_score", vector_to_array("probability")[1])
 
     scored = in_parallel(accounts.sparkSession, score_fold, range(FOLDS))

@@ -20,6 +20,7 @@ STICKINESS_WEIGHTS = {"adoption_gap_normalized": 0.4, "usage_intensity_gap_norma
 POPULARITY_CATEGORIES = {"highly_popular": 0.75, "moderately_popular": 0.5, "somewhat_popular": 0.25}
 STICKINESS_CATEGORIES = {"highly_sticky": 75, "moderately_sticky": 50, "somewhat_sticky": 25}
 
+_STATUSES = (RETAINED, CHURNED)
 _RELATIVE_SCORES = ("usage_intensity_score", "duration_engagement_score", "frequency_consistency_score")
 _GAPS = {"adoption_gap": "penetration_pct", "usage_intensity_gap": "avg_usage_minutes"}
 
@@ -74,10 +75,9 @@ def _with_stickiness(popularity: DataFrame) -> DataFrame:
         return ratio(gap, F.greatest(F.max(F.abs(gap)).over(Window.partitionBy()), F.lit(1.0))) * 100
 
     users = F.col("retained_users") + F.col("churned_users")
+    sides = {f"{status}_{name}": side(status, value) for name, value in measures.items() for status in _STATUSES}
     return (
-        popularity.withColumns(
-            {f"{status}_{name}": side(status, value) for name, value in measures.items() for status in (RETAINED, CHURNED)}
-        )
+        popularity.withColumns(sides)
         .withColumns({gap: F.col(f"retained_{name}") - F.col(f"churned_{name}") for gap, name in _GAPS.items()})
         .withColumns({"total_feature_users": users, "retention_rate": percent("retained_users", users)})
         .withColumns({f"{gap}_normalized": normalized(gap) for gap in _GAPS})
@@ -93,7 +93,7 @@ def feature_stickiness(popularity: DataFrame) -> DataFrame:
             "retained_users",
             "churned_users",
             "total_feature_users",
-            *[f"{status}_{name}" for name in _GAPS.values() for status in (RETAINED, CHURNED)],
+            *[f"{status}_{name}" for name in _GAPS.values() for status in _STATUSES],
             *_GAPS,
             "retention_rate",
             *[f"{gap}_normalized" for gap in _GAPS],

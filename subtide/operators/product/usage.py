@@ -88,13 +88,10 @@ def usage_before_churn(churn_events: DataFrame, usage: DataFrame, period_days: i
     which two sliding sums run, and each event then looks up its own day.
     """
     events = churn_events.select("churn_event_id", "account_id", "churn_date").dropna()
+    uses = usage.select("account_id", F.col("usage_date").alias("day"), or_zero("usage_duration_secs").alias("secs"))
+    churns = events.select("account_id", F.col("churn_date").alias("day"), F.lit(True).alias("churns"))
     timeline = (
-        stack(
-            [
-                usage.select("account_id", F.col("usage_date").alias("day"), or_zero("usage_duration_secs").alias("secs")),
-                events.select("account_id", F.col("churn_date").alias("day"), F.lit(True).alias("churns")),
-            ]
-        )
+        stack([uses, churns])
         .where(F.col("day").isNotNull())
         .groupBy("account_id", "day")
         .agg(F.count("secs").alias("events"), F.sum("secs").alias("secs"), F.bool_or("churns").alias("churns"))

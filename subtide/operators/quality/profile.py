@@ -24,12 +24,13 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     columns = [(table, name, kind) for table, rows in tables.items() for name, kind in rows.dtypes]
     numbers = {(table, name): number for number, (table, name, _) in enumerate(columns)}
-    cells = stack(
-        rows.select(F.posexplode(F.array(*[_as_text(*column) for column in rows.dtypes])).alias("place", "value")).select(
-            (F.col("place") + numbers[table, rows.columns[0]]).alias("number"), "value"
-        )
-        for table, rows in tables.items()
-    )
+
+    def numbered_cells(table: str, rows: DataFrame) -> DataFrame:
+        values = F.array(*[_as_text(*column) for column in rows.dtypes])
+        first = numbers[table, rows.columns[0]]
+        return rows.select(F.posexplode(values).alias("place", "value")).withColumn("number", F.col("place") + first)
+
+    cells = stack(numbered_cells(*table) for table in tables.items())
     copies = F.col("count")
     figures = (
         cells.groupBy("number", "value")

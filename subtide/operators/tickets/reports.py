@@ -2,23 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtide.functions.dates import utc_date
 from subtide.functions.numeric import ratio, sums
 from subtide.operators.success.support import ticket_amounts, ticket_month
-from subtide.operators.tickets.keywords import best_topic, has_match, with_keyword_scores
+from subtide.operators.tickets.keywords import best_topic, has_match, with_hits_and_scores, with_keyword_scores
 from subtide.operators.tickets.lexicon import Lexicon
-from subtide.runtime import stack
+from subtide.runtime import small_frame, stack
+from subtide.sources.schemas import TOPIC_LEXICON, ddl
 
 UNMATCHED = "Unmatched"
 
 
+def _keyword_topic() -> Column:
+    return F.when(has_match("scores"), best_topic("scores")).otherwise(UNMATCHED)
+
+
 def with_keyword_topic(tickets: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add each ticket's ``topic`` by the keyword rules, or "Unmatched" if no rule applies."""
-    topic = F.when(has_match("scores"), best_topic("scores")).otherwise(UNMATCHED)
-    return with_keyword_scores(tickets, lexicon).withColumn("topic", topic).drop("scores")
+    return with_keyword_scores(tickets, lexicon).withColumn("topic", _keyword_topic()).drop("scores")
+
+
+def lexicon_coverage(tickets: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """For each lexicon entry: the tickets that it matches, is negated in, and that end up with its topic.
+
+    Entries without tickets are dead weight, and a positive entry with a low ``topic_share`` is ambiguous.
+    """
+    counted = (
+        with_hits_and_scores(tickets, lexicon)
+        .select(_keyword_topic().alias("ticket_topic"), F.inline_outer("hits"))
+        .groupBy("term_id")
+        .agg(
+            F.count("*").alias("tickets"),
+            F.count_if(F.col("subject_negated") | F.col("body_negated")).alias("negated_tickets"),
+            F.count_if(F.col("ticket_topic") == F.col("topic")).alias("topic_tickets"),
+        )
+    )
+    entries = small_frame(tickets.sparkSession, lexicon, ddl(TOPIC_LEXICON)).drop("weight", "is_regex")
+    covered = entries.join(counted, "term_id", "left").fillna(0)
+    return covered.withColumn("topic_share", ratio("topic_tickets", "tickets"))
 
 
 def monthly_topic_metrics(topical_tickets: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: ticket_keyword_hits
 WITH joined AS (
-    SELECT *, regexp_replace(trim(subject_norm || ' ' || body_norm), '[^\PL[:ascii:]]|[^\PN[:ascii:]]', '_', 'g') AS text
+    SELECT *, regexp_replace(trim(subject_norm || ' ' || body_norm), '[^\PL[:ascii:]]|[^\PN[:ascii:]]', '_', 'g')
+               AS text
     FROM ticket_text_normalized
 ), generic_help AS (
     SELECT DISTINCT ticket_id

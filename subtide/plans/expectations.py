@@ -16,7 +16,8 @@ _SEATS = (1, 10_000)
 _SCORES = (1, 5)
 
 
-def _primary_key(column: str) -> list[Check]:
+def primary_key(column: str) -> list[Check]:
+    """The checks that a column identifies its rows."""
     return [unique(column), not_null(column)]
 
 
@@ -29,15 +30,15 @@ def _not_negative(*columns: str) -> list[Check]:
 
 
 MODEL_CHECKS = {
-    "stage_accounts": _primary_key("account_id"),
-    "stage_subscriptions": _primary_key("subscription_id"),
-    "stage_churn_events": _primary_key("churn_event_id"),
-    "stage_feature_usage": _primary_key("usage_id"),
-    "stage_support_tickets": _primary_key("ticket_id"),
-    "churn_events_by_customer": _primary_key("account_id"),
-    "retention_metrics": [*_primary_key("retention_metrics_key"), not_null("feature_name")],
+    "stage_accounts": primary_key("account_id"),
+    "stage_subscriptions": primary_key("subscription_id"),
+    "stage_churn_events": primary_key("churn_event_id"),
+    "stage_feature_usage": primary_key("usage_id"),
+    "stage_support_tickets": primary_key("ticket_id"),
+    "churn_events_by_customer": primary_key("account_id"),
+    "retention_metrics": [*primary_key("retention_metrics_key"), not_null("feature_name")],
     "account_subscription_details": [
-        *_primary_key("account_id"),
+        *primary_key("account_id"),
         *_filled("first_subscription_date", "last_subscription_date", "latest_seats"),
         *_filled("total_subscriptions", "upgrade_count", "downgrade_count"),
         *_not_negative("total_subscriptions", "upgrade_count", "downgrade_count"),
@@ -47,7 +48,7 @@ MODEL_CHECKS = {
         expression_is_true("total_subscriptions", "total_subscriptions >= 1"),
     ],
     "customer_churn_analysis": [
-        *_primary_key("account_id"),
+        *primary_key("account_id"),
         *_filled("account_name", "signup_date", "seats", "customer_churn_flag", "total_subscriptions"),
         *_filled("total_tickets", "has_low_satisfaction", "has_escalations", "high_ticket_volume"),
         *_not_negative("total_refund_amount", "total_tickets", "total_subscriptions"),

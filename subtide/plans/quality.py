@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from subtide.business import DEFAULT_AS_OF
 from subtide.operators.quality import checks, consistency, investigation, reconciliation
 from subtide.operators.quality.checks import Check
-from subtide.plans.expectations import MODEL_CHECKS, RELATIONSHIPS, SOURCE_CHECKS
+from subtide.plans.expectations import MODEL_CHECKS, RELATIONSHIPS, SOURCE_CHECKS, primary_key
 from subtide.plans.models import Relations
 from subtide.plans.warehouse import Warehouse
 from subtide.runtime import in_parallel, small_frame, stack
+from subtide.sources.schemas import CRM_TABLES
 from subtide.sources.target import Target
 
 log = logging.getLogger(__name__)
@@ -71,6 +72,17 @@ def check_source_rows(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def check_source_summary(spark: SparkSession, source: str) -> DataFrame:
+    """The number of offenders of every rule and key of the raw tables, to assess a dump before a build."""
+    tables = Relations(spark, source)
+    return stack(
+        checks.run_checks(tables[name], [*primary_key(next(iter(columns))), *SOURCE_CHECKS.get(name, ())]).select(
+            F.lit(name).alias("table_name"), "*"
+        )
+        for name, columns in CRM_TABLES.items()
+    )
+
+
 def check_relationships(spark: SparkSession, source: str) -> DataFrame:
     """The foreign-key values of the raw tables that name no account or subscription."""
     tables = Relations(spark, source)

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from subtide.business import HIGH_TICKET_VOLUME, TICKET_VOLUME_DAYS
 from subtide.functions.dates import utc_date
-from subtide.operators.success.support import monthly_support_aggregates, monthly_support_metrics, ticket_amounts, ticket_month
+from subtide.operators.success.support import (
+    monthly_support_aggregates,
+    monthly_support_metrics,
+    ticket_amounts,
+    ticket_month,
+)
 from subtide.runtime import stack
 from subtide.sources import files
 from subtide.sources.keyed_table import KeyedTable
@@ -48,7 +53,8 @@ def monthly_support(tickets: DataFrame, location: str) -> StreamJob:
         touched = batch.where(is_total).select("ticket_month")
         counted = months.read(version - 1, among=touched).select("ticket_month", *_ACCOUNT_COUNTS)
         accounts = [F.coalesce(count, (F.col("kind") == count).cast("long")) for count in _ACCOUNT_COUNTS]
-        months.commit(version, stack([batch, counted]).groupBy("ticket_month").agg(*monthly_support_aggregates(*accounts)))
+        updated = stack([batch, counted]).groupBy("ticket_month").agg(*monthly_support_aggregates(*accounts))
+        months.commit(version, updated)
 
     return StreamJob(news, location, apply, months.read)
 

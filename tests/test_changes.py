@@ -1,7 +1,6 @@
 """Keyed tables, and what the change feed does to the stored subscriptions and their snapshot."""
 
 import random
-from datetime import date
 from pathlib import Path
 
 import pytest

@@ -52,7 +52,8 @@ def test_the_snapshot_needs_no_join_and_shuffles_no_subscription(spark, small_sa
 
 
 def test_the_product_mart_scans_usage_once_and_only_the_columns_it_needs(spark, small_sample):
-    scans = re.findall(r"ReadSchema: struct<usage_id.*", final_plan(Relations(spark, small_sample)["retention_metrics"]))
+    plan = final_plan(Relations(spark, small_sample)["retention_metrics"])
+    scans = re.findall(r"ReadSchema: struct<usage_id.*", plan)
     assert len(scans) == 1 and not re.search("usage_count|error_count", scans[0])
 
 
@@ -69,6 +70,9 @@ def test_top_accounts_are_cut_before_a_month_is_brought_together(spark, small_sa
     assert re.search("WindowGroupLimit .* Partial", final_plan(revenue.top_accounts_by_mrr(spark, small_sample)))
 
 
-@pytest.mark.parametrize("job", [tickets.ticket_keyword_hits, tickets.ticket_topic_scores, tickets.monthly_topic_metrics])
+@pytest.mark.parametrize(
+    "job",
+    [tickets.ticket_keyword_hits, tickets.ticket_topic_scores, tickets.monthly_topic_metrics, tickets.lexicon_coverage],
+)
 def test_texts_are_normalised_once(spark, small_sample, job):
     assert final_plan(job(spark, small_sample)).count("regexp_replace(") == 2

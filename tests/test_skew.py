@@ -43,10 +43,9 @@ def test_neighbours_equal_plain_window_functions(spark, rows_per_task):
     made = [(rng.choice("aaaabcdef"), rng.choice(times), number, rng.choice([None, 1, 2])) for number in range(300)]
     rows = small_frame(spark, made, "key string, time timestamp_ntz, id int, value int")
     value, window = F.col("value"), Window.partitionBy("key").orderBy("time", "id")
+    wanted = {"previous": {"lag": value}, "following": {"lead": value}, "counted": {"ones": value == 1}}
     with settings(spark, {ROWS_PER_TASK_SETTING: rows_per_task}):
-        split = with_neighbours(
-            rows, ["key"], ["time", "id"], previous={"lag": value}, following={"lead": value}, counted={"ones": value == 1}
-        )
+        split = with_neighbours(rows, ["key"], ["time", "id"], **wanted)
     plain = {"lag": F.lag(value), "lead": F.lead(value), "ones": F.count_if(value == 1)}
     assert_same(split, rows.withColumns({name: function.over(window) for name, function in plain.items()}))
 

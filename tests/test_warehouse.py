@@ -135,5 +135,6 @@ def test_only_errors_signal_failure(spark, built):
 def test_checks_that_cannot_run_do_not_stop_the_others(spark, awkward, tmp_path):
     declared = {"stage_accounts": [not_null("colour"), not_null("account_id")], "mrr_snapshot": [not_null("seats")]}
     results = examine(Warehouse(Target(spark, str(tmp_path)), awkward), declared)
-    assert rows_of(results, "column_name", "status") == [("account_id", "pass"), ("colour", "error"), ("seats", "error")]
+    statuses = dict(rows_of(results, "column_name", "status"))
+    assert statuses == {"account_id": "pass", "colour": "error", "seats": "error"}
     assert has_failures(results)

@@ -1,5 +1,6 @@
 """The metrics' rules, each shown on a few made-up rows with figures worked out by hand."""
 
+from collections import Counter
 from datetime import date, timedelta
 from hashlib import md5
 
@@ -12,7 +13,7 @@ from subtide.operators.revenue.renewals import renewal_chains
 from subtide.plans import quality, revenue
 from subtide.plans.models import Relations
 from subtide.runtime import small_frame
-from tests.support import rows_of
+from tests.support import defined, rows_of, run_sql
 from tests.tables import frame, term, write_source
 
 JANUARY, FEBRUARY, MARCH, APRIL, MAY, JUNE = (date(2024, month, 1) for month in range(1, 7))
@@ -41,8 +42,8 @@ def test_a_term_is_priced_by_the_first_rule_that_holds(given):
 
 
 def test_running_terms_stop_at_the_latest_booked_end(given):
-    models = given(subscriptions=[term("ended", "A", JANUARY, MARCH), term("runs", "A", FEBRUARY), term("late", "A", MAY)])
-    running = models["mrr_snapshot"].where("end_date IS NULL")
+    terms = [term("ended", "A", JANUARY, MARCH), term("runs", "A", FEBRUARY), term("late", "A", MAY)]
+    running = given(subscriptions=terms)["mrr_snapshot"].where("end_date IS NULL")
     assert rows_of(running, "subscription_id", "month_start", "is_last_month") == [
         ("runs", FEBRUARY, False),
         ("runs", MARCH, False),
@@ -103,19 +104,19 @@ def test_upgrades_of_sources_without_a_trial_are_pooled_in_one_report_and_absent
         accounts=[{"account_id": account, "referral_source": source} for account, source in sources.items()],
         subscriptions=[*upgrades, term("trial", "A", "2024-03-20", is_trial=True)],
     )
-    overview = rows_of(models["conversion_metrics"], "overall_or_referral_source", "trial_conversions", "total_tier_upgrades")
-    assert overview == [(None, 0, 2), ("Overall", 1, 4), ("ads", 1, 1)]
+    columns = ("overall_or_referral_source", "trial_conversions", "total_tier_upgrades")
+    assert rows_of(models["conversion_metrics"], *columns) == [(None, 0, 2), ("Overall", 1, 4), ("ads", 1, 1)]
     by_source = rows_of(models["conversion_by_referral_source"], "referral_source", "tier_upgrades")
     assert by_source == [("Unknown", 0)] * 20 + [("ads", 1)]
 
 
 def test_the_latest_churn_event_keeps_its_nulls(given):
-    events = [("C1", MARCH, "budget"), ("C2", MARCH, None), ("C3", None, "support")]
-    models = given(
-        accounts=[{"account_id": "A"}],
-        churn_events=[dict(zip(("churn_event_id", "churn_date", "reason_code"), event), account_id="A") for event in events],
-    )
-    latest = rows_of(models["churn_events_by_customer"], "last_churn_event_date", "latest_churn_reason", "customer_churn_date")
+    events = [
+        {"churn_event_id": name, "account_id": "A", "churn_date": day, "reason_code": reason}
+        for name, day, reason in (("C1", MARCH, "budget"), ("C2", MARCH, None), ("C3", None, "support"))
+    ]
+    customers = given(accounts=[{"account_id": "A"}], churn_events=events)["churn_events_by_customer"]
+    latest = rows_of(customers, "last_churn_event_date", "latest_churn_reason", "customer_churn_date")
     assert latest == [(MARCH, None, None)]
 
 
@@ -179,3 +180,11 @@ def test_checks_let_nulls_pass_and_respect_their_filter(spark):
     ]
     assert rows_of(declared[0].failures(table)) == [(1, 2)]
     assert rows_of(declared[4].failures(table)) == [(1, "b", 11)]
+
+
+def test_the_source_summary_counts_what_the_detailed_checks_list(spark, awkward):
+    summary = {row[:3]: row[3] for row in rows_of(quality.check_source_summary(spark, awkward))}
+    listed = Counter(rows_of(defined(awkward, "check_source_rows"), "table_name", "column_name", "test_name"))
+    listed["feature_usage", "usage_id", "unique"] = defined(awkward, "check_unique_usage_ids").num_rows
+    listed["feature_usage", "usage_id", "not_null"] = run_sql(awkward, "FROM feature_usage")["usage_id"].null_count
+    assert len(summary) == 33 and {rule: failures for rule, failures in summary.items() if failures} == listed
