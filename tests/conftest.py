@@ -9,9 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from subtide.functions.skew import ROWS_PER_TASK_SETTING
 from subtide.runtime import open_session
-from tests.support import settings
+from tests.support import TINY_TASKS, settings
 from tests.tables import awkward_tables, write_source
 
 
@@ -51,6 +50,12 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_source(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def sparse(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables in which most values are null, so that months have gaps and sums have nothing to add."""
+    return write_source(tmp_path_factory.mktemp("sparse"), **awkward_tables(seed=8, null_share=0.7))
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables without rows."""
@@ -59,6 +64,6 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
-    """Make a few rows overflow a task and no table small enough to broadcast, as on a large cluster."""
-    with settings(spark, {ROWS_PER_TASK_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    """Run a test with hot keys split and without broadcasts."""
+    with settings(spark, TINY_TASKS):
         yield

@@ -12,8 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from subtide.definitions import definition
+from subtide.functions.skew import ROWS_PER_TASK_SETTING
 from subtide.sources.schemas import SOURCE_TABLES
 
+# A few rows overflow a task and no table is small enough to broadcast, as on a large cluster.
+TINY_TASKS = {ROWS_PER_TASK_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:

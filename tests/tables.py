@@ -82,7 +82,7 @@ def term(name: str, account: str | None, start: str | date | None, end: str | da
     return ids | {"plan_tier": "Basic", "seats": 2, "mrr_amount": 100.0, "is_trial": False} | others
 
 
-def awkward_tables(seed: int) -> dict[str, list[dict]]:
+def awkward_tables(seed: int, null_share: float = 0.1) -> dict[str, list[dict]]:
     """Random tables over few keys and days, in which one key of each kind holds a third of the rows."""
     rng = random.Random(seed)
     account_ids = [f"A{number:02d}" for number in range(30)]
@@ -92,7 +92,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     days = sorted({*days, date(2024, 9, 30)})
 
     def pick(*values: object) -> object:
-        return None if rng.random() < 0.1 else rng.choice(values)
+        return None if rng.random() < null_share else rng.choice(values)
 
     def skewed(values: list) -> object:
         return values[len(values) // 2] if rng.random() < 1 / 3 else pick(*values)
