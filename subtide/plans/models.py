@@ -37,6 +37,7 @@ class Model:
             part of the models that read it.
         sql: The query of a view, with its inputs' names in braces.
         cluster_by: The columns by which a table's rows are stored together.
+        is_shared: Whether a build computes a step once, into scratch space, for all that read it.
     """
 
     operator: Callable[..., DataFrame]
@@ -44,6 +45,7 @@ class Model:
     materialization: str = TABLE
     sql: str | None = None
     cluster_by: tuple[str, ...] = ()
+    is_shared: bool = False
 
 
 def _table(operator: Callable[..., DataFrame], *inputs: str, cluster_by: tuple[str, ...] = ()) -> Model:
@@ -54,8 +56,8 @@ def _view(operator: Callable[..., DataFrame], sql: str, *inputs: str) -> Model:
     return Model(operator, inputs, VIEW, sql)
 
 
-def _step(operator: Callable[..., DataFrame], *inputs: str) -> Model:
-    return Model(operator, inputs, STEP)
+def _step(operator: Callable[..., DataFrame], *inputs: str, is_shared: bool = False) -> Model:
+    return Model(operator, inputs, STEP, is_shared=is_shared)
 
 
 def _calendar(spark: SparkSession, as_of: date) -> DataFrame:
@@ -99,7 +101,9 @@ MODELS = {
         "stage_subscriptions",
     ),
     # Conversion
-    "conversion_counts": _step(rates.conversion_counts, "stage_subscriptions", "stage_accounts", "reporting_months"),
+    "conversion_counts": _step(
+        rates.conversion_counts, "stage_subscriptions", "stage_accounts", "reporting_months", is_shared=True
+    ),
     "conversion_metrics": _table(rates.conversion_metrics, "conversion_counts"),
     "conversion_by_referral_source": _table(
         rates.conversion_by_referral_source, "conversion_counts", "reporting_months"

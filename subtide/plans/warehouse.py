@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtide.business import DEFAULT_AS_OF
 from subtide.plans.models import MODELS, PUBLISHED, STEP, TABLE, Relations
-from subtide.runtime import in_parallel, small_frame
+from subtide.runtime import in_parallel, materialize, small_frame
 from subtide.sources import files
+from subtide.sources.crm import absolute_source
 from subtide.sources.target import Target
 
 log = logging.getLogger(__name__)
@@ -28,7 +29,6 @@ class Outcome(NamedTuple):
 
     model_name: str
     status: str
-    row_count: int | None = None
     reason: str | None = None
 
 
@@ -37,7 +37,7 @@ class BuildError(RuntimeError):
 
     def __init__(self, outcomes: list[Outcome]):
         self.outcomes = outcomes
-        problems = [f"{name} {status}: {reason}" for name, status, _, reason in outcomes if status != BUILT]
+        problems = [f"{name} {status}: {reason}" for name, status, reason in outcomes if status != BUILT]
         super().__init__("\n".join(["the warehouse is incomplete:", *problems]))
 
 
@@ -70,8 +70,8 @@ class Warehouse:
             self.relations[name].createOrReplaceTempView(name)
         return self.relations[name]
 
-    def build(self, names: Iterable[str] = PUBLISHED) -> list[Outcome]:
-        """Publish some models, by default all, together with those that they read.
+    def build(self, names: Iterable[str] = PUBLISHED) -> list[str]:
+        """Publish some models, by default all, together with those that they read, and return their names.
 
         Independent models are built at the same time. Every table is overwritten whole, so a second
         run, or one after a stop, leaves the same contents.
@@ -81,7 +81,7 @@ class Warehouse:
         """
         source, as_of = self.relations.source, self.relations.as_of
         self.relations = Relations(self.spark, source, as_of)
-        settings = {"source": files.absolute(self.spark, source), "as_of": as_of.isoformat()}
+        settings = {"source": absolute_source(self.spark, source), "as_of": as_of.isoformat()}
         files.write_text(self.spark, files.join(self.target.location, _SETTINGS_FILE), json.dumps(settings))
         pending: dict[str, Future[Outcome]] = {name: Future() for name in _with_inputs(names)}
 
@@ -93,23 +93,25 @@ class Warehouse:
         outcomes = [outcome.result() for outcome in pending.values()]
         if any(outcome.status != BUILT for outcome in outcomes):
             raise BuildError(outcomes)
-        return [outcome for outcome in outcomes if outcome.model_name in PUBLISHED]
+        return [name for name in pending if name in PUBLISHED]
 
     def _attempt(self, name: str, inputs: list[Outcome]) -> Outcome:
         missing = ", ".join(outcome.model_name for outcome in inputs if outcome.status != BUILT)
         if missing:
             log.warning("skipped %s, which reads %s", name, missing)
             return Outcome(name, SKIPPED, reason=f"it reads {missing}")
+        model = MODELS[name]
         try:
-            if MODELS[name].materialization == STEP:
-                self.relations[name] = self.relations.apply(MODELS[name].operator, *MODELS[name].inputs)
-                return Outcome(name, BUILT)
-            row_count = self.publish(name).count()
+            if model.materialization == STEP:
+                rows = self.relations[name]
+                self.relations[name] = materialize(rows, name) if model.is_shared else rows
+            else:
+                self.publish(name)
+                log.info("built %s %s", model.materialization, name)
         except Exception as error:
             log.exception("failed to build %s", name)
             return Outcome(name, FAILED, reason=str(error).partition("\n")[0])
-        log.info("built %s %s with %d rows", MODELS[name].materialization, name, row_count)
-        return Outcome(name, BUILT, row_count)
+        return Outcome(name, BUILT)
 
 
 def _with_inputs(names: Iterable[str]) -> list[str]:
@@ -132,6 +134,10 @@ def build_warehouse(
     models: Iterable[str] = PUBLISHED,
 ) -> DataFrame:
     """Rebuild every staging view and mart table from the raw tables, and list them with their row counts."""
-    outcomes = Warehouse(Target(spark, target, database), source, as_of).build(models)
-    rows = [(built.model_name, MODELS[built.model_name].materialization, built.row_count) for built in outcomes]
+    warehouse = Warehouse(Target(spark, target, database), source, as_of)
+
+    def describe(name: str) -> tuple[str, str, int]:
+        return name, MODELS[name].materialization, warehouse.relations[name].count()
+
+    rows = in_parallel(spark, describe, warehouse.build(models))
     return small_frame(spark, rows, "model_name string, materialization string, row_count bigint")

@@ -1,4 +1,8 @@
-"""The raw tables: one Parquet file or folder ``<table>.parquet`` each, in a source folder."""
+"""The raw tables.
+
+A source is either a folder with one Parquet file or folder ``<table>.parquet`` per table, or
+``catalog:<database>`` for tables of any format that Spark's catalog lists.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from subtide.sources import files
 from subtide.sources.schemas import SOURCE_TABLES, ddl
 
+_CATALOG = "catalog:"
+
 
 class MissingColumnsError(ValueError):
     """A source table lacks columns that its schema declares."""
@@ -17,6 +23,22 @@ def table_path(source: str, table: str) -> str:
     return files.join(source, f"{table}.parquet")
 
 
+def _catalog_name(source: str, table: str) -> str | None:
+    """A raw table's name in the catalog, or None if the source is a folder."""
+    return f"{source.removeprefix(_CATALOG)}.{table}" if str(source).startswith(_CATALOG) else None
+
+
+def absolute_source(spark: SparkSession, source: str) -> str:
+    """Spell a source so that it means the same in a later session."""
+    return source if str(source).startswith(_CATALOG) else files.absolute(spark, source)
+
+
+def has_table(spark: SparkSession, source: str, table: str) -> bool:
+    """Whether a source has a raw table."""
+    name = _catalog_name(source, table)
+    return spark.catalog.tableExists(name) if name else files.exists(spark, table_path(source, table))
+
+
 def _declared_columns(stored: DataFrame, table: str) -> list[str]:
     """SQL expressions that give the stored columns their declared order and types."""
     declared, found = SOURCE_TABLES[table], dict(stored.dtypes)
@@ -34,28 +56,37 @@ def _declared_columns(stored: DataFrame, table: str) -> list[str]:
     return [conform(name, kind) for name, kind in declared.items()]
 
 
-def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Read a raw table under its declared schema; a missing column is an error, not nulls."""
-    stored = spark.read.parquet(table_path(source, table))
+def _conformed(stored: DataFrame, table: str) -> DataFrame:
     declared = _declared_columns(stored, table)
     return stored if declared == stored.columns else stored.selectExpr(*declared)
 
 
+def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """Read a raw table under its declared schema; a missing column is an error, not nulls."""
+    name = _catalog_name(source, table)
+    return _conformed(spark.table(name) if name else spark.read.parquet(table_path(source, table)), table)
+
+
 def table_sql(spark: SparkSession, source: str, table: str) -> str:
     """What ``read_table`` reads, as a subquery for views that outlive the session."""
-    path = files.absolute(spark, table_path(source, table))
-    columns = ", ".join(_declared_columns(spark.read.parquet(path), table))
-    return f"(SELECT {columns} FROM parquet.`{path.replace('`', '``')}`)"
+    name = _catalog_name(source, table)
+    if not name:
+        name = f"parquet.`{files.absolute(spark, table_path(source, table)).replace('`', '``')}`"
+    return f"(SELECT {', '.join(_declared_columns(spark.table(name), table))} FROM {name})"
 
 
 def stream_table(spark: SparkSession, source: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """Read a raw table as a stream of the files that it has now and that arrive later."""
-    if not files.exists(spark, table_path(source, table)):
+    if not has_table(spark, source, table):
         raise FileNotFoundError(f"source table {table} does not exist in {source}")
-    # Spelled as a pattern, the path may name a single file as well as a folder of files.
-    pattern = files.join(files.literal_glob(source), f"{{{table}.parquet}}")
-    reader = spark.readStream.schema(ddl(SOURCE_TABLES[table])).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if name := _catalog_name(source, table):
+        return _conformed(reader.table(name), table)
+    path = table_path(source, table)
+    if not files.is_folder(spark, path):
+        # Spark streams folders and patterns, so a single file is spelled as a pattern.
+        path = files.join(files.literal_glob(source), f"{{{table}.parquet}}")
+    return _conformed(reader.schema(ddl(SOURCE_TABLES[table])).parquet(path), table)
 
 
 def across_all_cores(scan: DataFrame, key: str) -> DataFrame:

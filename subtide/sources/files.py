@@ -33,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.getFileStatus(hadoop_path).isDirectory()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files in a folder."""
     file_system, hadoop_path = locate(spark, path)

@@ -8,11 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from subtide.operators.quality.checks import expression_is_true, not_null
-from subtide.plans import marts
+from subtide.operators.tickets.lexicon import standard_lexicon
+from subtide.plans import marts, streams
 from subtide.plans.expectations import MODEL_CHECKS
 from subtide.plans.models import MODELS, PUBLISHED
 from subtide.plans.quality import examine, has_failures
+from subtide.plans.ticket_inputs import lexicon_of
 from subtide.plans.warehouse import BUILT, FAILED, SKIPPED, BuildError, Warehouse, build_warehouse
+from subtide.sources.crm import read_table
 from subtide.sources.schemas import SOURCE_TABLES
 from subtide.sources.target import Target
 from tests.support import assert_same, defined, rows_of, run_sql
@@ -138,3 +141,15 @@ def test_checks_that_cannot_run_do_not_stop_the_others(spark, awkward, tmp_path)
     statuses = dict(rows_of(results, "column_name", "status"))
     assert statuses == {"account_id": "pass", "colour": "error", "seats": "error"}
     assert has_failures(results)
+
+
+def test_raw_tables_may_come_from_the_catalog(spark, awkward, tmp_path):
+    spark.sql("CREATE DATABASE crm LOCATION {folder}", folder=str(tmp_path / "crm"))
+    tickets = read_table(spark, awkward, "support_tickets")
+    tickets.write.saveAsTable("crm.support_tickets", "orc", partitionBy="satisfaction_score")
+    build_warehouse(spark, "catalog:crm", str(tmp_path / "out"), database="listed", models=["monthly_support_metrics"])
+    assert_same(spark.table("listed.stage_support_tickets"), defined(awkward, "stage_support_tickets"))
+    assert_same(spark.table("listed.monthly_support_metrics"), defined(awkward, "monthly_support_metrics"))
+    streamed = streams.stream_monthly_support_metrics(spark, "catalog:crm")
+    assert_same(streamed, spark.table("listed.monthly_support_metrics"))
+    assert lexicon_of(spark, "catalog:crm") == standard_lexicon()
