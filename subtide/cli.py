@@ -21,11 +21,13 @@ from subtide.runtime import open_session
 
 log = logging.getLogger("subtide")
 
-_SOURCE_HELP = "folder of the raw tables"
+_SOURCE_HELP = "folder of the raw tables, or catalog:DATABASE"
 _JOB_OPTIONS = ("target", "as_of", "account_id", "follow", "table", "column")
 
 
 def _report(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.order_by:
+        result = result.sparkSession.sql("SELECT * FROM {result} ORDER BY " + options.order_by, result=result)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -91,12 +93,13 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__)
         added.set_defaults(action=action)
         added.add_argument("--output", help="write the whole result as Parquet to this new folder")
+        added.add_argument("--order-by", metavar="COLUMNS", help="for example 'month_start, mrr DESC NULLS LAST'")
         added.add_argument("--show", type=int, default=60, metavar="ROWS", help="rows to print without --output")
         return added
 
     load = command("load-dump", _load_dump)
     load.add_argument("--dump", required=True, help="folder with a subfolder of CSV files for each table")
-    load.add_argument("--target", required=True, help=_SOURCE_HELP)
+    load.add_argument("--target", required=True, help="folder of the raw tables")
     load.add_argument("--crlf", action="store_true", help="records end in carriage return and line feed")
 
     build = command("build", _build)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from subtide.business import LOW_SATISFACTION
 from subtide.functions.keys import fold_of
 from subtide.functions.numeric import or_zero
-from subtide.functions.vectors import in_training_tasks
+from subtide.functions.vectors import fit_each
 from subtide.operators.success.customers import has_churned
-from subtide.runtime import in_parallel, materialize, stack
+from subtide.runtime import materialize, stack
 
 FOLDS = 3
 REGRESSION_SETTINGS = {"regParam": 0.03, "elasticNetParam": 0.5, "maxIter": 20}
@@ -59,15 +59,15 @@ def churn_risk_scores(accounts: DataFrame, support: DataFrame) -> DataFrame:
     examples = materialize(hasher.transform(customers).select("account_id", "churned", "fold", "features"), "accounts")
     sizes = examples.groupBy("fold", "churned").count().collect()
 
-    def score_fold(fold: int) -> DataFrame:
+    def score_fold(rows: DataFrame, fold: int) -> DataFrame:
         held_out = examples.where(F.col("fold") == fold)
         seen = sum(size["count"] for size in sizes if size.fold != fold)
         churned = sum(size["count"] for size in sizes if size.fold != fold and size.churned)
         if churned in (0, seen):
             return held_out.withColumn("risk_score", F.lit((churned + 1) / (seen + 2)))
-        training = examples.where(F.col("fold") != fold).withColumn("label", F.col("churned").cast("double"))
-        model = LogisticRegression(**REGRESSION_SETTINGS).fit(in_training_tasks(training, seen))
+        training = rows.where(F.col("fold") != fold).withColumn("label", F.col("churned").cast("double"))
+        model = LogisticRegression(**REGRESSION_SETTINGS).fit(training)
         return model.transform(held_out).withColumn("risk_score", vector_to_array("probability")[1])
 
-    scored = in_parallel(accounts.sparkSession, score_fold, range(FOLDS))
+    scored = fit_each(examples, sum(size["count"] for size in sizes), score_fold, range(FOLDS))
     return stack(rows.select("account_id", "churned", "fold", "risk_score") for rows in scored)

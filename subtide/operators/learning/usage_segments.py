@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from subtide.functions.arrays import constant
 from subtide.functions.skew import salted_join
-from subtide.functions.vectors import gather_vectors, in_training_tasks, store_for_training, with_slots
+from subtide.functions.vectors import fit_each, gather_vectors, store_for_training, with_slots
 from subtide.operators.product.usage import CHURNED
-from subtide.runtime import SEED, in_parallel, materialize
+from subtide.runtime import SEED, materialize
 
 # K-means finds a local optimum, so it is started several times and the best result is kept.
 RESTARTS = 4
@@ -34,12 +34,11 @@ def _assigned(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     count = profiles.count()
     if count < 2:
         return profiles.withColumn("segment", F.lit(0))
-    training = in_training_tasks(profiles.select("features"), count)
 
-    def fit(restart: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed + restart, maxIter=50, tol=1e-3, predictionCol="segment").fit(training)
+    def fit(rows: DataFrame, restart: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed + restart, maxIter=50, tol=1e-3, predictionCol="segment").fit(rows)
 
-    models = in_parallel(profiles.sparkSession, fit, range(RESTARTS))
+    models = fit_each(profiles.select("features"), count, fit, range(RESTARTS))
     return min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
 
 

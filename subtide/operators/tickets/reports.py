@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from subtide.functions.dates import utc_date
 from subtide.functions.numeric import ratio, sums
+from subtide.functions.skew import salted_join
 from subtide.operators.success.support import ticket_amounts, ticket_month
 from subtide.operators.tickets.keywords import best_topic, has_match, with_hits_and_scores, with_keyword_scores
 from subtide.operators.tickets.lexicon import Lexicon
@@ -45,10 +46,12 @@ def lexicon_coverage(tickets: DataFrame, lexicon: Lexicon) -> DataFrame:
     return covered.withColumn("topic_share", ratio("topic_tickets", "tickets"))
 
 
-def monthly_topic_metrics(topical_tickets: DataFrame) -> DataFrame:
+def monthly_topic_metrics(tickets: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Support volume, satisfaction, resolution time and escalations per month and topic."""
-    per_account = topical_tickets.groupBy(ticket_month(), "topic", "account_id").agg(
-        *[F.sum(amount).alias(name) for name, amount in ticket_amounts().items()]
+    per_account = (
+        with_keyword_topic(tickets, lexicon)
+        .groupBy(ticket_month(), "topic", "account_id")
+        .agg(*[F.sum(amount).alias(name) for name, amount in ticket_amounts().items()])
     )
     totals = per_account.groupBy("ticket_month", "topic").agg(
         F.count("account_id").alias("accounts"), *sums(*ticket_amounts())
@@ -65,22 +68,29 @@ def monthly_topic_metrics(topical_tickets: DataFrame) -> DataFrame:
     )
 
 
-def topics_before_churn(churn_events: DataFrame, topical_tickets: DataFrame, days: int = 90) -> DataFrame:
+def _within_reach(tickets: DataFrame, events: DataFrame, days: int) -> DataFrame:
+    """The tickets from ``days`` before their account's first churn event until its last, with their ``day``."""
+    reach = events.groupBy("account_id").agg((F.min("day") - days).alias("since"), F.max("day").alias("until"))
+    dated = tickets.withColumn("day", F.unix_date(utc_date("submitted_at")))
+    of_churners = salted_join(dated, reach, ["account_id"], left_id="ticket_id")
+    return of_churners.where(F.col("day").between(F.col("since"), F.col("until")))
+
+
+def topics_before_churn(churn_events: DataFrame, tickets: DataFrame, lexicon: Lexicon, days: int = 90) -> DataFrame:
     """Relate churn reasons to the topics of the tickets that the account raised up to ``days`` before.
 
-    Tickets are not paired with events. Both are counted per account and day on one timeline, where
-    events look back for the topics before them and tickets look ahead for the reasons after them.
+    Only tickets that can precede an event are classified, and they are not paired with events. Both
+    are counted per account and day on one timeline, where events look back for the topics before
+    them and tickets look ahead for the reasons after them.
     """
     events = churn_events.dropna(subset=["account_id", "churn_date"]).select(
         "account_id", F.unix_date("churn_date").alias("day"), F.struct("churn_reason").alias("reason")
     )
-    tickets = topical_tickets.dropna(subset=["account_id", "submitted_at"]).select(
-        "account_id", F.unix_date(utc_date("submitted_at")).alias("day"), "topic"
-    )
+    topics = with_keyword_topic(_within_reach(tickets, events, days), lexicon).select("account_id", "day", "topic")
     in_time = Window.partitionBy("account_id").orderBy("day")
     is_event = F.col("reason").isNotNull()
     related = (
-        stack([events, tickets])
+        stack([events, topics])
         .groupBy("account_id", "day", "reason", "topic")
         .count()
         .withColumns(

@@ -25,7 +25,6 @@ log = logging.getLogger(__name__)
 ERROR = "error"
 
 _ACCOUNT_RECORDS = ("stage_accounts", "stage_subscriptions", "stage_churn_events")
-_ENDINGS_AND_EVENTS = ("stage_subscriptions", "stage_churn_events")
 
 
 def examine(warehouse: Warehouse, declared: Mapping[str, Sequence[Check]] = MODEL_CHECKS) -> DataFrame:
@@ -113,19 +112,25 @@ def check_churn_flags(spark: SparkSession, source: str) -> DataFrame:
     return Relations(spark, source).apply(consistency.churn_flag_issues, *_ACCOUNT_RECORDS)
 
 
-def reconcile_endings(spark: SparkSession, source: str) -> DataFrame:
+def _endings_and_events(spark: SparkSession, source: str, account_id: str | None) -> list[DataFrame]:
+    relations = Relations(spark, source)
+    wanted = F.lit(True) if account_id is None else F.col("account_id") == account_id
+    return [relations[name].where(wanted) for name in ("stage_subscriptions", "stage_churn_events")]
+
+
+def reconcile_endings(spark: SparkSession, source: str, account_id: str | None = None) -> DataFrame:
     """Every ended subscription with its churn events of the same day, or flagged as having none."""
-    return Relations(spark, source).apply(reconciliation.reconcile_endings, *_ENDINGS_AND_EVENTS)
+    return reconciliation.reconcile_endings(*_endings_and_events(spark, source, account_id))
 
 
-def reconcile_endings_nearest(spark: SparkSession, source: str) -> DataFrame:
+def reconcile_endings_nearest(spark: SparkSession, source: str, account_id: str | None = None) -> DataFrame:
     """Every ended subscription with its account's nearest churn event."""
-    return Relations(spark, source).apply(reconciliation.reconcile_endings_nearest, *_ENDINGS_AND_EVENTS)
+    return reconciliation.reconcile_endings_nearest(*_endings_and_events(spark, source, account_id))
 
 
-def reconciliation_summary(spark: SparkSession, source: str) -> DataFrame:
+def reconciliation_summary(spark: SparkSession, source: str, account_id: str | None = None) -> DataFrame:
     """Totals of subscriptions, churn records and endings without a churn record."""
-    return Relations(spark, source).apply(reconciliation.reconciliation_summary, *_ENDINGS_AND_EVENTS)
+    return reconciliation.reconciliation_summary(*_endings_and_events(spark, source, account_id))
 
 
 def account_counts(spark: SparkSession, source: str, account_id: str | None = None) -> DataFrame:
@@ -140,7 +145,7 @@ def account_trace(spark: SparkSession, source: str, account_id: str | None = Non
 
 def account_audit_report(spark: SparkSession, source: str, account_id: str | None = None) -> DataFrame:
     """One account's subscriptions, churn events and issues; by default the account with most subscriptions."""
-    relations = Relations(spark, source)
+    subscriptions, churn_events = _endings_and_events(spark, source, None)
     if account_id is None:
-        account_id = investigation.busiest_account(relations["stage_subscriptions"])
-    return relations.apply(investigation.account_audit, *_ENDINGS_AND_EVENTS, account_id=account_id)
+        account_id = investigation.busiest_account(subscriptions)
+    return investigation.account_audit(subscriptions, churn_events, account_id)

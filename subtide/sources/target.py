@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,8 +33,13 @@ class Target:
         if database and not location:
             raise ValueError("tables of a catalog database need a location that outlives the application")
         self.spark = spark
-        self.location = files.absolute(spark, location) if location else scratch_folder(spark, "tables")
         self.database = database and _identifier(database)
+        self._location = location
+
+    @cached_property
+    def location(self) -> str:
+        """The folder of the tables."""
+        return files.absolute(self.spark, self._location) if self._location else scratch_folder(self.spark, "tables")
 
     def path(self, name: str) -> str:
         """The folder of a table."""

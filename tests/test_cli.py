@@ -33,6 +33,12 @@ def test_run_writes_the_whole_result(spark, small_sample, tmp_path):
     assert_same(spark.read.parquet(output), defined(small_sample, "reconcile_endings"))
 
 
+def test_results_can_be_sorted_and_dated(spark, small_sample, capsys):
+    options = ["--as-of", "2023-02-01", "--order-by", "date_day DESC", "--show", "1"]
+    assert main(["run", "daily_recurring_revenue", "--source", small_sample, *options]) == 0
+    assert "2023-01-31" in capsys.readouterr().out
+
+
 def test_errors_give_a_failure_status(spark, small_sample, tmp_path):
     assert main(["run", "check_churn_flags", "--source", small_sample, "--account-id", "A1"]) == 1
     assert main(["classify", "--source", str(tmp_path / "nowhere"), "--dry-run"]) == 1

@@ -142,7 +142,7 @@ def test_a_feature_without_any_duration_has_no_popularity_score(given):
 
 
 def test_investigations_can_be_limited_to_one_account(spark, awkward):
-    for job in (quality.account_counts, quality.account_trace):
+    for job in (quality.account_counts, quality.account_trace, quality.reconcile_endings):
         assert rows_of(job(spark, awkward, "A03")) == rows_of(job(spark, awkward).where("account_id = 'A03'"))
     assert set(rows_of(quality.account_audit_report(spark, awkward, "A03"), "account_id")) == {("A03",)}
 
