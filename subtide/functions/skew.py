@@ -28,6 +28,8 @@ DEFAULT_ROWS_PER_TASK = 200_000
 # each piece of a key that is split this often. It also bounds what is fetched from the sample.
 MAX_PIECES = 4096
 _SAMPLES_PER_TASK = 32
+# Pieces are smaller than a task, because hashing will put some of them together.
+_PIECES_PER_TASK = 4
 
 
 def _rows_per_task(rows: DataFrame) -> int:
@@ -40,17 +42,20 @@ def sampled_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*keys).sample(fraction, seed=SEED).groupBy(*keys).agg((F.count("*") / fraction).alias("rows"))
 
 
+def _hot_keys(sizes: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The hashes of the keys that overflow a task, each with the number of tasks that it would fill."""
+    tasks = F.col("rows") / _rows_per_task(sizes)
+    heaviest = sizes.where(tasks > 1).orderBy(F.desc("rows")).select(F.xxhash64(*keys), tasks).limit(MAX_PIECES)
+    return dict(heaviest.collect())
+
+
 def _pieces(sizes: DataFrame, keys: Sequence[str]) -> Column | None:
     """An expression for the number of pieces that a key needs, or None if one is enough for all."""
-    per_task = _rows_per_task(sizes)
-    key = F.xxhash64(*keys)
-    heaviest = sizes.where(F.col("rows") > per_task).select(key, "rows").orderBy(F.desc("rows")).limit(MAX_PIECES)
     keys_by_pieces = defaultdict(list)
-    for hot_key, rows in heaviest.collect():
-        keys_by_pieces[min(2 ** math.ceil(math.log2(rows / per_task)), MAX_PIECES)].append(hot_key)
-    if not keys_by_pieces:
-        return None
-    return F.coalesce(*[F.when(key.isin(hot), pieces) for pieces, hot in keys_by_pieces.items()], F.lit(1))
+    for key, tasks in _hot_keys(sizes, keys).items():
+        keys_by_pieces[min(2 ** math.ceil(math.log2(tasks * _PIECES_PER_TASK)), MAX_PIECES)].append(key)
+    split = [F.when(F.xxhash64(*keys).isin(hot), pieces) for pieces, hot in keys_by_pieces.items()]
+    return F.coalesce(*split, F.lit(1)) if split else None
 
 
 def _one_piece(identity: str, pieces: Column) -> Column:
@@ -113,21 +118,22 @@ def salted_join(
 def _stretch(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
     """An expression that numbers the consecutive stretches into which long groups are cut.
 
-    Sampled rows serve as the cuts. It is null for groups without a cut, and None if there is none.
+    Sampled rows of those groups serve as the cuts. It is null for the other groups, and None if no group is long.
     """
-    positions = rows.select(*keys, *order)
-    key, position = F.xxhash64(*keys), F.struct(*keys, *order)
-    cut_keys, cuts = (
-        positions.sample(1 / _rows_per_task(rows), seed=SEED)
+    hot = _hot_keys(sampled_sizes(rows, keys), keys)
+    if not hot:
+        return None
+    is_long, position = F.xxhash64(*keys).isin(list(hot)), F.struct(*keys, *order)
+    positions = rows.where(is_long).select(*keys, *order)
+    (cuts,) = (
+        positions.sample(min(1.0, _PIECES_PER_TASK / _rows_per_task(rows)), seed=SEED)
         .orderBy(F.xxhash64(position))
         .limit(MAX_PIECES)
-        .agg(F.collect_set(key), F.to_json(F.collect_list(position)))
+        .agg(F.to_json(F.collect_list(position)))
         .first()
     )
-    if not cut_keys:
-        return None
     ascending = F.sort_array(F.from_json(F.lit(cuts), ArrayType(positions.schema)))
-    return F.when(key.isin(cut_keys), count_at_most(ascending, position))
+    return F.when(is_long, count_at_most(ascending, position))
 
 
 def with_neighbours(
@@ -192,7 +198,7 @@ def with_neighbours(
             *[F.lead(name).over(across).alias(name) for name in following],
             *[F.sum(name).over(before).alias(name) for name in counted],
         )
-        # Each of the at most MAX_PIECES cuts adds at most two stretches.
+        # There is one stretch per long group and one per cut, and at most MAX_PIECES of either.
         result = result.join(F.broadcast(edges.select(*group, carried.alias("_carried"))), group, "left")
         result = result.withColumns(
             {name: F.coalesce(name, f"_carried.{name}") for name in (*previous, *following)}
