@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +11,20 @@ from pyspark.sql import functions as F
 from subtide.business import CHURN_REASONS
 from subtide.functions.keys import fold_of
 from subtide.functions.text import normalize_text, strip_accents, with_word_pairs, words
-from subtide.runtime import in_parallel, materialize, stack
+from subtide.functions.vectors import fit_each
+from subtide.runtime import materialize, stack
 
 FOLDS = 3
+REGRESSION_SETTINGS = {"family": "multinomial", "regParam": 0.05, "maxIter": 10}
 # Events without a stated reason form a fold of their own, whose model learns from all the others.
 _UNSTATED = FOLDS
-_HASHED_TERMS = 2**15
+_HASHED_TERMS = 2**14
 
 
 def churn_reason_from_feedback(churn_events: DataFrame) -> DataFrame:
     """Predict the reason of every churn event that has feedback, and fill it in where none is stated.
 
-    Naive Bayes over hashed words and word pairs needs a single pass per model. An event with a
+    The model is a logistic regression over hashed words and word pairs. An event with a
     stated reason is scored by a model that never saw it, so the agreement is an honest accuracy.
     """
     stated = F.when(F.col("churn_reason").isin(*CHURN_REASONS), F.col("churn_reason"))
@@ -37,21 +39,19 @@ def churn_reason_from_feedback(churn_events: DataFrame) -> DataFrame:
             with_word_pairs("words").alias("terms"),
         )
     )
-    hashed = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=_HASHED_TERMS, binary=True).transform(texts)
-    # Words and their pairs are far from independent. At full weight they would make every prediction look certain.
-    tempered = Normalizer(inputCol="hashed", outputCol="features").transform(hashed)
-    examples = materialize(tempered.drop("terms", "hashed"), "feedback")
-    known = examples.select("fold", "stated_reason").dropna().distinct().collect()
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True)
+    examples = materialize(hasher.transform(texts).drop("terms"), "feedback")
+    known = examples.dropna(subset="stated_reason").groupBy("fold", "stated_reason").count().collect()
 
-    def score_fold(fold: int) -> DataFrame:
+    def score_fold(rows: DataFrame, fold: int) -> DataFrame:
         held_out = examples.where(F.col("fold") == fold)
-        seen = sorted({reason for of_fold, reason in known if of_fold != fold})
+        seen = sorted({reason for of_fold, reason, _ in known if of_fold != fold})
         if len(seen) < 2:
             reason, confidence = (F.lit(seen[0]), F.lit(1.0)) if seen else (F.lit(None), F.lit(None))
         else:
             label = F.array_position(F.lit(seen), F.col("stated_reason")) - 1.0
-            training = examples.where(~F.col("fold").isin(fold, _UNSTATED)).withColumn("label", label)
-            held_out = NaiveBayes(smoothing=0.1).fit(training).transform(held_out)
+            training = rows.where(~F.col("fold").isin(fold, _UNSTATED)).withColumn("label", label)
+            held_out = LogisticRegression(**REGRESSION_SETTINGS).fit(training).transform(held_out)
             reason = F.get(F.lit(seen), F.col("prediction").cast("int"))
             confidence = F.array_max(vector_to_array("probability"))
         return held_out.select(
@@ -61,5 +61,5 @@ def churn_reason_from_feedback(churn_events: DataFrame) -> DataFrame:
             confidence.cast("double").alias("confidence"),
         )
 
-    scored = stack(in_parallel(churn_events.sparkSession, score_fold, range(FOLDS + 1)))
+    scored = stack(fit_each(examples, sum(size["count"] for size in known), score_fold, range(FOLDS + 1)))
     return scored.withColumn("final_reason", F.coalesce("stated_reason", "predicted_reason"))

@@ -82,7 +82,8 @@ def test_reasons_are_learned_from_feedback(spark, sample):
     worded = run_sql(sample, r"SELECT churn_event_id FROM churn_events WHERE regexp_matches(feedback_text, '[^\s\pZ]')")
     assert sorted(events.churn_event_id) == sorted(worded["churn_event_id"].to_pylist())
     stated = events.dropna(subset="stated_reason")
-    assert (stated.predicted_reason == stated.stated_reason).mean() >= 0.6
+    accuracy = (stated.predicted_reason == stated.stated_reason).mean()
+    assert accuracy >= 0.6 and stated.confidence.mean() == pytest.approx(accuracy, abs=0.05)
     assert list(events.final_reason) == list(events.stated_reason.fillna(events.predicted_reason))
     assert set(events.final_reason) == set(CHURN_REASONS) and events.confidence.between(0, 1).all()
 
