@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from subtide.functions.dates import month_date
 from subtide.functions.numeric import is_true, percent, rounded
 from subtide.operators.revenue.terms import account_months, is_paid
+from subtide.runtime import run_view
 
 SUBSCRIPTION_DETAILS_VIEW = """
 SELECT account_id, account_name, customer_churn_flag,
@@ -34,9 +35,7 @@ LEFT JOIN (
 
 def account_subscription_details(accounts: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Every account's subscription history and latest plan; equal starts go to the larger id."""
-    return accounts.sparkSession.sql(
-        SUBSCRIPTION_DETAILS_VIEW, stage_accounts=accounts, stage_subscriptions=subscriptions
-    )
+    return run_view(SUBSCRIPTION_DETAILS_VIEW, stage_accounts=accounts, stage_subscriptions=subscriptions)
 
 
 def paying_months(terms: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from subtide.functions.dates import utc_instant_sql
+from subtide.runtime import run_view
 
 ACCOUNTS_VIEW = """
 SELECT account_id, account_name, industry, country, signup_date, referral_source, plan_tier, seats, is_trial,
@@ -56,17 +57,17 @@ FROM {{support_tickets}}
 
 def stage_accounts(accounts: DataFrame) -> DataFrame:
     """Accounts, with their churn flag named apart from that of a subscription."""
-    return accounts.sparkSession.sql(ACCOUNTS_VIEW, accounts=accounts)
+    return run_view(ACCOUNTS_VIEW, accounts=accounts)
 
 
 def stage_subscriptions(subscriptions: DataFrame) -> DataFrame:
     """Subscriptions, with the columns that the marts use."""
-    return subscriptions.sparkSession.sql(SUBSCRIPTIONS_VIEW, subscriptions=subscriptions)
+    return run_view(SUBSCRIPTIONS_VIEW, subscriptions=subscriptions)
 
 
 def stage_churn_events(churn_events: DataFrame) -> DataFrame:
     """Churn events, with the reason code as ``churn_reason``."""
-    return churn_events.sparkSession.sql(CHURN_EVENTS_VIEW, churn_events=churn_events)
+    return run_view(CHURN_EVENTS_VIEW, churn_events=churn_events)
 
 
 def stage_feature_usage(feature_usage: DataFrame) -> DataFrame:
@@ -75,9 +76,9 @@ def stage_feature_usage(feature_usage: DataFrame) -> DataFrame:
     One aggregation does this in a single scan and shuffle. An id that is sent millions of times
     shrinks to one row per map task before the shuffle, which a window or a self-join would not do.
     """
-    return feature_usage.sparkSession.sql(FEATURE_USAGE_VIEW, feature_usage=feature_usage)
+    return run_view(FEATURE_USAGE_VIEW, feature_usage=feature_usage)
 
 
 def stage_support_tickets(support_tickets: DataFrame) -> DataFrame:
     """Tickets, with their two zoneless times turned into the instants that they mean in UTC."""
-    return support_tickets.sparkSession.sql(SUPPORT_TICKETS_VIEW, support_tickets=support_tickets)
+    return run_view(SUPPORT_TICKETS_VIEW, support_tickets=support_tickets)

@@ -11,7 +11,7 @@ from subtide.business import LOW_SATISFACTION
 from subtide.functions.dates import month_start, utc_date, utc_date_sql
 from subtide.functions.numeric import or_zero, ratio, rounded
 from subtide.operators.calendar.spines import days_before
-from subtide.runtime import stack
+from subtide.runtime import run_view, stack
 
 ACCOUNT_SUPPORT_VIEW = f"""
 SELECT account_id,
@@ -50,7 +50,7 @@ def support_metrics_by_account(tickets: DataFrame, as_of: date) -> DataFrame:
 
     The last 30 and 90 days have no upper end: tickets submitted after ``as_of`` count as recent.
     """
-    return tickets.sparkSession.sql(ACCOUNT_SUPPORT_VIEW, stage_support_tickets=tickets, as_of=as_of)
+    return run_view(ACCOUNT_SUPPORT_VIEW, stage_support_tickets=tickets, as_of=as_of)
 
 
 def ticket_month() -> Column:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
+from datetime import date
 from functools import reduce
 from typing import TypeVar
 
@@ -111,6 +112,13 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def run_view(sql: str, **inputs: DataFrame | date) -> DataFrame:
+    """Run the query of a view on frames and dates in place of the names in its braces."""
+    # Spark uncaches any frame that it is handed this way, so it gets an equal frame with another plan.
+    frames = {name: value.where("true") for name, value in inputs.items() if isinstance(value, DataFrame)}
+    return next(iter(frames.values())).sparkSession.sql(sql, **inputs | frames)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Put frames below each other by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -23,7 +23,7 @@ def table_path(source: str, table: str) -> str:
     return files.join(source, f"{table}.parquet")
 
 
-def _catalog_name(source: str, table: str) -> str | None:
+def catalog_name(source: str, table: str) -> str | None:
     """A raw table's name in the catalog, or None if the source is a folder."""
     return f"{source.removeprefix(_CATALOG)}.{table}" if str(source).startswith(_CATALOG) else None
 
@@ -35,7 +35,7 @@ def absolute_source(spark: SparkSession, source: str) -> str:
 
 def has_table(spark: SparkSession, source: str, table: str) -> bool:
     """Whether a source has a raw table."""
-    name = _catalog_name(source, table)
+    name = catalog_name(source, table)
     return spark.catalog.tableExists(name) if name else files.exists(spark, table_path(source, table))
 
 
@@ -63,13 +63,13 @@ def _conformed(stored: DataFrame, table: str) -> DataFrame:
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Read a raw table under its declared schema; a missing column is an error, not nulls."""
-    name = _catalog_name(source, table)
+    name = catalog_name(source, table)
     return _conformed(spark.table(name) if name else spark.read.parquet(table_path(source, table)), table)
 
 
 def table_sql(spark: SparkSession, source: str, table: str) -> str:
     """What ``read_table`` reads, as a subquery for views that outlive the session."""
-    name = _catalog_name(source, table)
+    name = catalog_name(source, table)
     if not name:
         name = f"parquet.`{files.absolute(spark, table_path(source, table)).replace('`', '``')}`"
     return f"(SELECT {', '.join(_declared_columns(spark.table(name), table))} FROM {name})"
@@ -80,7 +80,7 @@ def stream_table(spark: SparkSession, source: str, table: str, files_per_batch:
     if not has_table(spark, source, table):
         raise FileNotFoundError(f"source table {table} does not exist in {source}")
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    if name := _catalog_name(source, table):
+    if name := catalog_name(source, table):
         return _conformed(reader.table(name), table)
     path = table_path(source, table)
     if not files.is_folder(spark, path):

@@ -18,7 +18,7 @@ from subtide.sources import files
 from subtide.sources.crm import read_table
 from subtide.sources.schemas import SUPPORT_TICKETS
 from subtide.sources.target import Target
-from tests.support import assert_same, rows_of
+from tests.support import assert_same, final_plan, rows_of
 from tests.tables import arrow_table, frame
 
 
@@ -45,6 +45,12 @@ def test_ticket_times_mean_utc_also_where_local_clocks_change(spark, time):
     assert rows_of(staged.select("submitted_at", utc_date("submitted_at"))) == [(moment, moment.date())]
 
 
+def test_staging_leaves_a_cached_input_cached(spark):
+    tickets = frame(spark, "support_tickets", [{"ticket_id": "T1"}]).cache()
+    assert "InMemoryTableScan" in final_plan(stage_support_tickets(tickets))
+    tickets.unpersist()
+
+
 def test_month_spine_ignores_the_day_of_either_bound(spark):
     assert rows_of(month_spine(spark, date(2023, 1, 31), date(2023, 3, 1))) == [(date(2023, m, 1),) for m in (1, 2, 3)]
     assert month_spine(spark, date(2023, 3, 1), date(2023, 2, 28)).count() == 0

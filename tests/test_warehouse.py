@@ -14,6 +14,7 @@ from subtide.plans.expectations import MODEL_CHECKS
 from subtide.plans.models import MODELS, PUBLISHED
 from subtide.plans.quality import examine, has_failures
 from subtide.plans.ticket_inputs import lexicon_of
+from subtide.plans.tickets import classify_tickets
 from subtide.plans.warehouse import BUILT, FAILED, SKIPPED, BuildError, Warehouse, build_warehouse
 from subtide.sources.crm import read_table
 from subtide.sources.schemas import SOURCE_TABLES
@@ -153,3 +154,5 @@ def test_raw_tables_may_come_from_the_catalog(spark, awkward, tmp_path):
     streamed = streams.stream_monthly_support_metrics(spark, "catalog:crm")
     assert_same(streamed, spark.table("listed.monthly_support_metrics"))
     assert lexicon_of(spark, "catalog:crm") == standard_lexicon()
+    with pytest.raises(ValueError, match="holds the raw tickets"):
+        classify_tickets(spark, "catalog:crm", str(tmp_path / "out"), database="crm")
