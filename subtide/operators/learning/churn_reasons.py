@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from subtide.business import CHURN_REASONS
 from subtide.functions.keys import fold_of
 from subtide.functions.text import normalize_text, strip_accents, with_word_pairs, words
-from subtide.functions.vectors import fit_each
+from subtide.functions.vectors import aggregation_depth, fit_each
 from subtide.runtime import materialize, stack
 
 FOLDS = 3
@@ -42,6 +42,7 @@ def churn_reason_from_feedback(churn_events: DataFrame) -> DataFrame:
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True)
     examples = materialize(hasher.transform(texts).drop("terms"), "feedback")
     known = examples.dropna(subset="stated_reason").groupBy("fold", "stated_reason").count().collect()
+    count = sum(size["count"] for size in known)
 
     def score_fold(rows: DataFrame, fold: int) -> DataFrame:
         held_out = examples.where(F.col("fold") == fold)
@@ -51,7 +52,8 @@ def churn_reason_from_feedback(churn_events: DataFrame) -> DataFrame:
         else:
             label = F.array_position(F.lit(seen), F.col("stated_reason")) - 1.0
             training = rows.where(~F.col("fold").isin(fold, _UNSTATED)).withColumn("label", label)
-            held_out = LogisticRegression(**REGRESSION_SETTINGS).fit(training).transform(held_out)
+            regression = LogisticRegression(aggregationDepth=aggregation_depth(count), **REGRESSION_SETTINGS)
+            held_out = regression.fit(training).transform(held_out)
             reason = F.get(F.lit(seen), F.col("prediction").cast("int"))
             confidence = F.array_max(vector_to_array("probability"))
         return held_out.select(
@@ -61,5 +63,5 @@ def churn_reason_from_feedback(churn_events: DataFrame) -> DataFrame:
             confidence.cast("double").alias("confidence"),
         )
 
-    scored = stack(fit_each(examples, sum(size["count"] for size in known), score_fold, range(FOLDS + 1)))
+    scored = stack(fit_each(examples, count, score_fold, range(FOLDS + 1)))
     return scored.withColumn("final_reason", F.coalesce("stated_reason", "predicted_reason"))

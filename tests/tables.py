@@ -33,8 +33,8 @@ _SENTENCES = (
     "help needed on how to configure the report after the crash",
     "I cannot reset password and I'm locked out",
     "no SSO error, login working",
-    "Great product, would like a darker theme",
-    "Café feé éfee ﬁnal tax_id",
+    "Great product, would like a\u00a0darker theme",
+    "Café fee\u0301 éfee ﬁnal tax_id",
     "Ошибка bugж \U0001f680bug",
     "See you on Monday",
     "",

@@ -15,7 +15,7 @@ from tests.tables import awkward_tables, write_source
 HARD_TEXTS = (
     *(None, "", " ", "  padded  ", "\t", "NA", "null", "\\N", "#comment"),
     *("a,b", '"', '""', '"quoted"', 'ends in "', '",\n"', "\\", '\\"', "ends in \\"),
-    *("\n", "\r", "\r\n", "one\ntwo\r\nthree\rfour\n\n", " \u0085\x0b\x0c", "﻿mark", "nul\x00inside"),
+    *("\n", "\r", "\r\n", "one\ntwo\r\nthree\rfour\n\n", "\u2028\u0085\x0b\x0c", "\ufeffmark", "nul\x00inside"),
     *("日本語 \U0001f680", "long " * 20_000),
 )
 

@@ -93,7 +93,7 @@ def test_the_only_stated_reason_fills_the_others_but_not_itself(spark, tmp_path)
     events = [
         {"churn_event_id": "C1", "reason_code": "budget", "feedback_text": "No funds left"},
         {"churn_event_id": "C2", "reason_code": "merger", "feedback_text": "!"},
-        {"churn_event_id": "C3", "reason_code": "support", "feedback_text": "  \n"},
+        {"churn_event_id": "C3", "reason_code": "support", "feedback_text": " \u00a0\n"},
     ]
     filled = success.churn_reason_from_feedback(spark, write_source(tmp_path, churn_events=events))
     assert rows_of(filled) == [("C1", "budget", None, None, "budget"), ("C2", None, "budget", 1.0, "budget")]
