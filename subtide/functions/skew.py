@@ -36,9 +36,13 @@ def _rows_per_task(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def _sample_fraction(rows: DataFrame) -> float:
+    return min(1.0, _SAMPLES_PER_TASK / _rows_per_task(rows))
+
+
 def sampled_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Estimate the number of ``rows`` of each frequent key from a thin sample."""
-    fraction = min(1.0, _SAMPLES_PER_TASK / _rows_per_task(rows))
+    fraction = _sample_fraction(rows)
     return rows.select(*keys).sample(fraction, seed=SEED).groupBy(*keys).agg((F.count("*") / fraction).alias("rows"))
 
 
@@ -126,7 +130,7 @@ def _stretch(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Colu
     is_long, position = F.xxhash64(*keys).isin(list(hot)), F.struct(*keys, *order)
     positions = rows.where(is_long).select(*keys, *order)
     (cuts,) = (
-        positions.sample(min(1.0, _PIECES_PER_TASK / _rows_per_task(rows)), seed=SEED)
+        positions.sample(_sample_fraction(rows), seed=SEED)
         .orderBy(F.xxhash64(position))
         .limit(MAX_PIECES)
         .agg(F.to_json(F.collect_list(position)))
