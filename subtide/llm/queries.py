@@ -10,10 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtide.llm import bpe
+from subtide.llm.chunk_dedup import remove_copied_chunks
 from subtide.llm.decontamination import flag_contaminated
 from subtide.llm.language_id import fit_language_model, identify_language
+from subtide.llm.lm_scoring import score_documents
+from subtide.llm.near_duplicates import Similarity, group_near_duplicates
+from subtide.llm.neighbours import HilbertIndex
 from subtide.llm.secret_scan import find_secrets
-from subtide.llm.tasks import Columns, annotate
+from subtide.llm.sharding import assign_shards
+from subtide.llm.suffix_dedup import remove_repeats
+from subtide.llm.tasks import Columns, annotate, text_bytes, text_digest
 from subtide.sources import files
 from subtide.sources.crm import across_all_cores, table_path
 
@@ -84,3 +90,48 @@ def bpe_round_trip(spark: SparkSession, source: str, tokenizer_folder: str | Non
 def decontamination(spark: SparkSession, source: str) -> DataFrame:
     """Flag every document that overlaps an item of the benchmark."""
     return flag_contaminated(read_documents(spark, source, "doc_id", "text"), read_benchmark(spark, source))
+
+
+def lm_scoring(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document with a recurrent language model that learns from nine tenths of them."""
+    return score_documents(read_documents(spark, source, "doc_id", "text"), held_out=_in_fold(0, 10))
+
+
+def nearest_neighbours(spark: SparkSession, source: str) -> DataFrame:
+    """Find the ten nearest of all embeddings for each one whose id is divisible by 100."""
+    vectors = spark.read.parquet(table_path(source, "embeddings"))
+    return HilbertIndex.build(vectors, k=10).search(vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def near_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Group the documents that share at least 80% of their word pairs, and mark the first of each group."""
+    return group_near_duplicates(read_documents(spark, source, "doc_id", "text"), Similarity(shingle_words=2))
+
+
+def suffix_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Remove all repeats of 200 bytes or more, and report how much each document loses and a digest of the rest."""
+    return remove_repeats(read_documents(spark, source, "doc_id", "text"), min_length=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def chunk_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Give every document without the passages that occurred before it."""
+    return remove_copied_chunks(read_documents(spark, source, "doc_id", "text"))
+
+
+def sharding(spark: SparkSession, source: str) -> DataFrame:
+    """Pack the documents into eight shards of nearly equal bytes, with a separator each; equal texts stay together."""
+    described = read_documents(spark, source, "doc_id", "text").select(
+        "doc_id",
+        (F.length(text_bytes()).cast("long") + 1).alias("size"),
+        F.crc32(text_bytes()).alias("text_crc32"),
+        text_digest().alias("digest"),
+    )
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    packed = assign_shards(described, F.col("size"), F.col("digest"), shards=8)
+    return packed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
