@@ -32,12 +32,13 @@ _SAMPLES_PER_TASK = 32
 _PIECES_PER_TASK = 4
 
 
-def _rows_per_task(rows: DataFrame) -> int:
+def rows_per_task(rows: DataFrame) -> int:
+    """How many rows one task should get, as the frame's session sets it."""
     return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
 def _sample_fraction(rows: DataFrame) -> float:
-    return min(1.0, _SAMPLES_PER_TASK / _rows_per_task(rows))
+    return min(1.0, _SAMPLES_PER_TASK / rows_per_task(rows))
 
 
 def sampled_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,7 +49,7 @@ def sampled_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _hot_keys(sizes: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The hashes of the keys that overflow a task, each with the number of tasks that it would fill."""
-    tasks = F.col("rows") / _rows_per_task(sizes)
+    tasks = F.col("rows") / rows_per_task(sizes)
     heaviest = sizes.where(tasks > 1).orderBy(F.desc("rows")).select(F.xxhash64(*keys), tasks).limit(MAX_PIECES)
     return dict(heaviest.collect())
 

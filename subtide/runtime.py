@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -78,9 +81,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scoped_folders.reset(outer)
         for folder in made:
-            file_system, path = files.locate(spark, folder)
-            file_system.delete(path, True)
-            file_system.cancelDeleteOnExit(path)
+            files.remove(spark, folder)
+
+
+@cache
+def ship_library(spark: SparkSession) -> None:
+    """Send this library's source to the executors, so that it need not be installed on them."""
+    package, archive = Path(__file__).parent, io.BytesIO()
+    if not package.is_dir():
+        return
+    with zipfile.ZipFile(archive, "w") as modules:
+        for module in package.rglob("*.py"):
+            modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    location = files.absolute(spark, files.join(shared_folder(spark), f"subtide-{uuid.uuid4().hex}.zip"))
+    file_system, path = files.locate(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(archive.getvalue())
+    file_system.deleteOnExit(path)
+    spark.sparkContext.addPyFile(location)
 
 
 def materialize(
@@ -97,14 +115,6 @@ def materialize(
     return spark.read.schema(schema or frame.schema).parquet(path)
 
 
-def collect_bounded(frame: DataFrame, bound: int, what: str) -> list[Row]:
-    """Fetch a result that has to be small; fail rather than cut it off if it is not."""
-    rows = frame.limit(bound + 1).collect()
-    if len(rows) > bound:
-        raise ValueError(f"expected at most {bound:,} {what}, but found more")
-    return rows
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Turn a few Python rows into a frame that is part of the plan and needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

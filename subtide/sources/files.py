@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -48,7 +49,7 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 def overwriter(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces a Parquet folder and marks it complete, also on clusters that turn such marks off."""
     marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    return marked.format("parquet").mode("overwrite")
+    return marked.option("partitionOverwriteMode", "static").format("parquet").mode("overwrite")
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -62,16 +63,39 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ()]
 
 
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern."""
+    file_system, glob = locate(spark, join(literal_glob(folder), pattern))
+    return [entry.getPath().getName() for entry in file_system.globStatus(glob) or ()]
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, destination)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {destination}")
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that the caller has made in this run."""
+    file_system, hadoop_path = locate(spark, own_folder)
+    file_system.delete(hadoop_path, True)
+    file_system.cancelDeleteOnExit(hadoop_path)
+
+
 def literal_glob(path: str) -> str:
     """Escape a path so that it can begin a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file."""
-    file_system, hadoop_path = locate(spark, path)
-    with closing(file_system.create(hadoop_path, True)) as stream:
+    """Write a new small text file, which appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, hadoop_path = locate(spark, draft)
+    with closing(file_system.create(hadoop_path, False)) as stream:
         stream.write(text.encode())
+    move(spark, draft, path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

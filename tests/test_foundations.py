@@ -13,7 +13,7 @@ from subtide.functions.dates import month_date, month_number, utc_date
 from subtide.functions.numeric import percent, ratio, rounded
 from subtide.operators.calendar.spines import day_spine, month_spine
 from subtide.operators.staging.views import stage_support_tickets
-from subtide.runtime import collect_bounded, scratch_folder, scratch_scope, shared_folder, small_frame
+from subtide.runtime import scratch_folder, scratch_scope, shared_folder, small_frame
 from subtide.sources import files
 from subtide.sources.crm import read_table
 from subtide.sources.schemas import SUPPORT_TICKETS
@@ -87,12 +87,6 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_result_that_should_be_small_is_never_cut_off(spark):
-    assert len(collect_bounded(spark.range(3), 3, "numbers")) == 3
-    with pytest.raises(ValueError, match="at most 3 numbers"):
-        collect_bounded(spark.range(4), 3, "numbers")
-
-
 @pytest.mark.parametrize("name", ["", "..", "a/b", "a b"])
 def test_a_table_name_cannot_reach_outside_its_folder(spark, tmp_path, name):
     with pytest.raises(ValueError, match="not a valid"):
