@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import closing
-from functools import cache, wraps
-from pathlib import Path
+from functools import wraps
 from typing import Concatenate, ParamSpec
 
 import pyarrow as pa
@@ -17,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import subtide
-from subtide.runtime import scratch_folder, scratch_scope, shared_folder
+from subtide.runtime import scratch_folder, scratch_scope, ship_library
 from subtide.sources import files
 
 Arguments = ParamSpec("Arguments")
@@ -47,26 +41,9 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
-@cache
-def _ship_library(spark: SparkSession) -> None:
-    """Send this library's source to the executors, so that it need not be installed on them."""
-    package, archive = Path(subtide.__file__).parent, io.BytesIO()
-    if not package.is_dir():
-        return
-    with zipfile.ZipFile(archive, "w") as modules:
-        for module in package.rglob("*.py"):
-            modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    location = files.absolute(spark, files.join(shared_folder(spark), f"subtide-{uuid.uuid4().hex}.zip"))
-    file_system, path = files.locate(spark, location)
-    with closing(file_system.create(path, False)) as stream:
-        stream.write(archive.getvalue())
-    file_system.deleteOnExit(path)
-    spark.sparkContext.addPyFile(location)
-
-
 def _python_schema(spark: SparkSession, ddl: str) -> pa.Schema:
     """Make a session ready for a Python step, and return the Arrow form of that step's result."""
-    _ship_library(spark)
+    ship_library(spark)
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return to_arrow_schema(StructType.fromDDL(ddl))
