@@ -1,8 +1,14 @@
-"""Features that are used together."""
+"""Features that are used together, found level by level (Agrawal and Srikant, 1994).
+
+A set can only be frequent if all its subsets are. So pairs are counted among the frequent features, and
+triples only where all three pairs are frequent. How many features are frequent does not grow with the
+accounts: at a support of 10%, it is at most ten times the number that an average account uses.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,46 +18,54 @@ from pyspark.sql import functions as F
 from subtide.functions.arrays import constant
 from subtide.functions.numeric import percent, sums
 from subtide.operators.product.usage import RETAINED
-from subtide.runtime import collect_bounded, materialize
+from subtide.runtime import materialize
 
-# A product has tens or hundreds of features; this bounds the matrices that tasks multiply.
-MAX_COMMON_FEATURES = 2000
+_MEMBERS = ("first", "second", "third")
+_COUNTS = ("accounts", "retained_accounts")
+_CANDIDATES_AT_ONCE = 4096
 
 
-def _count_together(baskets: DataFrame, features: int) -> DataFrame:
-    """Count the accounts that use each pair and triple of the numbered features.
+def count_bundles(baskets: DataFrame, features: int, candidates: np.ndarray) -> DataFrame:
+    """Count the accounts that use all features of each candidate, which is a row of feature numbers.
 
-    No account's features are spelled out in combinations. A batch of accounts becomes a matrix of
-    zeros and ones; for the users of one feature, the product of that matrix with itself holds the
-    pairs on its diagonal (``second`` equals ``third``) and the triples above it.
+    No basket is spelled out in combinations. A batch of accounts becomes one bit set for each feature, and
+    a candidate's accounts are the intersection of its sets. A task adds up all its batches before it emits.
     """
+    shared = baskets.sparkSession.sparkContext.broadcast(candidates)
+    names = [*_MEMBERS[: candidates.shape[1]], *_COUNTS]
 
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(shared.value), 2), np.uint64)
         for batch in batches:
-            uses = np.zeros((batch.num_rows, features), dtype=bool)
-            uses[batch["numbers"].value_parent_indices().to_numpy(), batch["numbers"].flatten().to_numpy()] = True
-            retained = batch["retained"].to_numpy(zero_copy_only=False)
-            found = []
-            for first in range(features):
-                later = uses[uses[:, first], first + 1 :].astype(np.float64)
-                kept = later[retained[uses[:, first]]]
-                together = np.triu(later.T @ later)
-                cells = np.nonzero(together)
-                numbers = [np.full(len(cells[0]), first), cells[0] + first + 1, cells[1] + first + 1]
-                found.append(np.array([*numbers, together[cells], (kept.T @ kept)[cells]], dtype=np.int64))
-            if found:
-                yield pa.record_batch(list(np.hstack(found)), names=names)
-
-    names = ["first", "second", "third", "accounts", "retained_accounts"]
-    partial = baskets.mapInArrow(count_batches, ", ".join(f"{name} long" for name in names))
-    return partial.groupBy("first", "second", "third").agg(*sums("accounts", "retained_accounts"))
+            uses = np.zeros((features + 1, -(-batch.num_rows // 64) * 64), bool)
+            uses[batch["numbers"].flatten().to_numpy(), batch["numbers"].value_parent_indices().to_numpy()] = True
+            uses[features, : batch.num_rows] = batch["retained"].to_numpy(zero_copy_only=False)
+            users = np.packbits(uses, axis=1).view(np.uint64)
+            for first in range(0, len(counts), _CANDIDATES_AT_ONCE):
+                some = slice(first, first + _CANDIDATES_AT_ONCE)
+                together = np.bitwise_and.reduce(users[shared.value[some].T])
+                counts[some, 0] += np.bitwise_count(together).sum(axis=1)
+                counts[some, 1] += np.bitwise_count(together & users[features]).sum(axis=1)
+        found = np.column_stack([shared.value, counts.astype(np.int64)])[counts[:, 0] > 0]
+        yield pa.record_batch(list(found.T), names=names)
+
+    partial = baskets.mapInArrow(count, ", ".join(f"{name} long" for name in names))
+    return partial.groupBy(*names[:-2]).agg(*sums(*_COUNTS))
+
+
+def candidate_triples(pairs: Iterable[tuple[int, int]]) -> np.ndarray:
+    """The ascending triples of which all three ascending pairs are given."""
+    later = defaultdict(set)
+    for first, second in pairs:
+        later[first].add(second)
+    triples = [(a, b, c) for a, partners in later.items() for b in partners for c in partners & later.get(b, set())]
+    return np.array(triples, np.int32).reshape(-1, 3)
 
 
 def feature_bundles(account_features: DataFrame, min_support_pct: float = 10) -> DataFrame:
     """The pairs and triples of features that at least ``min_support_pct`` percent of the using accounts share.
 
-    Only features that are that common by themselves can be in one. ``lift`` is how much more often
-    the features go together than they would by chance.
+    ``lift`` is how much more often the features go together than they would by chance.
     """
     used = materialize(
         account_features.where(F.col("feature_name").isNotNull()).select(
@@ -61,23 +75,22 @@ def feature_bundles(account_features: DataFrame, min_support_pct: float = 10) ->
     )
     total = used.select("account_id").distinct().count()
     is_common = F.col("accounts") * 100 >= total * min_support_pct
-    singles = used.groupBy("feature_name").agg(F.count("*").alias("accounts")).where(is_common)
-    common = dict(sorted(collect_bounded(singles, MAX_COMMON_FEATURES, "widely used features")))
+    common = dict(sorted(used.groupBy("feature_name").agg(F.count("*").alias("accounts")).where(is_common).collect()))
     names = constant(list(common), "array<string>")
     shares = constant([accounts / total for accounts in common.values()], "array<double>")
 
-    baskets = (
-        used.where(F.col("feature_name").isin(list(common)))
-        .groupBy("account_id", "retained")
-        .agg(F.collect_list(F.array_position(names, F.col("feature_name")) - 1).alias("numbers"))
-    )
-    bundles = _count_together(baskets, len(common)).where(is_common)
-    members = [number.cast("int") for number in (F.col("first"), F.col("second"), F.nullif("third", "second"))]
+    numbered = used.withColumn("number", F.array_position(names, F.col("feature_name")) - 1).where("number >= 0")
+    baskets = numbered.groupBy("account_id", "retained").agg(F.collect_list("number").alias("numbers"))
+    baskets = materialize(baskets.drop("account_id"), "baskets")
+    every_pair = np.column_stack(np.triu_indices(len(common), 1)).astype(np.int32)
+    pairs = materialize(count_bundles(baskets, len(common), every_pair).where(is_common), "pairs")
+    triples = count_bundles(baskets, len(common), candidate_triples(pairs.select("first", "second").collect()))
+
+    members = [F.col(member).cast("int") for member in _MEMBERS]
     by_chance = F.get(shares, members[0]) * F.get(shares, members[1]) * F.coalesce(F.get(shares, members[2]), F.lit(1))
-    return bundles.select(
+    return pairs.unionByName(triples.where(is_common), allowMissingColumns=True).select(
         *[F.get(names, member).alias(f"feature_{place}") for place, member in enumerate(members, start=1)],
-        "accounts",
-        "retained_accounts",
+        *_COUNTS,
         percent("retained_accounts", "accounts").alias("retention_rate"),
         F.try_divide("accounts", by_chance * total).alias("lift"),
     )

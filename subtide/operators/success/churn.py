@@ -2,49 +2,63 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtide.business import CHURN_REASONS, TIERS
+from subtide.functions.arrays import constant
 from subtide.functions.dates import month_start
-from subtide.functions.numeric import percent, ratio, rounded
+from subtide.functions.numeric import percent, ratio, rounded, sums
 from subtide.operators.success.customers import has_churned
-from subtide.runtime import collect_bounded, stack
+from subtide.runtime import stack
 
-# Beyond this many reasons and tiers a column for each is no use; the breakdown has no such limit.
-MAX_PIVOT_COLUMNS = 2000
+# For each pivoted column: the prefix of its count columns, and the usual spelling of its values.
+_PIVOTS = {
+    "churn_reason": ("cancelled_for_", r"[a-z0-9]+(_[a-z0-9]+)*"),
+    "plan_tier": ("cancelled_", r"(?!Subscriptions$)[A-Z][a-z0-9]*"),
+}
+_LONGEST_NAME_PART = 64
 
 BREAKDOWN_DIMENSIONS = ("plan_tier", "industry", "country", "referral_source")
 
 
 def reasons_and_tiers(churn_events: DataFrame, accounts: DataFrame) -> tuple[list[str], list[str]]:
     """The churn reasons and the account tiers that occur in the data."""
-    values = stack([churn_events.select("churn_reason"), accounts.select("plan_tier")]).dropna("all").distinct()
-    found = collect_bounded(values, MAX_PIVOT_COLUMNS, "distinct churn reasons and plan tiers")
+    found = stack([churn_events.select("churn_reason"), accounts.select("plan_tier")]).distinct().collect()
     return (
         [row.churn_reason for row in found if row.churn_reason is not None],
         [row.plan_tier for row in found if row.plan_tier is not None],
     )
 
 
-def _pivot_names(prefix: str, documented: Iterable[str], found: Iterable[str], taken: set[str]) -> dict[str, str]:
-    """Name a column for each value, in sorted order, and add the names to ``taken``.
+def pivot_name(dimension: str, value: str) -> str:
+    """The column that counts a reason or tier. It depends on that value alone, so it never changes its meaning.
 
-    Values that differ only in case or punctuation get numbered names; documented values come first.
+    A value in the usual spelling gives its name. Any other also gets a hash, so that no two share a column.
     """
-    names = {}
-    for value in dict.fromkeys([*documented, *sorted(found)]):
-        name = plain = prefix + re.sub(r"[^a-z0-9]+", "_", value.lower()).strip("_")
-        number = 1
-        while name in taken:
-            number += 1
-            name = f"{plain}_{number}"
-        taken.add(name)
-        names[name] = value
-    return dict(sorted(names.items()))
+    prefix, usual = _PIVOTS[dimension]
+    if re.fullmatch(usual, value) and len(value) <= _LONGEST_NAME_PART:
+        return prefix + value.lower()
+    readable = re.sub(r"[^a-z0-9]+", "_", value.lower())[:_LONGEST_NAME_PART].strip("_")
+    return f"{prefix}{readable}__{hashlib.sha256(f'{dimension}={value}'.encode()).hexdigest()[:12]}"
+
+
+def _pivoted(months: DataFrame, values: Mapping[str, Iterable[str]]) -> DataFrame:
+    """Turn each dimension's map of counts into a column for each of some values, sorted by name."""
+    columns = []
+    for name in months.columns:
+        if name in values:
+            named = dict(sorted((pivot_name(name, value), value) for value in values[name]))
+            months = months.withColumn("wanted", constant(list(named.values()), "array<string>"))
+            months = months.withColumn(name, F.expr(f"transform(wanted, value -> {name}[value])"))
+            columns += [f"coalesce({name}[{place}], 0) AS {column}" for place, column in enumerate(named)]
+        else:
+            columns.append(name)
+    return months.selectExpr(*columns)
 
 
 def monthly_churned_accounts(
@@ -57,12 +71,8 @@ def monthly_churned_accounts(
     get one; by default they are looked up in the data.
     """
     reasons, tiers = values or reasons_and_tiers(churn_events, accounts)
-    taken = {"cancelled_subscriptions"}
-    by_reason = _pivot_names("cancelled_for_", CHURN_REASONS, reasons, taken)
-    by_tier = _pivot_names("cancelled_", TIERS, tiers, taken)
-
-    per_account = churn_events.groupBy(month_start("churn_date").alias("month_start"), "account_id").agg(
-        *[F.bool_or(F.col("churn_reason") == reason).alias(name) for name, reason in by_reason.items()],
+    events = churn_events.withColumn("month_start", month_start("churn_date"))
+    per_account = events.groupBy("month_start", "account_id").agg(
         F.bool_or("preceding_upgrade_flag").alias("upgraded"),
         F.bool_or("preceding_downgrade_flag").alias("downgraded"),
         F.sum("refund_amount_usd").alias("refunds"),
@@ -71,19 +81,30 @@ def monthly_churned_accounts(
     def accounts_where(condition: Column) -> Column:
         return F.count_if(condition & F.col("account_id").isNotNull())
 
-    return (
+    def by_value(dimension: str, count: str) -> Column:
+        entry = F.when(F.col(dimension).isNotNull(), F.struct(dimension, count))
+        return F.map_from_entries(F.collect_list(entry)).alias(dimension)
+
+    # Accounts are counted in long form, and only the monthly totals are spread over columns.
+    by_tier = (
         per_account.join(accounts, "account_id", "left")
-        .groupBy("month_start")
+        .groupBy("month_start", "plan_tier")
         .agg(
             accounts_where(has_churned()).alias("churned_accounts"),
             F.count("account_id").alias("cancelled_subscriptions"),
-            *[accounts_where(F.col(name)).alias(name) for name in by_reason],
-            *[accounts_where(F.col("plan_tier") == tier).alias(name) for name, tier in by_tier.items()],
             F.sum("refunds").alias("total_refunds"),
             accounts_where(F.col("upgraded")).alias("churned_after_upgrade"),
             accounts_where(F.col("downgraded")).alias("churned_after_downgrade"),
         )
     )
+    by_reason = events.groupBy("month_start", "churn_reason").agg(F.countDistinct("account_id").alias("accounts"))
+    months = stack([by_tier, by_reason]).groupBy("month_start").agg(
+        *sums("churned_accounts", "cancelled_subscriptions"),
+        by_value("churn_reason", "accounts"),
+        by_value("plan_tier", "cancelled_subscriptions"),
+        *sums("total_refunds", "churned_after_upgrade", "churned_after_downgrade"),
+    )
+    return _pivoted(months, {"churn_reason": [*CHURN_REASONS, *reasons], "plan_tier": [*TIERS, *tiers]})
 
 
 def documented_columns(report: DataFrame) -> DataFrame:
