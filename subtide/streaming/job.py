@@ -5,12 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from subtide.runtime import materialize, scratch_scope
 from subtide.sources import files
+from subtide.sources.keyed_table import KeyedTable
+
+# A replayed batch needs the version before its own. More are kept for readers that are still at work.
+KEPT_VERSIONS = 100
 
 # State without a watermark grows with the data, so it belongs on disk rather than on the heap.
 _STATE_SETTINGS = {
@@ -73,6 +78,18 @@ class StreamJob:
                 spark.conf.unset(name)
 
 
+def job_table(
+    spark: SparkSession,
+    location: str,
+    name: str,
+    schema: StructType | str,
+    keys: Sequence[str],
+    lookup: Sequence[str] = (),
+) -> KeyedTable:
+    """A table in a job's folder, whose old versions the running job expires."""
+    return KeyedTable(spark, files.join(location, name), schema, keys, lookup, keep_versions=KEPT_VERSIONS)
+
+
 def grouped_with_novelty(stream: DataFrame, keys: Sequence[Column | str], *aggregates: Column) -> DataFrame:
     """Aggregate a stream, and add ``is_new``: whether a group of this batch was in no earlier one.
 

@@ -9,9 +9,7 @@ from subtide.functions.numeric import sums
 from subtide.functions.skew import salted_join
 from subtide.operators.quality.reconciliation import ENDING_DAY, endings, recorded_endings, verdict
 from subtide.runtime import stack
-from subtide.sources import files
-from subtide.sources.keyed_table import KeyedTable
-from subtide.streaming.job import StreamJob
+from subtide.streaming.job import StreamJob, job_table
 
 _DAY_SCHEMA = "account_id string, subscription_end_date date, matching_events bigint"
 _STATUS_SCHEMA = f"subscription_id string, {_DAY_SCHEMA}, data_quality_issue string"
@@ -25,9 +23,9 @@ def ending_statuses(subscriptions: DataFrame, churn_events: DataFrame, location:
     reports an ending at once and needs no limit on how late its event may be.
     """
     spark = subscriptions.sparkSession
-    counts = KeyedTable(spark, files.join(location, "event_counts"), _DAY_SCHEMA, ENDING_DAY)
-    statuses = KeyedTable(spark, files.join(location, "statuses"), _STATUS_SCHEMA, ["subscription_id"])
+    counts = job_table(spark, location, "event_counts", _DAY_SCHEMA, ENDING_DAY)
     ending = ["subscription_id", *ENDING_DAY]
+    statuses = job_table(spark, location, "statuses", _STATUS_SCHEMA, ending, lookup=ENDING_DAY)
 
     def apply(batch: DataFrame, version: int) -> None:
         events = batch.where(F.col("churn_event_id").isNotNull()).select(*ENDING_DAY)
@@ -36,10 +34,11 @@ def ending_statuses(subscriptions: DataFrame, churn_events: DataFrame, location:
         counts.commit(version, grown.groupBy(*ENDING_DAY).agg(*sums("matching_events")))
 
         arrived = batch.where(F.col("subscription_id").isNotNull()).select(*ending)
-        waiting = statuses.read(version - 1).select(*ending)
+        known = counts.read(version, among=arrived.select(*ENDING_DAY).distinct())
+        waiting = statuses.read(version - 1, among=events.distinct()).select(*ending)
         changed = stack(
             [
-                salted_join(arrived, counts.read(version), ENDING_DAY, "left", left_id="subscription_id"),
+                salted_join(arrived, known, ENDING_DAY, "left", left_id="subscription_id"),
                 salted_join(waiting, counts.changes(version - 1, version), ENDING_DAY, left_id="subscription_id"),
             ]
         )

@@ -10,8 +10,7 @@ from subtide.operators.changes.merge import SubscriptionStore
 from subtide.operators.revenue.terms import is_paid, monthly_price
 from subtide.runtime import stack
 from subtide.sources import files
-from subtide.sources.keyed_table import KeyedTable
-from subtide.streaming.job import StreamJob
+from subtide.streaming.job import KEPT_VERSIONS, StreamJob, job_table
 
 
 def _contributions(subscriptions: DataFrame, sign: int) -> DataFrame:
@@ -35,16 +34,16 @@ def live_mrr(updates: DataFrame, subscriptions: DataFrame, location: str) -> Str
     and the totals move by the difference between the old and new rows of those that changed.
     """
     spark = updates.sparkSession
-    store = SubscriptionStore(spark, files.join(location, "subscriptions"))
+    store = SubscriptionStore(spark, files.join(location, "subscriptions"), KEPT_VERSIONS)
     store.start_from(subscriptions)
     starting = _per_tier(_contributions(store.subscriptions(0), 1))
-    totals = KeyedTable(spark, files.join(location, "totals"), starting.schema, ["plan_tier"])
+    totals = job_table(spark, location, "totals", starting.schema, ["plan_tier"])
     totals.create(starting)
 
     def apply(batch: DataFrame, version: int) -> None:
         store.merge(batch, version)
         changed = store.changed_ids(version - 1, version)
-        before, after = store.subscriptions(version - 1, changed), store.subscriptions(version, changed)
+        before, after = store.subscriptions(version - 1, changed), store.written_by(version)
         moved = stack([totals.read(version - 1), _contributions(before, -1), _contributions(after, 1)])
         totals.commit(version, _per_tier(moved), removed="running_subscriptions = 0")
 

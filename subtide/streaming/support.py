@@ -14,9 +14,7 @@ from subtide.operators.success.support import (
     ticket_month,
 )
 from subtide.runtime import stack
-from subtide.sources import files
-from subtide.sources.keyed_table import KeyedTable
-from subtide.streaming.job import StreamJob, grouped_with_novelty
+from subtide.streaming.job import StreamJob, grouped_with_novelty, job_table
 
 # Each distinct count of the monthly mart, with the amount that makes a ticket's account count in it.
 _ACCOUNT_COUNTS = {
@@ -35,7 +33,7 @@ def monthly_support(tickets: DataFrame, location: str) -> StreamJob:
     so its cost does not grow with the size of the month.
     """
     schema = monthly_support_metrics(tickets).schema
-    months = KeyedTable(tickets.sparkSession, files.join(location, "months"), schema, ["ticket_month"])
+    months = job_table(tickets.sparkSession, location, "months", schema, ["ticket_month"])
     amounts = ticket_amounts()
     marks = [
         F.when(F.col("account_id").isNotNull() & (amounts[amount] > 0), count)
@@ -87,8 +85,8 @@ def ticket_volume_alerts(tickets: DataFrame, location: str) -> StreamJob:
         .groupBy("account_id", utc_date("submitted_at").alias("day"))
         .agg(F.count("*").alias("tickets"))
     )
-    days = KeyedTable(spark, files.join(location, "days"), counted.schema, ["account_id", "day"])
-    alerts = KeyedTable(spark, files.join(location, "alerts"), volume_alerts_of(days.read()).schema, ["account_id"])
+    days = job_table(spark, location, "days", counted.schema, ["account_id", "day"], lookup=["account_id"])
+    alerts = job_table(spark, location, "alerts", volume_alerts_of(days.read()).schema, ["account_id"])
 
     def apply(batch: DataFrame, version: int) -> None:
         days.commit(version, batch)

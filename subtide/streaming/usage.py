@@ -9,9 +9,7 @@ from subtide.functions.numeric import or_zero, sums
 from subtide.functions.skew import salted_join
 from subtide.operators.product.usage import customer_statuses
 from subtide.runtime import materialize, stack
-from subtide.sources import files
-from subtide.sources.keyed_table import KeyedTable
-from subtide.streaming.job import StreamJob, grouped_with_novelty
+from subtide.streaming.job import StreamJob, grouped_with_novelty, job_table
 
 _DAY = ["usage_date", "feature_name", "customer_status"]
 _AMOUNTS = ["usage_count", "usage_duration_secs", "error_count"]
@@ -23,7 +21,7 @@ _DAILY_SCHEMA = (
 
 def staged_usage(usage: DataFrame, location: str) -> StreamJob:
     """Stage usage events as they arrive, and withdraw one for good when its id turns up again."""
-    staged = KeyedTable(usage.sparkSession, files.join(location, "staged"), usage.schema, ["usage_id"])
+    staged = job_table(usage.sparkSession, location, "staged", usage.schema, ["usage_id"])
     seen = (
         usage.where(F.col("usage_id").isNotNull())
         .groupBy("usage_id")
@@ -38,7 +36,7 @@ def daily_feature_usage(usage: DataFrame, subscriptions: DataFrame, accounts: Da
     A row that is sent again counts once. Each subscription's customer status is looked up when the
     job starts, and a batch adds its new rows to the stored totals of their days.
     """
-    totals = KeyedTable(usage.sparkSession, files.join(location, "totals"), _DAILY_SCHEMA, _DAY)
+    totals = job_table(usage.sparkSession, location, "totals", _DAILY_SCHEMA, _DAY)
     owners = salted_join(subscriptions, customer_statuses(accounts), ["account_id"], left_id="subscription_id")
     statuses = materialize(owners.select("subscription_id", "customer_status"), "statuses")
     usable = usage.dropna(subset=["usage_id", "usage_date", "subscription_id"])

@@ -39,6 +39,20 @@ def test_keyed_table_follows_a_dictionary_through_changes_and_compactions(spark,
     assert len(table.superseded()) == 7
 
 
+def test_a_running_job_expires_only_superseded_versions_that_it_wrote_itself(spark, tmp_path):
+    def opened() -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], compact_every=2, keep_versions=1)
+
+    opened().create(small_frame(spark, [("first", 0)], opened().schema))
+    table = opened()
+    for version in range(1, 6):
+        table.commit(version, small_frame(spark, [("last", version)], table.schema))
+    kept = ["changes-0000000005", "snapshot-0000000000", "snapshot-0000000004"]
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == kept
+    assert [Path(folder).name for folder in table.superseded()] == ["snapshot-0000000000"]
+    assert [rows_of(table.read(version)) for version in (4, 5)] == [[("first", 0), ("last", n)] for n in (4, 5)]
+
+
 def test_keyed_table_ignores_an_unfinished_load_and_a_repeated_one(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"])
     table.create(small_frame(spark, [("a", 1)], table.schema))
