@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from subtide.functions.arrays import constant
 from subtide.functions.numeric import column
 
 _NULL_PART = "<null>"
@@ -22,3 +23,15 @@ def fold_of(folds: int, purpose: str, *parts: Column | str) -> Column:
     Splits made for different purposes are independent, so that one can be nested in another.
     """
     return F.pmod(F.xxhash64(F.lit(purpose), *parts), F.lit(folds)).cast("int")
+
+
+def stratified_fold(rows: DataFrame, label: str, identity: str, folds: int, purpose: str) -> Column:
+    """Like ``fold_of``, but each of a few labels reaches every fold if it has that many rows.
+
+    The first rows of each label are dealt in turn, and only the rest by their hashes. Every task picks its own
+    first rows before the shuffle, so no label is sorted in one place. ``identity`` is a unique text column.
+    """
+    turn = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64(F.lit(purpose), identity), identity))
+    first = rows.dropna(subset=label).select(label, turn.alias("turn"), identity).where(F.col("turn") <= folds)
+    dealt = {row[identity]: place % folds for place, row in enumerate(sorted(first.collect()))}
+    return F.coalesce(constant(dealt, "map<string, int>")[F.col(identity)], fold_of(folds, purpose, identity))

@@ -3,28 +3,26 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtide.business import CHURN_REASONS
-from subtide.functions.keys import fold_of
+from subtide.functions.keys import stratified_fold
 from subtide.functions.text import normalize_text, strip_accents, with_word_pairs, words
-from subtide.functions.vectors import aggregation_depth, fit_each
+from subtide.functions.vectors import UNTIL_CONVERGED, aggregation_depth, fit_each, store_with_named_vectors
 from subtide.runtime import materialize, stack
 
 FOLDS = 3
-REGRESSION_SETTINGS = {"family": "multinomial", "regParam": 0.05, "maxIter": 10}
+REGRESSION_SETTINGS = {"family": "multinomial", "regParam": 0.05, "tol": 1e-5, "maxIter": UNTIL_CONVERGED}
 # Events without a stated reason form a fold of their own, whose model learns from all the others.
 _UNSTATED = FOLDS
-_HASHED_TERMS = 2**14
 
 
 def churn_reason_from_feedback(churn_events: DataFrame) -> DataFrame:
     """Predict the reason of every churn event that has feedback, and fill it in where none is stated.
 
-    The model is a logistic regression over hashed words and word pairs. An event with a
+    The model is a logistic regression with an input for each word and word pair. An event with a
     stated reason is scored by a model that never saw it, so the agreement is an honest accuracy.
     """
     stated = F.when(F.col("churn_reason").isin(*CHURN_REASONS), F.col("churn_reason"))
@@ -32,15 +30,13 @@ def churn_reason_from_feedback(churn_events: DataFrame) -> DataFrame:
         churn_events.withColumn("text", normalize_text("feedback_text"))
         .where(F.col("text") != "")
         .withColumn("words", words(strip_accents("text")))
-        .select(
-            "churn_event_id",
-            stated.alias("stated_reason"),
-            F.nvl2(stated, fold_of(FOLDS, "churn reason", "churn_event_id"), F.lit(_UNSTATED)).alias("fold"),
-            with_word_pairs("words").alias("terms"),
-        )
+        .withColumn("terms", F.array_distinct(with_word_pairs("words")))
     )
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True)
-    examples = materialize(hasher.transform(texts).drop("terms"), "feedback")
+    texts = materialize(texts.select("churn_event_id", stated.alias("stated_reason"), "terms"), "feedback")
+    fold = stratified_fold(texts, "stated_reason", "churn_event_id", FOLDS, "churn reason")
+    events = texts.drop("terms").withColumn("fold", F.nvl2("stated_reason", fold, F.lit(_UNSTATED)))
+    terms = texts.select("churn_event_id", F.explode("terms").alias("name"), F.lit(1).alias("value"))
+    examples = store_with_named_vectors(events, terms, "churn_event_id")
     known = examples.dropna(subset="stated_reason").groupBy("fold", "stated_reason").count().collect()
     count = sum(size["count"] for size in known)
 

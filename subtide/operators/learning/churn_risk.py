@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +10,13 @@ from pyspark.sql import functions as F
 from subtide.business import LOW_SATISFACTION
 from subtide.functions.keys import fold_of
 from subtide.functions.numeric import or_zero
-from subtide.functions.vectors import fit_each
+from subtide.functions.vectors import UNTIL_CONVERGED, fit_each, store_with_named_vectors
 from subtide.operators.success.customers import has_churned
 from subtide.runtime import materialize, stack
 
 FOLDS = 3
-REGRESSION_SETTINGS = {"regParam": 0.03, "elasticNetParam": 0.5, "maxIter": 20}
+REGRESSION_SETTINGS = {"regParam": 0.03, "elasticNetParam": 0.5, "tol": 1e-5, "maxIter": UNTIL_CONVERGED}
 _CATEGORIES = ("industry", "country", "referral_source", "plan_tier")
-_HASHED_FEATURES = 2048
 
 
 def _signals() -> dict[str, Column]:
@@ -45,18 +43,28 @@ def _signals() -> dict[str, Column]:
     return {name: or_zero(value).cast("double") for name, value in signals.items()}
 
 
+def risk_examples(accounts: DataFrame, support: DataFrame) -> DataFrame:
+    """Store each account's label, fold and ``features``: an input for each signal and each value of a category."""
+    amounts = [F.struct(F.lit(name).alias("name"), value.alias("value")) for name, value in _signals().items()]
+    marks = [F.struct(F.concat(F.lit(f"{of}="), of).alias("name"), F.lit(1.0).alias("value")) for of in _CATEGORIES]
+    customers = accounts.join(support, "account_id", "left").select(
+        "account_id",
+        has_churned().alias("churned"),
+        fold_of(FOLDS, "churn risk", "account_id").alias("fold"),
+        F.array(*amounts, *marks).alias("cells"),
+    )
+    customers = materialize(customers, "accounts")
+    cells = customers.select("account_id", F.inline("cells")).dropna()
+    return store_with_named_vectors(customers.drop("cells"), cells, "account_id")
+
+
 def churn_risk_scores(accounts: DataFrame, support: DataFrame) -> DataFrame:
     """Estimate each account's probability of churn by logistic regression.
 
     Every account is scored by a model trained on the other folds only, so the scores can be
     judged against the known churn flags without flattery.
     """
-    signals = _signals()
-    customers = accounts.join(support, "account_id", "left").withColumns(
-        signals | {"churned": has_churned(), "fold": fold_of(FOLDS, "churn risk", "account_id")}
-    )
-    hasher = FeatureHasher(inputCols=[*signals, *_CATEGORIES], outputCol="features", numFeatures=_HASHED_FEATURES)
-    examples = materialize(hasher.transform(customers).select("account_id", "churned", "fold", "features"), "accounts")
+    examples = risk_examples(accounts, support)
     sizes = examples.groupBy("fold", "churned").count().collect()
 
     def score_fold(rows: DataFrame, fold: int) -> DataFrame:

@@ -5,12 +5,11 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtide.functions.arrays import constant
-from subtide.functions.skew import salted_join
-from subtide.functions.vectors import fit_each, gather_vectors, store_for_training, with_slots
+from subtide.functions.vectors import UNTIL_CONVERGED, fit_each, store_with_named_vectors
 from subtide.operators.product.usage import CHURNED
 from subtide.runtime import SEED, materialize
 
@@ -22,12 +21,10 @@ def _profiles(account_features: DataFrame) -> DataFrame:
     """Each account's shares of its usage events per feature as a stored vector."""
     named = account_features.where(F.col("feature_name").isNotNull())
     cells = materialize(named.select("account_id", "customer_status", "feature_name", "usage_events"), "usage")
-    users = materialize(cells.groupBy("feature_name").agg(F.count("*").alias("rows")), "features")
-    features, size = with_slots(users, "feature_name")
-    slotted = salted_join(cells, features, ["feature_name"], left_id="account_id", left_sizes=users)
-    events, total = F.col("usage_events"), F.sum("usage_events")
-    vectors = gather_vectors(slotted, ["account_id", "customer_status"], events, total, total.alias("usage_events"))
-    return store_for_training(vectors, size)
+    totals = cells.groupBy("account_id", "customer_status").agg(F.sum("usage_events").alias("usage_events"))
+    share = F.col("usage_events") / F.sum("usage_events").over(Window.partitionBy("account_id"))
+    shares = cells.select("account_id", F.col("feature_name").alias("name"), share.alias("value"))
+    return store_with_named_vectors(totals, shares, "account_id")
 
 
 def _assigned(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
@@ -36,7 +33,8 @@ def _assigned(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
         return profiles.withColumn("segment", F.lit(0))
 
     def fit(rows: DataFrame, restart: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed + restart, maxIter=50, tol=1e-3, predictionCol="segment").fit(rows)
+        means = KMeans(k=segments, seed=seed + restart, maxIter=UNTIL_CONVERGED, tol=1e-3)
+        return means.setPredictionCol("segment").fit(rows)
 
     models = fit_each(profiles.select("features"), count, fit, range(RESTARTS))
     return min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
@@ -64,7 +62,8 @@ def account_usage_segments(account_features: DataFrame, segments: int = 5, seed:
     own = constant(described, f"array<struct<{fields}>>")[F.col("segment")]
 
     # Features that an account does not use add their squared mean, which the squared length covers.
-    corrections = F.zip_with("slots", "values", lambda slot, share: share * (share - 2 * own["mean"][slot]))
+    used = F.unwrap_udt("features")
+    corrections = F.zip_with(used["indices"], used["values"], lambda at, share: share * (share - 2 * own["mean"][at]))
     squared = F.aggregate(corrections, own["squared_length"], lambda so_far, correction: so_far + correction)
     return assigned.select(
         "account_id",

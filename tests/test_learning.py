@@ -3,9 +3,13 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from subtide.business import CHURN_REASONS
+from subtide.functions.keys import fold_of
+from subtide.operators.learning.churn_risk import risk_examples
 from subtide.plans import product, success
+from subtide.plans.models import Relations
 from tests.support import defined, rows_of, run_sql
 from tests.tables import term, write_source
 
@@ -99,6 +103,24 @@ def test_the_only_stated_reason_fills_the_others_but_not_itself(spark, tmp_path)
     assert rows_of(filled) == [("C1", "budget", None, None, "budget"), ("C2", None, "budget", 1.0, "budget")]
 
 
+def test_few_stated_events_are_scored_by_each_other_whatever_their_ids(spark, tmp_path):
+    ids = spark.range(60).select(F.concat(F.lit("C"), "id").alias("id")).where(fold_of(3, "churn reason", "id") == 0)
+    # Made-up feedback.
+    events = [
+        {"churn_event_id": row.id, "reason_code": reason, "feedback_text": f"because of {reason}"}
+        for row, reason in zip(ids.take(3), CHURN_REASONS)
+    ]
+    filled = success.churn_reason_from_feedback(spark, write_source(tmp_path, churn_events=events))
+    assert filled.dropna().where("predicted_reason != stated_reason").count() == 3
+
+
+def test_every_signal_and_category_value_is_an_input_of_its_own(spark, tmp_path):
+    accounts = [{"account_id": f"A{n}", "country": f"{n}", "industry": "0"} for n in range(3000)]
+    models = Relations(spark, write_source(tmp_path, accounts=accounts))
+    examples = models.apply(risk_examples, "stage_accounts", "support_metrics_by_account").collect()
+    assert len({slot for row in examples for slot in row.features.indices}) == examples[0].features.size == 10 + 3001
+
+
 @pytest.mark.parametrize(
     "job", [product.account_usage_segments, success.churn_risk_scores, success.churn_reason_from_feedback]
 )
