@@ -4,8 +4,8 @@ SELECT coalesce(kept.feature_name, lost.feature_name) AS feature_name,
        retained_users + churned_users AS total_feature_users,
        coalesce(100 * kept.penetration_rate, 0) AS retained_penetration_pct,
        coalesce(100 * lost.penetration_rate, 0) AS churned_penetration_pct,
-       coalesce(kept.avg_usage_minutes_per_user, if(churned_users > 0, 0, NULL)) AS retained_avg_usage_minutes,
-       coalesce(lost.avg_usage_minutes_per_user, if(retained_users > 0, 0, NULL)) AS churned_avg_usage_minutes,
+       greatest(kept.avg_usage_minutes_per_user, if(churned_users > 0, 0, NULL)) AS retained_avg_usage_minutes,
+       greatest(lost.avg_usage_minutes_per_user, if(retained_users > 0, 0, NULL)) AS churned_avg_usage_minutes,
        retained_penetration_pct - churned_penetration_pct AS adoption_gap,
        retained_avg_usage_minutes - churned_avg_usage_minutes AS usage_intensity_gap,
        100 * retained_users / total_feature_users AS retention_rate,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtide.functions.keys import surrogate_key
-from subtide.functions.numeric import or_zero, percent, ratio, rounded
+from subtide.functions.numeric import percent, ratio, rounded
 from subtide.operators.product.usage import CHURNED, RETAINED, customer_statuses
 
 # The weights of the stickiness score, and the lowest score of each category.
@@ -58,7 +58,10 @@ def feature_popularity(account_features: DataFrame, accounts: DataFrame) -> Data
 
 
 def _with_stickiness(popularity: DataFrame) -> DataFrame:
-    """Add to each row the comparison between the two statuses of its feature."""
+    """Add to each row the comparison between the two statuses of its feature.
+
+    Where a feature has both statuses, null and negative minutes count as 0.
+    """
     feature = Window.partitionBy("feature_name")
     measures = {
         "users": F.col("users_count"),
@@ -69,7 +72,7 @@ def _with_stickiness(popularity: DataFrame) -> DataFrame:
     def side(status: str, value: Column) -> Column:
         own = F.col("customer_status") == status
         found = F.max(F.when(own, value)).over(feature)
-        return F.when(F.every(own).over(feature), found).otherwise(or_zero(found))
+        return F.when(F.every(own).over(feature), found).otherwise(F.greatest(found, F.lit(0)))
 
     def normalized(gap: str) -> Column:
         return ratio(gap, F.greatest(F.max(F.abs(gap)).over(Window.partitionBy()), F.lit(1.0))) * 100
