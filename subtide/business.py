@@ -1,6 +1,7 @@
 """The business vocabulary and the reporting calendar that all jobs share."""
 
 from datetime import date
+from typing import NamedTuple
 
 # Plan tiers from lowest to highest, with the monthly list price of one seat in USD.
 SEAT_PRICES = {"Basic": 25.0, "Pro": 50.0, "Enterprise": 100.0}
@@ -17,8 +18,15 @@ LOW_SATISFACTION = 3
 HIGH_TICKET_VOLUME = 5
 TICKET_VOLUME_DAYS = 90
 
-# The period that calendar-bound reports cover, and the date a run is made "as of" unless the
-# caller names another. No job reads the wall clock, so any run can be repeated.
-REPORTING_START = date(2023, 1, 1)
-REPORTING_END = date(2024, 12, 31)
+
+class Period(NamedTuple):
+    """The months that calendar-bound reports cover. Any day names its month; without an end, the as-of date is it."""
+
+    start: date
+    end: date | None = None
+
+
+# The period, and the date that a run is made "as of", unless the caller names others.
+# No job reads the wall clock, so any run can be repeated.
+DEFAULT_PERIOD = Period(date(2023, 1, 1), date(2024, 12, 31))
 DEFAULT_AS_OF = date(2024, 9, 30)

@@ -10,9 +10,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtide.business import DEFAULT_AS_OF
+from subtide.business import DEFAULT_AS_OF, DEFAULT_PERIOD, Period
 from subtide.operators.product.semantic import FEATURE_RETENTION
-from subtide.plans import ingest, quality, tickets
+from subtide.plans import ingest, quality, reporting, tickets
 from subtide.plans.catalog import jobs
 from subtide.plans.models import PUBLISHED
 from subtide.plans.ticket_inputs import lexicon_of
@@ -22,7 +22,12 @@ from subtide.runtime import open_session
 log = logging.getLogger("subtide")
 
 _SOURCE_HELP = "folder of the raw tables, or catalog:DATABASE"
-_JOB_OPTIONS = ("target", "as_of", "account_id", "follow", "table", "column")
+_PERIOD_HELP = "the reporting period as START:END, or START alone to end with the as-of date"
+_JOB_OPTIONS = ("target", "database", "as_of", "period", "start", "account_id", "follow", "table", "column")
+
+
+def _period(text: str) -> Period:
+    return Period(*map(date.fromisoformat, text.split(":", 1)))
 
 
 def _report(result: DataFrame, options: argparse.Namespace) -> None:
@@ -42,11 +47,21 @@ def _load_dump(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
     """rebuild the staging views and mart tables"""
-    built = build_warehouse(spark, options.source, options.target, options.as_of, options.database, options.select)
+    built = build_warehouse(
+        spark, options.source, options.target, options.as_of, options.database, options.select, options.period
+    )
     _report(built, options)
     return True
 
 
+def _document(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """describe a built warehouse in the catalog and give its data dictionary"""
+    warehouse = Warehouse.open(spark, options.target, options.database)
+    warehouse.document()
+    _report(reporting.data_dictionary(warehouse), options)
+    return True
+
+
 def _test(spark: SparkSession, options: argparse.Namespace) -> bool:
     """run the data tests on a built warehouse"""
     results = quality.examine(Warehouse.open(spark, options.target))
@@ -106,11 +121,16 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--source", required=True, help=_SOURCE_HELP)
     build.add_argument("--target", required=True, help="folder of the warehouse")
     build.add_argument("--as-of", type=date.fromisoformat, default=DEFAULT_AS_OF, help="default: %(default)s")
+    build.add_argument("--period", type=_period, default=DEFAULT_PERIOD, help=_PERIOD_HELP)
     build.add_argument("--database", help="catalog database that lists the tables and views")
     build.add_argument("--select", nargs="+", choices=PUBLISHED, default=PUBLISHED, metavar="MODEL", help="only these")
 
     command("test", _test).add_argument("--target", required=True, help="folder of the warehouse")
 
+    document = command("document", _document)
+    document.add_argument("--target", required=True, help="folder of the warehouse")
+    document.add_argument("--database", required=True, help="catalog database that lists the tables and views")
+
     metrics = command("metrics", _metrics)
     metrics.add_argument("--target", required=True, help="folder of the warehouse")
     metrics.add_argument("--measures", nargs="+", choices=list(FEATURE_RETENTION.measures))
@@ -130,6 +150,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--source", required=True, help=_SOURCE_HELP)
     run.add_argument("--target", help="folder for what the job stores; a stream resumes from it")
     run.add_argument("--as-of", type=date.fromisoformat)
+    run.add_argument("--period", type=_period, help=_PERIOD_HELP)
+    run.add_argument("--start", type=date.fromisoformat, help="the first day of a daily report")
+    run.add_argument("--database", help="catalog database that lists what the job publishes")
     run.add_argument("--account-id", help="the account to investigate")
     run.add_argument("--follow", metavar="INTERVAL", help="keep a stream running, for example every '1 minute'")
     run.add_argument("--table", help="the table that the job checks or writes")

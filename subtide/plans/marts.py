@@ -11,16 +11,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtide.business import DEFAULT_AS_OF
+from subtide.business import DEFAULT_AS_OF, DEFAULT_PERIOD, Period
 from subtide.operators.success.churn import documented_columns
 from subtide.plans.warehouse import Warehouse
 from subtide.sources.target import Target
 
 
 def _publish(
-    name: str, spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
+    name: str,
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    period: Period = DEFAULT_PERIOD,
 ) -> DataFrame:
-    return Warehouse(Target(spark, target), source, as_of).publish(name)
+    return Warehouse(Target(spark, target), source, as_of, period).publish(name)
 
 
 def stage_accounts(spark: SparkSession, source: str) -> DataFrame:
@@ -79,9 +84,15 @@ def mrr_by_segments(
     return _publish("mrr_by_segments", spark, source, target, as_of)
 
 
-def monthly_active_accounts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def monthly_active_accounts(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    period: Period = DEFAULT_PERIOD,
+) -> DataFrame:
     """Paying accounts and subscriptions in force in each month, by tier."""
-    return _publish("monthly_active_accounts", spark, source, target)
+    return _publish("monthly_active_accounts", spark, source, target, as_of, period)
 
 
 def account_subscription_details(spark: SparkSession, source: str) -> DataFrame:
@@ -90,17 +101,25 @@ def account_subscription_details(spark: SparkSession, source: str) -> DataFrame:
 
 
 def conversion_metrics(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    period: Period = DEFAULT_PERIOD,
 ) -> DataFrame:
     """Monthly trial and tier conversion, overall and per referral source."""
-    return _publish("conversion_metrics", spark, source, target, as_of)
+    return _publish("conversion_metrics", spark, source, target, as_of, period)
 
 
 def conversion_by_referral_source(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    period: Period = DEFAULT_PERIOD,
 ) -> DataFrame:
     """Monthly trial and upgrade rates side by side per referral source."""
-    return _publish("conversion_by_referral_source", spark, source, target, as_of)
+    return _publish("conversion_by_referral_source", spark, source, target, as_of, period)
 
 
 def churn_events_by_customer(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -133,12 +152,18 @@ def monthly_support_metrics(spark: SparkSession, source: str, target: str | None
     return _publish("monthly_support_metrics", spark, source, target)
 
 
-def monthly_churn_metrics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def monthly_churn_metrics(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    period: Period = DEFAULT_PERIOD,
+) -> DataFrame:
     """Monthly churn rates next to support indicators.
 
     The stored table has a column for every reason and tier in the data; the result has the documented ones.
     """
-    return documented_columns(_publish("monthly_churn_metrics", spark, source, target))
+    return documented_columns(_publish("monthly_churn_metrics", spark, source, target, as_of, period))
 
 
 def retention_metrics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtide.business import DEFAULT_AS_OF, REPORTING_END, REPORTING_START
+from subtide.business import DEFAULT_AS_OF, DEFAULT_PERIOD, Period
 from subtide.operators.calendar import spines
 from subtide.operators.conversion import rates
 from subtide.operators.product import retention, usage
@@ -20,10 +20,12 @@ from subtide.operators.success import churn, customers, support
 from subtide.sources.crm import read_table, table_sql
 from subtide.sources.schemas import SOURCE_TABLES
 
+log = logging.getLogger(__name__)
+
 TABLE, VIEW, STEP = "table", "view", "step"
 
 # Inputs that are settings of a run rather than tables.
-SESSION, AS_OF = "session", "as_of"
+SESSION, AS_OF, PERIOD = "session", "as_of", "period"
 
 
 @dataclass(frozen=True)
@@ -60,12 +62,25 @@ def _step(operator: Callable[..., DataFrame], *inputs: str, is_shared: bool = Fa
     return Model(operator, inputs, STEP, is_shared=is_shared)
 
 
-def _calendar(spark: SparkSession, as_of: date) -> DataFrame:
-    return spines.day_spine(spark, REPORTING_START, as_of)
+def _period_end(period: Period, as_of: date) -> date:
+    end = period.end or as_of
+    if end.replace(day=1) < period.start.replace(day=1):
+        raise ValueError(f"the reporting period ends on {end}, before it starts on {period.start}")
+    if end.replace(day=1) < as_of.replace(day=1):
+        log.warning("the as-of date %s lies beyond the reporting period, so months after %s are left out", as_of, end)
+    return end
+
+
+def _calendar(spark: SparkSession, period: Period, as_of: date) -> DataFrame:
+    return spines.day_spine(spark, min(DEFAULT_PERIOD.start, period.start.replace(day=1)), as_of)
+
 
+def _reporting_months(spark: SparkSession, period: Period, as_of: date) -> DataFrame:
+    return spines.month_spine(spark, period.start, min(as_of, _period_end(period, as_of)))
 
-def _reporting_months(spark: SparkSession, as_of: date) -> DataFrame:
-    return spines.month_spine(spark, REPORTING_START, min(as_of, REPORTING_END))
+
+def _active_accounts(subscriptions: DataFrame, period: Period, as_of: date) -> DataFrame:
+    return monthly.monthly_active_accounts(subscriptions, period.start, _period_end(period, as_of))
 
 
 # Each model is listed after those that it reads.
@@ -81,8 +96,8 @@ MODELS = {
     "feature_popularity": _step(retention.feature_popularity, "account_feature_usage", "stage_accounts"),
     "retention_metrics": _table(retention.retention_metrics, "feature_popularity"),
     # Calendar
-    "day_spine": _table(_calendar, SESSION, AS_OF),
-    "reporting_months": _step(_reporting_months, SESSION, AS_OF),
+    "day_spine": _table(_calendar, SESSION, PERIOD, AS_OF),
+    "reporting_months": _step(_reporting_months, SESSION, PERIOD, AS_OF),
     "month_spine": _step(spines.subscription_month_spine, "stage_subscriptions", AS_OF),
     # Revenue
     "priced_terms": _step(terms.priced_terms, "stage_subscriptions", AS_OF),
@@ -91,9 +106,7 @@ MODELS = {
     "mrr_by_industry": _table(segments.mrr_by_industry, "priced_terms", "stage_accounts"),
     "mrr_by_plan": _table(segments.mrr_by_plan, "priced_terms"),
     "mrr_by_segments": _table(segments.mrr_by_segments, "mrr_by_industry", "mrr_by_plan"),
-    "monthly_active_accounts": _table(
-        partial(monthly.monthly_active_accounts, start=REPORTING_START, end=REPORTING_END), "stage_subscriptions"
-    ),
+    "monthly_active_accounts": _table(_active_accounts, "stage_subscriptions", PERIOD, AS_OF),
     "account_subscription_details": _view(
         accounts.account_subscription_details,
         accounts.SUBSCRIPTION_DETAILS_VIEW,
@@ -130,15 +143,22 @@ MODELS = {
 PUBLISHED = tuple(name for name, model in MODELS.items() if model.materialization != STEP)
 
 
+def source_tables(name: str) -> set[str]:
+    """The raw tables that a model reads, itself or through other models."""
+    if name not in MODELS:
+        return {name} & SOURCE_TABLES.keys()
+    return set().union(*map(source_tables, MODELS[name].inputs))
+
+
 class Relations:
     """The source tables and models of one run by name, each planned when first asked for.
 
     A stored table can be put in place of its plan, so that the models after it read the stored rows.
     """
 
-    def __init__(self, spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF):
-        self.spark, self.source, self.as_of = spark, source, as_of
-        self._known: dict[str, Any] = {SESSION: spark, AS_OF: as_of}
+    def __init__(self, spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, period: Period = DEFAULT_PERIOD):
+        self.spark, self.source, self.as_of, self.period = spark, source, as_of, period
+        self._known: dict[str, Any] = {SESSION: spark, AS_OF: as_of, PERIOD: period}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._known:

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtide.business import DEFAULT_AS_OF, REPORTING_START
+from subtide.business import DEFAULT_AS_OF, DEFAULT_PERIOD
 from subtide.operators.learning import usage_segments
 from subtide.operators.product import bundles, retention, sketches, usage
 from subtide.operators.product.semantic import FEATURE_RETENTION
@@ -72,11 +72,11 @@ def approx_feature_accounts(spark: SparkSession, source: str, target: str | None
     return sketches.feature_accounts(Target(spark, target).overwrite_table("monthly_feature_sketches", monthly))
 
 
-def approx_rolling_active_accounts(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def approx_rolling_active_accounts(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, start: date = DEFAULT_PERIOD.start
+) -> DataFrame:
     """Estimated daily, weekly and monthly active accounts for every day of the calendar."""
-    return Relations(spark, source).apply(
-        sketches.rolling_active_accounts, "account_usage", start=REPORTING_START, end=as_of
-    )
+    return Relations(spark, source).apply(sketches.rolling_active_accounts, "account_usage", start=start, end=as_of)
 
 
 def approx_heavy_subscriptions(spark: SparkSession, source: str) -> DataFrame:

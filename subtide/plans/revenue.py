@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtide.business import DEFAULT_AS_OF, REPORTING_START
+from subtide.business import DEFAULT_AS_OF, DEFAULT_PERIOD
 from subtide.operators.calendar import spines
 from subtide.operators.conversion import events, funnel
 from subtide.operators.revenue import accounts, daily, forecast, renewals, retention
@@ -41,11 +41,11 @@ def cohort_retention(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_
     )
 
 
-def daily_recurring_revenue(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def daily_recurring_revenue(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, start: date = DEFAULT_PERIOD.start
+) -> DataFrame:
     """Paid subscriptions, paying accounts and revenue on every day of the calendar."""
-    return Relations(spark, source).apply(
-        daily.daily_recurring_revenue, "stage_subscriptions", start=REPORTING_START, end=as_of
-    )
+    return Relations(spark, source).apply(daily.daily_recurring_revenue, "stage_subscriptions", start=start, end=as_of)
 
 
 def top_accounts_by_mrr(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtide.business import DEFAULT_AS_OF, REPORTING_START
+from subtide.business import DEFAULT_AS_OF, DEFAULT_PERIOD
 from subtide.operators.learning import churn_reasons, churn_risk
 from subtide.operators.success import churn, customers, support
 from subtide.plans.models import AS_OF, Relations
@@ -31,11 +31,11 @@ def support_churn_correlation(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def daily_ticket_backlog(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def daily_ticket_backlog(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, start: date = DEFAULT_PERIOD.start
+) -> DataFrame:
     """Opened, closed and still open tickets per day and priority."""
-    return Relations(spark, source).apply(
-        support.daily_ticket_backlog, "stage_support_tickets", start=REPORTING_START, end=as_of
-    )
+    return Relations(spark, source).apply(support.daily_ticket_backlog, "stage_support_tickets", start=start, end=as_of)
 
 
 def approx_support_percentiles(spark: SparkSession, source: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Iterable
 from concurrent.futures import Future
@@ -10,18 +9,19 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
-from subtide.business import DEFAULT_AS_OF
+from subtide.business import DEFAULT_AS_OF, DEFAULT_PERIOD, Period
+from subtide.plans.build_log import BuildRecord, Settings
+from subtide.plans.descriptions import MODEL_DESCRIPTIONS, column_description
 from subtide.plans.models import MODELS, PUBLISHED, STEP, TABLE, Relations
 from subtide.runtime import in_parallel, materialize, small_frame
-from subtide.sources import files
 from subtide.sources.crm import absolute_source
 from subtide.sources.target import Target
 
 log = logging.getLogger(__name__)
 
-BUILT, FAILED, SKIPPED = "built", "failed", "skipped"
-_SETTINGS_FILE = "_build.json"
+BUILT, FAILED, SKIPPED, UNFINISHED = "built", "failed", "skipped", "unfinished"
 
 
 class Outcome(NamedTuple):
@@ -41,49 +41,73 @@ class BuildError(RuntimeError):
         super().__init__("\n".join(["the warehouse is incomplete:", *problems]))
 
 
+class NotBuiltError(LookupError):
+    """A model is not part of the warehouse's latest build, so any rows that it has belong to an older one."""
+
+
 class Warehouse:
-    """The models of one source folder and as-of date, and the target that they are published to."""
+    """The models of one source, as-of date and period, and the target that they are published to."""
 
-    def __init__(self, target: Target, source: str, as_of: date = DEFAULT_AS_OF):
+    def __init__(self, target: Target, source: str, as_of: date = DEFAULT_AS_OF, period: Period = DEFAULT_PERIOD):
         self.spark, self.target = target.spark, target
-        self.relations = Relations(target.spark, source, as_of)
+        self.settings = Settings(absolute_source(self.spark, source), as_of, period)
+        self.relations = Relations(self.spark, *self.settings)
+        self.record: BuildRecord | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str) -> Warehouse:
+    def open(cls, spark: SparkSession, location: str, database: str | None = None) -> Warehouse:
         """Open a warehouse that an earlier run built."""
-        settings = json.loads(files.read_text(spark, files.join(location, _SETTINGS_FILE)))
-        return cls(Target(spark, location), settings["source"], date.fromisoformat(settings["as_of"]))
+        record = BuildRecord.latest(spark, location)
+        if record is None:
+            raise FileNotFoundError(f"no warehouse has been built in {location}")
+        warehouse = cls(Target(spark, location, database), *record.settings)
+        warehouse.record = record
+        return warehouse
 
     def read(self, name: str) -> DataFrame:
-        """A built model: the stored rows of a table, or the query of a view."""
+        """A built model: the stored rows of a table, or the query of a view.
+
+        Raises:
+            NotBuiltError: If the latest build failed at the model, skipped it or never came to it.
+        """
+        if self.record and (status := self.record.statuses.get(name, "left out")) != BUILT:
+            raise NotBuiltError(f"{name} is {status} in the latest build of {self.target.location}")
         return self.target.read_table(name) if MODELS[name].materialization == TABLE else self.relations[name]
 
     def publish(self, name: str) -> DataFrame:
-        """Overwrite one table or replace one view, and return it. Inputs not published in this run are computed."""
-        model = MODELS[name]
-        if model.materialization == TABLE:
-            rows = self.relations.apply(model.operator, *model.inputs)
-            self.relations[name] = self.target.overwrite_table(name, rows, model.cluster_by)
-        elif self.target.database:
-            self.target.replace_view(name, self.relations.view_sql(name, self.target.database))
-        else:
-            self.relations[name].createOrReplaceTempView(name)
-        return self.relations[name]
+        """Overwrite one table or replace one view, and return it. Its inputs are computed, not published.
+
+        If the target holds a warehouse with other settings, the table ceases to be part of that.
+        """
+        record = BuildRecord.latest(self.spark, self.target.location) if MODELS[name].materialization == TABLE else None
+        if record and record.settings != self.settings:
+            record.with_statuses({name: "overwritten"}).append(self.spark, self.target.location)
+        return self._publish(name)
+
+    def document(self) -> None:
+        """List every model of a built warehouse in the target's database, with its descriptions. No rows change."""
+        for name in PUBLISHED:
+            rows = self.read(name)
+            if MODELS[name].materialization == TABLE:
+                self.target.list_table(name, _described(rows), MODELS[name].cluster_by, MODEL_DESCRIPTIONS[name])
+            else:
+                self._publish(name)
 
     def build(self, names: Iterable[str] = PUBLISHED) -> list[str]:
         """Publish some models, by default all, together with those that they read, and return their names.
 
-        Independent models are built at the same time. Every table is overwritten whole, so a second
-        run, or one after a stop, leaves the same contents.
+        Independent models are built at the same time. Every table is replaced whole, so a second run, or one
+        after a stop, leaves the same contents. Other models stay readable only if they have the same settings.
 
         Raises:
             BuildError: If a model fails. The models that read it are skipped, the others are built.
         """
-        source, as_of = self.relations.source, self.relations.as_of
-        self.relations = Relations(self.spark, source, as_of)
-        settings = {"source": absolute_source(self.spark, source), "as_of": as_of.isoformat()}
-        files.write_text(self.spark, files.join(self.target.location, _SETTINGS_FILE), json.dumps(settings))
+        self.relations = Relations(self.spark, *self.settings)
         pending: dict[str, Future[Outcome]] = {name: Future() for name in _with_inputs(names)}
+        self.record = BuildRecord.latest(self.spark, self.target.location)
+        if self.record is None or self.record.settings != self.settings:
+            self.record = BuildRecord(self.settings, {})
+        self._note(dict.fromkeys(pending, UNFINISHED))
 
         def build_after_inputs(name: str) -> None:
             inputs = [pending[read].result() for read in MODELS[name].inputs if read in pending]
@@ -91,10 +115,27 @@ class Warehouse:
 
         in_parallel(self.spark, build_after_inputs, pending, threads=len(MODELS))
         outcomes = [outcome.result() for outcome in pending.values()]
+        self._note({outcome.model_name: outcome.status for outcome in outcomes})
         if any(outcome.status != BUILT for outcome in outcomes):
             raise BuildError(outcomes)
         return [name for name in pending if name in PUBLISHED]
 
+    def _note(self, statuses: dict[str, str]) -> None:
+        self.record = self.record.with_statuses(statuses)
+        self.record.append(self.spark, self.target.location)
+
+    def _publish(self, name: str) -> DataFrame:
+        model, description = MODELS[name], MODEL_DESCRIPTIONS[name]
+        if model.materialization == TABLE:
+            rows = _described(self.relations.apply(model.operator, *model.inputs))
+            self.relations[name] = self.target.overwrite_table(name, rows, model.cluster_by, description)
+        elif self.target.database:
+            sql = self.relations.view_sql(name, self.target.database)
+            self.target.replace_view(name, sql, _described(self.relations[name]).schema, description)
+        else:
+            self.relations[name].createOrReplaceTempView(name)
+        return self.relations[name]
+
     def _attempt(self, name: str, inputs: list[Outcome]) -> Outcome:
         missing = ", ".join(outcome.model_name for outcome in inputs if outcome.status != BUILT)
         if missing:
@@ -106,7 +147,7 @@ class Warehouse:
                 rows = self.relations[name]
                 self.relations[name] = materialize(rows, name) if model.is_shared else rows
             else:
-                self.publish(name)
+                self._publish(name)
                 log.info("built %s %s", model.materialization, name)
         except Exception as error:
             log.exception("failed to build %s", name)
@@ -114,6 +155,12 @@ class Warehouse:
         return Outcome(name, BUILT)
 
 
+def _described(rows: DataFrame) -> DataFrame:
+    """Give each column its description as a comment, which Parquet files and the catalog both keep."""
+    comments = {name: {"comment": column_description(name)} for name in rows.columns}
+    return rows.to(StructType([StructField(one.name, one.dataType, True, comments[one.name]) for one in rows.schema]))
+
+
 def _with_inputs(names: Iterable[str]) -> list[str]:
     """The named models and all that they read, each after its inputs."""
     wanted = set(names)
@@ -132,9 +179,10 @@ def build_warehouse(
     as_of: date = DEFAULT_AS_OF,
     database: str | None = None,
     models: Iterable[str] = PUBLISHED,
+    period: Period = DEFAULT_PERIOD,
 ) -> DataFrame:
     """Rebuild every staging view and mart table from the raw tables, and list them with their row counts."""
-    warehouse = Warehouse(Target(spark, target, database), source, as_of)
+    warehouse = Warehouse(Target(spark, target, database), source, as_of, period)
 
     def describe(name: str) -> tuple[str, str, int]:
         return name, MODELS[name].materialization, warehouse.relations[name].count()

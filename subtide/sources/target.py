@@ -1,12 +1,19 @@
-"""Where results are published: Parquet tables in a folder, known to Spark SQL by name."""
+"""Where results are published: Parquet tables in a folder, known to Spark SQL by name.
+
+A table is never written in place. Its new rows go to ``_staged``, and take its place only once they are
+complete. The rows that they replace are kept in ``_replaced``, to go back to or for a retention policy.
+"""
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
+from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from subtide.runtime import scratch_folder
 from subtide.sources import files
@@ -18,6 +25,10 @@ def _identifier(name: str) -> str:
     return name
 
 
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class Target:
     """A folder of tables and the names under which they are published.
 
@@ -45,36 +56,74 @@ class Target:
         """The folder of a table."""
         return files.join(self.location, _identifier(name))
 
-    def overwrite_table(self, name: str, rows: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table's rows and columns, and return the table as it is stored.
+    def overwrite_table(
+        self, name: str, rows: DataFrame, cluster_by: Sequence[str] = (), description: str = ""
+    ) -> DataFrame:
+        """Replace a table's rows and columns, and return the table as it is stored. A failed write changes nothing."""
+        self.switch(name, self.stage(name, rows, cluster_by))
+        stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
+        self.list_table(name, stored, cluster_by, description)
+        return stored
+
+    def stage(self, name: str, rows: DataFrame, cluster_by: Sequence[str] = ()) -> str:
+        """Write a table's next rows beside it, and return their folder.
 
         Rows with equal ``cluster_by`` values are stored together, so that readers who filter on
         them skip the other files. The first column breaks ties, so a value that most rows share
         is still written by many tasks.
         """
+        staged = files.join(self.location, "_staged", f"{_identifier(name)}-{uuid.uuid4().hex}")
+        self._refuse_managed(name)
         if cluster_by:
             order = [*cluster_by, rows.columns[0]]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        writer = files.overwriter(rows).option("path", self.path(name))
-        if self.database:
-            (writer.clusterBy(*cluster_by) if cluster_by else writer).saveAsTable(self._catalog_name(name))
-        else:
-            writer.save()
-        stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
-        if not self.database:
-            stored.createOrReplaceTempView(name)
-        return stored
+        try:
+            files.overwriter(rows).save(staged)
+        except Exception:
+            files.remove(self.spark, staged)
+            raise
+        return staged
+
+    def switch(self, name: str, staged: str) -> None:
+        """Put staged rows in a table's place."""
+        if files.exists(self.spark, self.path(name)):
+            stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+            files.move(self.spark, self.path(name), files.join(self.location, "_replaced", f"{name}-{stamp}"))
+        files.move(self.spark, staged, self.path(name))
+        self.spark.catalog.refreshByPath(self.path(name))
 
     def read_table(self, name: str) -> DataFrame:
-        """Read a table, unless its last write did not finish."""
+        """Read a table."""
         if not files.is_complete(self.spark, self.path(name)):
             raise FileNotFoundError(f"table {name} has not been built in {self.location}")
         return self.spark.read.parquet(self.path(name))
 
-    def replace_view(self, name: str, sql: str) -> None:
-        """Publish a query as a view of the catalog database."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self._catalog_name(name)} AS {sql}")
+    def list_table(self, name: str, stored: DataFrame, cluster_by: Sequence[str] = (), description: str = "") -> None:
+        """Publish a stored table under its name, with the comments of its columns."""
+        if not self.database:
+            stored.createOrReplaceTempView(name)
+            return
+        self._refuse_managed(name)
+        listed, clustering = self._catalog_name(name), f"CLUSTER BY ({', '.join(cluster_by)})" if cluster_by else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {listed}")
+        self.spark.sql(
+            f"CREATE TABLE {listed} ({stored.schema.toDDL()}) USING parquet {clustering} "
+            f"LOCATION {_quoted(self.path(name))} COMMENT {_quoted(description)}"
+        )
+
+    def replace_view(self, name: str, sql: str, columns: StructType, description: str = "") -> None:
+        """Publish a query as a view of the catalog database, with the comments of its columns."""
+        listed = ", ".join(f"{column.name} COMMENT {_quoted(column.metadata.get('comment', ''))}" for column in columns)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self._catalog_name(name)} ({listed}) COMMENT {_quoted(description)} AS {sql}"
+        )
+
+    def _refuse_managed(self, name: str) -> None:
+        """Dropping a table that the catalog manages would delete its files, so such a name is not taken over."""
+        catalog, listed = self.spark.catalog, f"{self.database}.{name}"
+        if self.database and catalog.tableExists(listed) and catalog.getTable(listed).tableType == "MANAGED":
+            raise ValueError(f"{listed} is a managed table; choose another table or database")
 
     def _catalog_name(self, name: str) -> str:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{folder}}", folder=self.location)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.location)}")
         return f"{self.database}.{_identifier(name)}"

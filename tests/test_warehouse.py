@@ -6,16 +6,20 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from subtide.business import Period
+from subtide.cli import main
 from subtide.operators.quality.checks import expression_is_true, not_null
+from subtide.operators.success.churn import pivot_name
 from subtide.operators.tickets.lexicon import standard_lexicon
-from subtide.plans import marts, streams
+from subtide.plans import marts, reporting, streams
 from subtide.plans.expectations import MODEL_CHECKS
 from subtide.plans.models import MODELS, PUBLISHED
 from subtide.plans.quality import examine, has_failures
 from subtide.plans.ticket_inputs import lexicon_of
 from subtide.plans.tickets import classify_tickets
-from subtide.plans.warehouse import BUILT, FAILED, SKIPPED, BuildError, Warehouse, build_warehouse
+from subtide.plans.warehouse import BUILT, FAILED, SKIPPED, BuildError, NotBuiltError, Warehouse, build_warehouse
 from subtide.sources.crm import read_table
 from subtide.sources.schemas import SOURCE_TABLES
 from subtide.sources.target import Target
@@ -31,7 +35,7 @@ def built(spark, awkward, tmp_path_factory):
 
 
 def test_models_are_listed_after_their_inputs():
-    known = {*SOURCE_TABLES, "session", "as_of"}
+    known = {*SOURCE_TABLES, "session", "as_of", "period"}
     for name, model in MODELS.items():
         assert set(model.inputs) <= known
         known.add(name)
@@ -53,14 +57,33 @@ def test_catalog_holds_the_defined_rows_for_another_session(spark, awkward, buil
 def test_stored_churn_tables_have_a_column_for_every_reason_and_tier(spark, awkward, built):
     churned = spark.table("built.monthly_churned_accounts")
     pivoted = [name for name in churned.columns if name.startswith("cancelled_")][1:]
-    reasons = ["budget", "budget_2", "competitor", "features", "merger", "pricing", "support", "unknown"]
-    tiers = ["basic", "enterprise", "legacy", "pro", "pro_2"]
-    assert pivoted == [f"cancelled_for_{reason}" for reason in reasons] + [f"cancelled_{tier}" for tier in tiers]
+    reasons = ["budget", "budget", "competitor", "features", "merger", "pricing", "support", "unknown"]
+    tiers = ["basic", "enterprise", "legacy", "pro", "pro"]
+    readable = [f"cancelled_for_{reason}" for reason in reasons] + [f"cancelled_{tier}" for tier in tiers]
+    assert [name.partition("__")[0] for name in pivoted] == readable and len(set(pivoted)) == len(pivoted)
     assert {f"pct_{name}" for name in pivoted} <= set(spark.table("built.monthly_churn_metrics").columns)
     capitalised = """SELECT date_trunc('month', churn_date)::DATE AS month_start,
-                            count(DISTINCT account_id) FILTER (reason_code = 'Budget') AS cancelled_for_budget_2
+                            count(DISTINCT account_id) FILTER (reason_code = 'Budget') AS accounts
                      FROM churn_events GROUP BY ALL"""
-    assert_same(churned.select("month_start", "cancelled_for_budget_2"), run_sql(awkward, capitalised))
+    own_column = F.col(pivot_name("churn_reason", "Budget")).alias("accounts")
+    assert_same(churned.select("month_start", own_column), run_sql(awkward, capitalised))
+
+
+def test_no_two_values_share_a_pivot_column():
+    values = ["", "!", "x", "X", "x ", "for x", "for_x", "For_x", "дорого", "高い", "Subscriptions", "x" * 500, "x" * 501]
+    names = [pivot_name(dimension, value) for dimension in ("churn_reason", "plan_tier") for value in values]
+    assert len({*names, "cancelled_subscriptions"}) == len(names) + 1 and max(map(len, names)) < 128
+
+
+def test_any_number_of_reasons_gets_its_columns(spark, tmp_path):
+    events = [
+        {"churn_event_id": f"C{n}", "account_id": f"A{n % 4}", "churn_date": "2024-03-05", "reason_code": f"r{n}"}
+        for n in range(2001)
+    ]
+    source = write_source(tmp_path / "source", churn_events=events, subscriptions=[term("S1", "A1", "2024-03-01")])
+    assert len(marts.monthly_churn_metrics(spark, source, str(tmp_path)).columns) == 43
+    (march,) = pq.read_table(tmp_path / "monthly_churn_metrics", filters=[("churned_accounts", "=", 0)]).to_pylist()
+    assert [march[f"pct_cancelled_for_r{n}"] for n in range(2001)] == [25.0] * 2001
 
 
 def test_customer_analysis_is_clustered(spark, built):
@@ -103,6 +126,79 @@ def test_a_failed_model_is_reported_its_readers_are_skipped_and_a_restart_comple
     assert_same(warehouse.read("mrr_by_segments"), defined(awkward, "mrr_by_segments"))
 
 
+@pytest.mark.parametrize("database", [None, "survivor"])
+def test_a_failed_write_leaves_the_old_table_readable(spark, tmp_path, database):
+    target, name = Target(spark, str(tmp_path), database), "survivor.numbers" if database else "numbers"
+    target.overwrite_table("numbers", spark.range(3))
+    failing = spark.range(100, numPartitions=4).where(F.assert_true(F.col("id") < 90, "made-up failure").isNull())
+    with pytest.raises(Exception, match="made-up failure"):
+        target.overwrite_table("numbers", failing)
+    assert rows_of(target.read_table("numbers")) == rows_of(spark.table(name)) == [(0,), (1,), (2,)]
+
+    target.overwrite_table("numbers", spark.table(name).where("id = 1"))
+    (replaced,) = Path(tmp_path, "_replaced").iterdir()
+    assert rows_of(spark.table(name)) == [(1,)] and pq.read_table(replaced).num_rows == 3
+    assert not any(Path(tmp_path, "_staged").iterdir())
+
+
+def test_a_skipped_model_is_reported_instead_of_its_old_rows(spark, awkward, tmp_path, caplog):
+    location, source = str(tmp_path / "warehouse"), write_source(tmp_path / "source")
+    build_warehouse(spark, awkward, location, models=["retention_metrics", "day_spine"])
+    (file,) = Path(source, "feature_usage.parquet").iterdir()
+    pq.write_table(pq.read_table(file).drop_columns("feature_name"), file)
+    with pytest.raises(BuildError):
+        build_warehouse(spark, source, location, models=["retention_metrics"])
+
+    warehouse = Warehouse.open(spark, location)
+    assert Target(spark, location).read_table("retention_metrics").count() > 0
+    for name, status in (("retention_metrics", SKIPPED), ("day_spine", "left out")):
+        with pytest.raises(NotBuiltError, match=f"{name} is {status}"):
+            warehouse.read(name)
+    for command in ("metrics", "test"):
+        caplog.clear()
+        assert main([command, "--target", location]) == 1
+        assert "retention_metrics is skipped" in caplog.text
+
+
+def test_any_period_can_be_reported(spark, tmp_path, caplog):
+    terms = [term("S1", "A", "2025-03-02", "2025-03-09", is_trial=True), term("S2", "A", "2025-03-09", "2025-05-20")]
+    source = write_source(tmp_path / "source", accounts=[{"account_id": "A"}], subscriptions=terms)
+    assert marts.conversion_metrics(spark, source, as_of=date(2025, 6, 30)).count() == 0
+    assert "beyond the reporting period" in caplog.text
+
+    caplog.clear()
+    scorecard = reporting.report_period(spark, source, str(tmp_path), date(2025, 5, 2), Period(date(2025, 2, 28)))
+    assert rows_of(scorecard, "month_start", "total_mrr", "accounts_at_start", "trial_to_paid_conversion_rate") == [
+        (date(2025, 2, 1), None, None, None),
+        (date(2025, 3, 1), 100, 1, 1),
+        (date(2025, 4, 1), 100, 1, None),
+        (date(2025, 5, 1), 100, None, None),
+    ]
+    assert Warehouse.open(spark, str(tmp_path)).read("conversion_by_referral_source").count() == 4
+    output, period = str(tmp_path / "active"), ["--period", "2025-04-01:2025-12-31"]
+    assert main(["run", "monthly_active_accounts", "--source", source, *period, "--output", output]) == 0
+    assert rows_of(spark.read.parquet(output), "month_start") == [(date(2025, 4, 1),)]
+    assert "beyond" not in caplog.text
+
+
+def test_the_catalog_describes_every_model_and_column(spark, built):
+    as_built = reporting.data_dictionary(Warehouse.open(spark, built[0], "built"))
+    again = Warehouse.open(spark, built[0], "documented")
+    again.document()
+    assert_same(reporting.data_dictionary(again), as_built)
+
+    entries = {(row.model_name, row.column_name): row for row in as_built.collect()}
+    assert all(row.column_description.endswith(".") for row in entries.values())
+    assert len({row.model_description for row in entries.values()}) == 22
+    assert sum(row.declared_tests for row in entries.values()) == 52
+    assert {(row.model_name, row.materialization, row.row_count) for row in entries.values()} == set(rows_of(built[1]))
+    misnamed = entries["monthly_churned_accounts", "cancelled_subscriptions"]
+    assert (misnamed.data_type, misnamed.source_tables) == ("bigint", "accounts,churn_events")
+    assert "accounts are counted" in misnamed.column_description
+    assert entries["day_spine", "date_day"].source_tables == ""
+    assert ("monthly_churned_accounts", "cancelled_for_merger") not in entries
+
+
 def test_a_missing_source_column_fails_the_build(spark, tmp_path):
     source = write_source(tmp_path)
     (file,) = Path(source, "subscriptions.parquet").iterdir()
