@@ -10,10 +10,9 @@ from __future__ import annotations
 
 import base64
 import math
-from array import array
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +21,18 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subtide.llm.arrays import binary_array, flat_bytes, list_array, offsets_of
+from subtide.llm.arrays import GOLDEN, binary_array, flat_bytes, list_array, offsets_of
 from subtide.llm.tasks import Columns, annotate, text_bytes
 from subtide.sources import files
 
 # Contractions, words, numbers, other symbols and white space; no token crosses from one such piece into the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MAX_REMEMBERED = 300_000
-_LONGEST_REMEMBERED_PIECE = 64
 _START = -1
+_LOW_HALF = 2**32 - 1
+_MAX_REMEMBERED, _CACHE_BITS = 500_000, 20
+# With fewer pieces still being read, one array operation per byte costs more than finishing each piece alone.
+_MIN_SIDE_BY_SIDE = 32
 
 
 @dataclass(frozen=True)
@@ -56,45 +57,56 @@ class Vocabulary:
 
 
 class _Memo(dict):
-    """Remembers what a function returned for the keys worth it, and starts afresh when it is full."""
+    """Remembers the integers that a function returned for integers, and starts afresh when it is full."""
 
-    def __init__(self, compute: Callable, is_worth_it: Callable[[Hashable], bool] = lambda _: True) -> None:
-        self._compute, self._is_worth_it = compute, is_worth_it
+    def __init__(self, compute: Callable[[int], int]) -> None:
+        self._compute = compute
+        self._cache = np.full((2**_CACHE_BITS, 2), np.iinfo(np.int64).min)
 
-    def __missing__(self, key: Hashable):
-        value = self._compute(key)
+    def __missing__(self, key: int) -> int:
         if len(self) >= _MAX_REMEMBERED:
             self.clear()
-        if self._is_worth_it(key):
-            self[key] = value
+        self[key] = value = self._compute(key)
         return value
 
+    def of_all(self, keys: np.ndarray) -> np.ndarray:
+        """The values of many keys, most of them from an array that holds the latest key of each hash."""
+        cells = (keys.view(np.uint64) * GOLDEN >> np.uint64(64 - _CACHE_BITS)).view(np.int64)
+        cached_keys, values = self._cache.take(cells, axis=0).T
+        if len(missed := np.flatnonzero(cached_keys != keys)):
+            values[missed] = list(map(self.__getitem__, keys[missed].tolist()))
+            self._cache[cells[missed]] = np.column_stack([keys[missed], values[missed]])
+        return values
+
 
 class PrefixEncoder:
-    """Fills and reads the tables of last tokens for one vocabulary."""
+    """Fills and reads the tables of last tokens for one vocabulary. Pairs of numbers are packed into one."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._split = partial(regex.compile(vocabulary.pattern).findall, concurrent=False)
         self._ranks = vocabulary.ranks()
         self._tokens = {rank: token for token, rank in self._ranks.items()} | {_START: b""}
+        by_id = [self._tokens.get(rank, b"") for rank in range(max(self._tokens) + 1)]
+        self._sizes = np.array([len(token) for token in by_id])
+        self._by_id, self._longest = _tokens_by_id(vocabulary), max(map(len, by_id))
+        self._next_shorter = np.array([self._longest_end(token[1:], self._ranks) for token in by_id])
         # A matcher's state is the longest end of the bytes read that begins some token.
         self._states = sorted({token[:size] for token in self._ranks for size in range(len(token) + 1)})
-        self._state_numbers = {state: number << 8 for number, state in enumerate(self._states)}
-        self._longest = max(map(len, self._ranks))
-        self._steps = _Memo(self._step)
-        self._valid_pairs = _Memo(self._is_valid_pair)
-        self._piece_ids = _Memo(self._encode_piece, lambda piece: len(piece) <= _LONGEST_REMEMBERED_PIECE)
-
-    def _step(self, state_and_byte: int) -> tuple[int, tuple[tuple[int, int], ...]]:
-        """The state after one more byte, and the id and size of each token that ends there, longest first."""
+        self._state_numbers = {state: number for number, state in enumerate(self._states)}
+        self._steps, self._valid_pairs = _Memo(self._step), _Memo(self._is_valid_pair)
+
+    @staticmethod
+    def _longest_end(data: bytes, numbers: dict[bytes, int]) -> int:
+        return next((numbers[data[start:]] for start in range(len(data)) if data[start:] in numbers), _START)
+
+    def _step(self, state_and_byte: int) -> int:
+        """The state after one more byte, and the longest token that ends there."""
         read = self._states[state_and_byte >> 8] + bytes([state_and_byte & 255])
-        ends = [read[start:] for start in range(len(read))]
-        state = next(self._state_numbers[end] for end in ends if end in self._state_numbers)
-        return state, tuple((self._ranks[end], len(end)) for end in ends if end in self._ranks)
+        return self._longest_end(read, self._state_numbers) << 32 | self._longest_end(read, self._ranks)
 
     def _is_valid_pair(self, pair: int) -> bool:
         """Whether merging the bytes of two tokens, lowest rank first and leftmost first, gives those two again."""
-        left, right = self._tokens[pair >> 32], self._tokens[pair & 0xFFFFFFFF]
+        left, right = self._tokens[pair >> 32], self._tokens[pair & _LOW_HALF]
         parts, rank_of = [bytes([byte]) for byte in left + right], self._ranks.get
         merges = [rank_of(first + second, math.inf) for first, second in zip(parts, parts[1:])]
         while merges and (lowest := min(merges)) < math.inf:
@@ -107,35 +119,56 @@ class PrefixEncoder:
 
     def _filled(self, piece: bytes, table: list[int]) -> list[int]:
         """Complete a piece's table, in which ``table[n]`` is the last token of its first ``n`` bytes."""
-        steps, valid_pairs, known, state = self._steps, self._valid_pairs, len(table) - 1, 0
-        if known:
-            for byte in piece[max(known - self._longest, 0) : known]:
-                state, _ = steps[state | byte]
-        for byte in piece[known:]:
-            state, candidates = steps[state | byte]
-            for token, size in candidates:
-                if valid_pairs[table[-size] << 32 | token]:
-                    table.append(token)
-                    break
+        state = 0
+        for place in range(max(len(table) - 1 - self._longest, 0), len(piece)):
+            state, token = divmod(self._steps[state << 8 | piece[place]], 2**32)
+            if place + 1 == len(table):
+                while not self._valid_pairs[table[-len(self._tokens[token])] << 32 | token]:
+                    token = self._next_shorter.item(token)
+                table.append(token)
         return table
 
-    def _ids(self, piece: bytes, table: list[int]) -> list[int]:
-        """Follow a table back from its end. A piece that is a token is that token, even if no merges lead to it."""
-        if piece in self._ranks:
-            return [self._ranks[piece]]
-        ids, end, tokens = [], len(piece), self._tokens
-        while end:
-            ids.append(table[end])
-            end -= len(tokens[table[end]])
-        return ids[::-1]
-
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        return array("i", self._ids(data, self._filled(data, [_START]))).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """A text's ids, packed as 32-bit integers."""
-        return b"".join(map(self._piece_ids.__getitem__, self._split(text)))
+    def _filled_side_by_side(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The same for many pieces, a byte of each at a time. Their tables lie end to end, each after its start."""
+        lengths = np.diff(offsets)
+        order = np.argsort(-lengths)
+        firsts, states = offsets[order], np.zeros(len(order), np.int64)
+        tables, reading = np.full(len(data) + len(order), _START), len(order) - np.cumsum(np.bincount(lengths, None, 1))
+        known = int(np.argmax(reading < _MIN_SIDE_BY_SIDE))
+        for step, count in enumerate(reading[:known].tolist()):
+            places = firsts[:count] + step
+            stepped = self._steps.of_all(states[:count] << 8 | data.take(places))
+            states, tokens, entries = stepped >> 32, stepped & _LOW_HALF, places + order[:count] + 1
+            while len(entries):
+                tables[entries] = tokens
+                before = tables.take(entries - self._sizes.take(tokens))
+                refused = np.flatnonzero(self._valid_pairs.of_all(before << 32 | tokens) == 0)
+                entries, tokens = entries.take(refused), self._next_shorter.take(tokens.take(refused))
+        for piece in order[: reading[known]].tolist():
+            table = tables[offsets[piece] + piece : offsets[piece + 1] + piece + 1]
+            table[:] = self._filled(data[offsets[piece] : offsets[piece + 1]].tobytes(), table[: known + 1].tolist())
+        return tables
+
+    def _ids(self, pieces: pa.Array, tables: np.ndarray) -> pa.Array:
+        """Follow each table back from its end. A piece that is a token is that token, even if no merges lead to it."""
+        bounds = offsets_of(pc.binary_length(pieces).to_numpy() + 1)
+        whole = pc.index_in(pieces, self._by_id).fill_null(_START).to_numpy()
+        entries, is_used = bounds[1:] - 1, np.zeros(len(tables), bool)
+        tables[entries] = np.where(whole == _START, tables[entries], whole)
+        while len(entries):
+            is_used[entries] = True
+            entries = entries - self._sizes.take(tables.take(entries))
+            entries = entries[tables.take(entries) != _START]
+        used = np.flatnonzero(is_used)
+        return list_array(tables.take(used).astype(np.int32), np.searchsorted(used, bounds))
+
+    def encode(self, texts: Sequence[str]) -> pa.Array:
+        """The ids of each text. A piece that occurs several times in them is encoded once."""
+        split = [pa.array(self._split(text), pa.binary()) for text in texts]
+        pieces = pa.concat_arrays(split).dictionary_encode()
+        tables = self._filled_side_by_side(*flat_bytes(pieces.dictionary))
+        ids = self._ids(pieces.dictionary, tables).take(pieces.indices)
+        return list_array(ids.values, ids.offsets.to_numpy()[offsets_of([len(text) for text in split])])
 
     def reencode(self, old: str, last_tokens: Sequence[int], start: int, end: int, inserted: str) -> dict:
         """Replace ``old[start:end]``, and compute only the entries of the text's table that the edit can change."""
@@ -143,8 +176,8 @@ class PrefixEncoder:
         same_head, same_tail = len(old[:start].encode()), len(old[end:].encode())
         size = len(text.encode())
         old_starts = set(offsets_of([len(piece.encode()) for piece in self._split(old)]).tolist())
-        entries, ids, reused = [], [], 0
-        for piece in map(str.encode, self._split(text)):
+        pieces, entries, tables, reused = [piece.encode() for piece in self._split(text)], [], [], 0
+        for piece in pieces:
             place = len(entries)
             old_place, unchanged = place, max(min(len(piece), same_head - place), 0)
             if place >= size - same_tail:
@@ -154,9 +187,10 @@ class PrefixEncoder:
             while known < unchanged and (old_place + known in old_starts) == (known == 0):
                 known += 1
             table = [_START, *last_tokens[old_place : old_place + known]]
-            ids += self._ids(piece, table if known == len(piece) else self._filled(piece, table))
+            tables += table if known == len(piece) else self._filled(piece, table)
             entries += table[1:]
             reused += known
+        ids = self._ids(pa.array(pieces, pa.binary()), np.array(tables, np.int64)).flatten().to_pylist()
         return {"text": text, "token_ids": ids, "last_tokens": entries, "n_recomputed": size - reused}
 
 
@@ -180,10 +214,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def ids_of(texts: pa.Array) -> Columns:
-        encoder = _encoder(vocabulary)
-        packed = [encoder.encode(text.decode(errors="replace")) for text in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return {"token_ids": list_array(ids, offsets_of([len(text) // 4 for text in packed]))}
+        return {"token_ids": _encoder(vocabulary).encode([text.decode(errors="replace") for text in texts.to_pylist()])}
 
     return annotate(docs, ids_of, "token_ids array<int>", text_bytes())
 

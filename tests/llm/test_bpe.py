@@ -2,7 +2,6 @@
 
 import base64
 import random
-from array import array
 
 import pytest
 import tiktoken
@@ -40,7 +39,7 @@ def expected(vocabulary):
 @settings(deadline=None)
 @given(text=TEXTS)
 def test_ids_equal_those_of_the_library(encoder, expected, text):
-    assert array("i", encoder.encode(text)).tolist() == expected(text)
+    assert encoder.encode([text]).to_pylist() == [expected(text)]
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -50,7 +49,7 @@ def test_ranks_in_any_order_and_tokens_that_no_merge_reaches(seed):
     tokens = [*(bytes([byte]) for byte in range(256)), *merged]
     vocabulary = bpe.Vocabulary("\n".join(f"{base64.b64encode(one).decode()} {rank}" for rank, one in enumerate(tokens)))
     text = "\n".join("".join(draw.choices("ab", k=draw.randint(1, 20))) for _ in range(200))
-    assert array("i", bpe.PrefixEncoder(vocabulary).encode(text)).tolist() == library(vocabulary).encode_ordinary(text)
+    assert bpe.PrefixEncoder(vocabulary).encode([text]).to_pylist() == [library(vocabulary).encode_ordinary(text)]
 
 
 @settings(deadline=None, max_examples=300)
