@@ -19,15 +19,13 @@ from pyspark.sql import functions as F
 
 from subtide.functions.skew import salted_join
 from subtide.llm.arrays import flat_bytes, hash_spans, matrix_rows, mix, owners_of, runs_of
+from subtide.llm.bloom import BloomFilter
 from subtide.llm.tasks import Columns, keeps_only_result, map_batches, stored, text_bytes, text_digest, unused_name
 
 _WORD_BYTES = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
 # Typographic spaces, quotes, dashes and marks, which part words as their ASCII forms do.
 _WIDE_PUNCTUATION = "\N{NO-BREAK SPACE}\N{NARROW NO-BREAK SPACE}\N{THIN SPACE}\N{IDEOGRAPHIC SPACE}‘’‚“”„«»–—…¿¡"
 
-# The Bloom filter of the benchmark's seeds. Beyond its largest size it only lets more seeds through to the join.
-_FILTER_BITS_PER_SEED, _MAX_FILTER_BITS, _FILTER_SHIFTS = 128, 2**28, (36, 24, 12, 0)
-
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -70,7 +68,7 @@ def _normalized(text: bytes) -> bytes:
     return lowered.encode()
 
 
-def _seed_rows(batch: pa.RecordBatch, seeds: SpacedSeeds, filler: int, bloom: np.ndarray | None) -> Columns:
+def _seed_rows(batch: pa.RecordBatch, seeds: SpacedSeeds, filler: int, bloom: BloomFilter | None) -> Columns:
     """The seeds of a batch of texts that pass a filter, each with the words around it; ``filler`` lies beyond."""
     data, offsets = flat_bytes(pa.array(map(_normalized, batch["text"].to_pylist()), pa.binary()))
     words = runs_of(_WORD_BYTES.take(data), offsets)
@@ -82,13 +80,10 @@ def _seed_rows(batch: pa.RecordBatch, seeds: SpacedSeeds, filler: int, bloom: np
 
     found_slots, found_seeds = [], []
     for hashes in seeds.hashes(spaced):
-        passed, values = slots, hashes[slots].view(np.int64)
-        for shift in _FILTER_SHIFTS if bloom is not None else ():
-            bit = (values >> shift) & (8 * len(bloom) - 1)
-            is_set = np.flatnonzero((bloom.take(bit >> 3) >> (bit.astype(np.uint8) & 7) & 1).view(bool))
-            passed, values = passed[is_set], values[is_set]
-        found_slots.append(passed)
-        found_seeds.append(values)
+        values = hashes[slots].view(np.int64)
+        passed = bloom.passing(values) if bloom else slice(None)
+        found_slots.append(slots[passed])
+        found_seeds.append(values[passed])
     slots = np.concatenate(found_slots)
     owners = np.searchsorted(first_slots, slots, "right") - 1
     around = np.lib.stride_tricks.sliding_window_view(spaced.astype(np.int32), 2 * seeds.window - 1)
@@ -101,20 +96,6 @@ def _seed_rows(batch: pa.RecordBatch, seeds: SpacedSeeds, filler: int, bloom: np
     }
 
 
-def _bloom_filter(item_seeds: DataFrame) -> np.ndarray:
-    size = min(2 ** (_FILTER_BITS_PER_SEED * (item_seeds.count() + 1)).bit_length(), _MAX_FILTER_BITS)
-    probes = F.array(*[F.shiftright("seed", shift).bitwiseAND(size - 1) for shift in _FILTER_SHIFTS])
-    cells = (
-        item_seeds.select(F.explode(probes).alias("bit"))
-        .groupBy(F.shiftright("bit", 6).alias("cell"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits"))
-        .toArrow()
-    )
-    bloom = np.zeros(size // 64, "<i8")
-    bloom[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    return bloom.view(np.uint8)
-
-
 def _equal_places(window: int) -> Column:
     """A bit for each place around a hit at which the document and the item have the same word."""
     places = range(2 * window - 1)
@@ -133,7 +114,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     item_seeds = map_batches(items, lambda batch: _seed_rows(batch, seeds, 1, None), item_ddl)
     item_seeds = stored(item_seeds.toDF("item_id", "item_words", "seed", "item_around"), "benchmark-seeds")
 
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
+    bloom = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(item_seeds.select("seed"), item_seeds.count()))
     texts = docs.select(text_digest().alias("key"), text_bytes().alias("text"))
     text_ddl = "key binary, word int, seed long, around array<int>"
     text_seeds = map_batches(texts, lambda batch: _seed_rows(batch, seeds, 0, bloom.value), text_ddl)
