@@ -5,9 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subtide.llm.tasks import Columns, annotate, unused_name
+
 _BITS_PER_HASH, _MAX_BITS = 64, 2**28
 _PROBE_SHIFTS = (36, 24, 12, 0)
 
@@ -41,3 +44,16 @@ class BloomFilter:
             is_set = np.flatnonzero((self.bits.take(bit >> 3) >> (bit.astype(np.uint8) & 7) & 1).view(bool))
             places, hashes = places[is_set], hashes[is_set]
         return places
+
+
+def possible_partners(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` occurs among the others, and few besides, without a shuffle of the rows."""
+    bloom = rows.sparkSession.sparkContext.broadcast(BloomFilter.of(others.select(F.xxhash64(key)), others.count()))
+    passes = unused_name(rows, "passes")
+
+    def probe(hashes: pa.Array) -> Columns:
+        is_passing = np.zeros(len(hashes), bool)
+        is_passing[bloom.value.passing(hashes.to_numpy())] = True
+        return {passes: is_passing}
+
+    return annotate(rows, probe, f"{passes} boolean", F.xxhash64(key)).where(F.col(passes)).drop(passes)

@@ -6,8 +6,9 @@ bucket are compared, on their full sets. No bucket is cut short, and none is exp
 1. Each member is compared with the bucket's first. That joins a group of near copies at linear cost.
 2. Where a bucket still holds several components, members are ruled out that share too few shingles with all
    other components together. That removes documents which have only boilerplate in common.
-3. The rest are compared in tiles of bounded size, by matrix products. A bucket's largest component is not
-   compared with itself, and a tile returns only as many links as it takes to join its components.
+3. The rest are compared in tiles of bounded size, by matrix products. Buckets with much the same members share
+   their tiles, a bucket's largest component is not compared with itself, and a tile returns only as many links
+   as it takes to join its components.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtide.functions.skew import salted_join
 from subtide.llm.arrays import list_array, matrix_rows, offsets_of, owners_of
+from subtide.llm.bloom import possible_partners
 from subtide.llm.components import connected_components
 from subtide.llm.sketching import band_keys, shingle_sets, similarity_sketches
 from subtide.llm.tasks import (
@@ -42,6 +44,7 @@ Sizes = TypeVar("Sizes", Column, np.ndarray)
 # In a tile, a text weighs as one member for every so many shingles.
 _SHINGLES_PER_MEMBER = 2000
 _SHINGLES_PER_PRODUCT = 4096
+_MEMBER = ("node", "size", "component")
 
 
 @dataclass(frozen=True)
@@ -88,6 +91,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     # Similar texts meet in many bands; of the buckets with the same members, one is enough.
     buckets = shared.where("rows > 1").groupBy("pivot", "rows", "members").agg(F.min("bucket").alias("bucket"))
     buckets = stored(buckets.drop("members"), "buckets")
+    entries = possible_partners(entries, buckets, "bucket")
     members = salted_join(entries, buckets.drop("rows"), ["bucket"], left_id="node", left_sizes=buckets)
     return members.where("node != pivot")
 
@@ -99,38 +103,48 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> Da
         shingles, sizes = shingle_sets(batch["text"], similarity.shingle_words)
         return {"node": batch["node"], "shingles": list_array(shingles.view(np.int64), offsets_of(sizes))}
 
-    texts = docs.groupBy(text_digest().alias("digest")).agg(F.first(text_bytes()).alias("text"))
+    texts = possible_partners(docs.select(text_digest().alias("digest"), text_bytes().alias("text")), wanted, "digest")
+    texts = texts.groupBy("digest").agg(F.first("text").alias("text"))
     return map_batches(texts.join(wanted, "digest").select("node", "text"), shingle, "node long, shingles array<long>")
 
 
 def _links_to_pivots(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    pairs = members.select("node", "pivot").distinct()
-    own = salted_join(pairs, sets.toDF("pivot", "pivot_shingles"), ["pivot"], left_id="node").join(sets, "node")
-    common = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
-    union = F.size("shingles") + F.size("pivot_shingles") - common
-    return own.where(similarity.is_reached(common, union)).select("node", "pivot")
+    pairs = members.select(F.col("node").alias("member"), "pivot").distinct()
+    # Renamed alike, the sets of both sides come from one shuffle.
+    pairs = salted_join(pairs, sets.toDF("pivot", "of_pivot"), ["pivot"], left_id="member")
+    pairs = pairs.join(sets.toDF("member", "of_member"), "member")
+    common = F.size(F.array_intersect("of_member", "of_pivot")).cast("long")
+    union = F.size("of_member") + F.size("of_pivot") - common
+    return pairs.where(similarity.is_reached(common, union)).select("member", "pivot")
 
 
 def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components, with the ``largest`` of those and the weight of all ``rows``."""
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The buckets with several components, with the ``largest`` of those and the weight of all ``rows``."""
     weight = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_MEMBER)).alias("weight")
     shares = members.groupBy("bucket", "component").agg(weight)
     buckets = shares.groupBy("bucket").agg(
         F.sum("weight").alias("rows"), F.max(F.struct("weight", "component")).alias("largest")
     )
-    buckets = stored(buckets.where("rows > largest.weight"), "mixed-buckets")
-    members = members.select("bucket", "node", "size", "component")
-    return salted_join(members, buckets, ["bucket"], left_id="node", left_sizes=buckets)
+    return buckets.where("rows > largest.weight")
+
+
+def _in_buckets(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    return salted_join(members.select("bucket", *_MEMBER), buckets, ["bucket"], left_id="node", left_sizes=buckets)
+
+
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    return _in_buckets(members, stored(_mixed_buckets(members), "mixed-buckets"))
 
 
 def _contenders(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that have enough ``shingles`` in other components for a link to one, with just those shingles."""
-    nodes = members.select("node", "size", "component").distinct().join(sets, "node")
-    holdings = nodes.select("node", "size", "component", F.explode("shingles").alias("shingle"))
+    nodes = members.select(*_MEMBER).distinct().join(possible_partners(sets, members, "node"), "node")
+    nodes = stored(nodes, "unsettled-shingles")
+    holdings = nodes.select(*_MEMBER, F.explode("shingles").alias("shingle"))
     is_shared = (F.min("component") < F.max("component")).alias("is_shared")
     shared = holdings.groupBy("shingle").agg(F.count("*").alias("rows"), is_shared).where("is_shared")
     shared = stored(shared.drop("is_shared"), "shared-shingles")
@@ -139,10 +153,35 @@ def _contenders(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
     return reduced.where(similarity.is_reached(F.size("shingles").cast("long"), F.col("size"))).drop("size")
 
 
-def _tiled(members: DataFrame, members_per_block: int) -> DataFrame:
+def _blocks(similarity: Similarity) -> tuple[Column, Column]:
+    """How many blocks a bucket's largest component fills, and how many its other members."""
+    largest, size = F.col("largest.weight"), similarity.members_per_block
+    return F.ceil(largest / size), F.ceil((F.col("rows") - largest) / size)
+
+
+def _pooled(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Merge overlapping buckets into one, wherever its tiles take fewer copies of the members than theirs would."""
+    own_blocks, other_blocks = _blocks(similarity)
+    copies = F.col("rows") * other_blocks + (F.col("rows") - F.col("largest.weight")) * own_blocks
+    described = F.struct("rows", "bucket", "largest")
+
+    # A bucket's pool is named after the heaviest bucket that any of its members is in.
+    named = members.withColumn("heaviest", F.max(described).over(Window.partitionBy("node")))
+    buckets = named.groupBy("rows", "bucket", "largest").agg(F.xxhash64(F.max("heaviest")).alias("pool"))
+    buckets = stored(buckets, "pooled-buckets")
+    pools = _mixed_buckets(_in_buckets(members, buckets).select(F.col("pool").alias("bucket"), *_MEMBER).distinct())
+    apart = buckets.groupBy(F.col("pool").alias("bucket")).agg(F.sum(copies).alias("copies_apart"))
+    cheaper = pools.join(apart, "bucket").where(copies < F.col("copies_apart"))
+    cheaper = stored(cheaper.select(F.col("bucket").alias("pool"), described.alias("merged")), "pools")
+
+    chosen = stored(salted_join(buckets, cheaper, ["pool"], "left", left_id="bucket"), "chosen-buckets")
+    merged = _in_buckets(members, chosen).withColumn("merged", F.coalesce("merged", described))
+    return merged.select("merged.*", *_MEMBER).distinct()
+
+
+def _tiled(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal a bucket's members into blocks, its largest component apart, and give each pair of blocks a ``tile``."""
-    own_blocks = F.ceil(F.col("largest.weight") / members_per_block)
-    other_blocks = F.ceil((F.col("rows") - F.col("largest.weight")) / members_per_block)
+    own_blocks, other_blocks = _blocks(similarity)
     in_largest, draw = F.col("component") == F.col("largest.component"), F.xxhash64("node")
     block = F.when(in_largest, other_blocks + F.pmod(draw, own_blocks)).otherwise(F.pmod(draw, other_blocks))
     partners = F.when(in_largest, other_blocks).otherwise(other_blocks + own_blocks)
@@ -177,15 +216,18 @@ def _spanning_links(tile: pa.Table, similarity: Similarity) -> Columns:
 def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     members = stored(_bucket_members(nodes), "members")
     candidates = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
-    sets = stored(_full_sets(docs, nodes.join(candidates, "node"), similarity), "shingles")
+    candidates = stored(nodes.select("node", "digest").join(candidates, "node"), "candidates")
+    sets = stored(_full_sets(docs, candidates, similarity), "shingles")
     components = connected_components(_links_to_pivots(members, sets, similarity))
 
     unsettled = stored(_in_mixed_buckets(_labelled(members, components)), "unsettled")
     if unsettled.isEmpty():
         return components
     contenders = stored(_contenders(unsettled, sets, similarity), "contenders")
-    contested = _in_mixed_buckets(unsettled.join(contenders, "node", "left_semi")).join(contenders, "node")
-    tiles = _tiled(contested, similarity.members_per_block)
+    contested = stored(_in_mixed_buckets(unsettled.join(contenders, "node", "left_semi")), "contested")
+    if contested.isEmpty():
+        return components
+    tiles = _tiled(_pooled(contested, similarity).join(contenders, "node"), similarity)
     ddl = "node long, component long"
     links = map_groups(tiles, ["bucket", "tile"], lambda tile: _spanning_links(tile, similarity), ddl)
     return connected_components(components.union(links))
@@ -203,7 +245,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     labelled = _labelled(nodes.select("node", "digest", "doc_id"), _components(docs, nodes, similarity))
 
     first = F.min(F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "digest")).alias("first")
-    texts = salted_join(labelled, labelled.groupBy("component").agg(first), ["component"], left_id="node")
+    groups = stored(labelled.groupBy("component").agg(F.count("*").alias("rows"), first), "groups")
+    texts = salted_join(labelled, groups, ["component"], left_id="node", left_sizes=groups)
     rows = salted_join(rows, texts.select("digest", "first"), ["digest"], "left", left_id="doc_id", left_sizes=nodes)
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("digest") == F.col("first.digest"))
     return rows.select(
