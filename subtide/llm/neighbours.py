@@ -8,6 +8,7 @@ queries are answered by brute force, and the windows are made to hold the wanted
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ from subtide.llm.ordering import numbered_in_order
 from subtide.llm.tasks import Columns, annotate, map_partitions, stored
 from subtide.runtime import SEED
 
+log = logging.getLogger(__name__)
+
 _QUERIES_PER_PRODUCT = 1024
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -173,7 +176,9 @@ class HilbertIndex:
         gaps = sorted(row.gap for row in pairs.agg(F.min(F.abs(F.col("block") - F.col("home"))).alias("gap")).collect())
         return gaps[math.ceil(recall * len(gaps)) - 1] if gaps else 0
 
-    def search(self, queries: DataFrame, recall: float = 0.97, probes: int = 200, reach: int | None = None) -> DataFrame:
+    def search(
+        self, queries: DataFrame, recall: float = 0.97, probes: int = 200, reach: int | None = None
+    ) -> DataFrame:
         """Each query's nearest rows found: ``query_id``, ``rank`` from 1, ``vec_id`` and the distance as ``score``.
 
         A row is no neighbour of the query with its id, and ties go to the smaller id. Queries that could not be
@@ -186,4 +191,7 @@ class HilbertIndex:
             reach: The blocks to scan on either side of a query, if that is known and need not be measured.
         """
         located = self._located(queries)
-        return self._scan(located, max(self._needed_reach(located, recall, probes), 1) if reach is None else reach)
+        if reach is None:
+            reach = max(self._needed_reach(located, recall, probes), 1)
+            log.info("a recall of %g needs a reach of %d; a curve has %d blocks", recall, reach, self.blocks_per_curve)
+        return self._scan(located, reach)
