@@ -122,9 +122,11 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
 
     windows = [(2**seeds.window - 1) << shift for shift in range(seeds.window)]
     best_window = F.greatest(F.lit(0), *[F.bit_count(F.col("equal").bitwiseAND(window)) for window in windows])
+    # As a plain column, Spark would copy the whole comparison into the filter once for every window.
+    compared_once = F.explode(F.array(_equal_places(seeds.window)))
     return (
         salted_join(text_seeds, item_seeds, ["seed"], left_id="hit", right_id="item_id")
-        .withColumn("equal", _equal_places(seeds.window))
+        .withColumn("equal", compared_once)
         .withColumn("equal_words", best_window)
         .where(F.col("equal_words") >= F.least("item_words", F.lit(seeds.window - seeds.substitutions)))
         .groupBy(F.col("key").alias("digest"), "item_id")
