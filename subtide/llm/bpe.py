@@ -206,31 +206,45 @@ def _tokens_by_id(vocabulary: Vocabulary) -> pa.Array:
     return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
 
 
+def _encoded(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    return _encoder(vocabulary).encode([text.decode(errors="replace") for text in texts.to_pylist()])
+
+
+def _decoded(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    tokens = _tokens_by_id(vocabulary).take(ids.flatten())
+    if tokens.null_count:
+        raise ValueError("some token ids are not in the vocabulary")
+    data, token_offsets = flat_bytes(tokens)
+    return binary_array(data, token_offsets[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())])
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text``, without special tokens.
 
     Null and empty texts have no ids. Time is linear in a text's length, also for one endless word. Every row is
     encoded alone, so repeated rows stay repeated. Other columns are kept; an existing ``token_ids`` is replaced.
     """
-
-    def ids_of(texts: pa.Array) -> Columns:
-        return {"token_ids": _encoder(vocabulary).encode([text.decode(errors="replace") for text in texts.to_pylist()])}
-
-    return annotate(docs, ids_of, "token_ids array<int>", text_bytes())
+    ddl = "token_ids array<int>"
+    return annotate(docs, lambda texts: {"token_ids": _encoded(texts, vocabulary)}, ddl, text_bytes())
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` stand for. A null list has none; an unknown id is an error."""
+    return annotate(encoded, lambda ids: {"decoded": _decoded(ids, vocabulary)}, "decoded binary", F.col("token_ids"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and then ``decode``, with the ids as ``packed_ids``: little-endian unsigned 32-bit integers.
+
+    As one step, it needs one Python worker for each task, where the two in a row would need two.
+    """
 
-    def bytes_of(ids: pa.Array) -> Columns:
-        tokens = _tokens_by_id(vocabulary).take(ids.flatten())
-        if tokens.null_count:
-            raise ValueError("some token ids are not in the vocabulary")
-        data, token_offsets = flat_bytes(tokens)
-        first_tokens = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
-        return {"decoded": binary_array(data, token_offsets[first_tokens])}
+    def there_and_back(texts: pa.Array) -> Columns:
+        ids = _encoded(texts, vocabulary)
+        packed = binary_array(ids.values.to_numpy().astype("<u4").view(np.uint8), 4 * ids.offsets.to_numpy())
+        return {"packed_ids": packed, "decoded": _decoded(ids, vocabulary)}
 
-    return annotate(encoded, bytes_of, "decoded binary", F.col("token_ids"))
+    return annotate(docs, there_and_back, "packed_ids binary, decoded binary", text_bytes())
 
 
 def edit(editable: DataFrame, vocabulary: Vocabulary, start: Column, end: Column, inserted: Column) -> DataFrame:

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from subtide.llm.neighbours import HilbertIndex
 from subtide.llm.secret_scan import find_secrets
 from subtide.llm.sharding import assign_shards
 from subtide.llm.suffix_dedup import remove_repeats
-from subtide.llm.tasks import Columns, annotate, text_bytes, text_digest
+from subtide.llm.tasks import text_bytes, text_digest
 from subtide.sources import files
 from subtide.sources.crm import across_all_cores, table_path
 
@@ -73,17 +71,14 @@ def language_id(spark: SparkSession, source: str) -> DataFrame:
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def _id_digests(token_ids: pa.Array) -> Columns:
-    return {"ids_sha256": [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in token_ids]}
-
-
 def bpe_round_trip(spark: SparkSession, source: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Encode and decode every document, and report its number of tokens and digests of both results."""
-    vocabulary = read_vocabulary(spark, tokenizer_folder)
-    decoded = bpe.decode(bpe.encode(read_documents(spark, source, "doc_id", "text"), vocabulary), vocabulary)
-    digested = decoded.select("doc_id", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
-    return annotate(digested, _id_digests, "ids_sha256 string", F.col("token_ids")).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "ids_sha256", "decoded_sha256"
+    docs = read_documents(spark, source, "doc_id", "text")
+    return bpe.round_trip(docs, read_vocabulary(spark, tokenizer_folder)).select(
+        "doc_id",
+        F.expr("length(packed_ids) DIV 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -3,6 +3,7 @@
 import base64
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -69,6 +70,15 @@ def test_round_trip_of_odd_documents(spark, vocabulary, expected):
         assert (row.token_ids, row.decoded, row["_made"]) == (expected(row.text or ""), (row.text or "").encode(), "extra")
 
 
+def test_a_round_trip_in_one_step_packs_the_ids(spark, vocabulary, expected):
+    result = bpe.round_trip(documents(spark, odd_documents()), vocabulary).collect()
+    assert len(result) == len(odd_documents())
+    for row in result:
+        assert np.frombuffer(row.packed_ids, "<u4").tolist() == expected(row.text or "")
+        assert row.decoded == (row.text or "").encode()
+    assert bpe.round_trip(documents(spark, []), vocabulary).collect() == []
+
+
 def test_appends_and_edits_recompute_only_what_is_near(spark, vocabulary, expected):
     docs = documents(spark, [(1, prose(1, 500)), (2, "o" * 5000), (3, None)])
     appended = bpe.append(bpe.encode_editable(docs, vocabulary), vocabulary, F.lit("oops"))
