@@ -28,6 +28,8 @@ from subtide.runtime import SEED
 log = logging.getLogger(__name__)
 
 _QUERIES_PER_PRODUCT = 1024
+# A query travels once to each stretch of this many blocks that its window touches.
+_BLOCKS_PER_STRETCH = 16
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -68,6 +70,14 @@ def _nearest_in_block(queries: pa.StructArray, members: pa.StructArray, k: int)
     return {"query_id": query_ids[rows], "vec_id": ids[columns], "score": np.sqrt(squares)}
 
 
+def _nearest_in_stretch(queries: pa.StructArray, blocks: pa.StructArray, k: int) -> Iterator[Columns]:
+    """The same for each of some blocks, and the queries whose windows, ``first`` to ``last``, include it."""
+    firsts, lasts = queries.field("first").to_numpy(), queries.field("last").to_numpy()
+    for block, members in zip(blocks.field("block").to_pylist(), blocks.field("members")):
+        if len(visitors := queries.filter((firsts <= block) & (block <= lasts))):
+            yield _nearest_in_block(visitors, members.values, k)
+
+
 def _best(found: list[Columns], k: int) -> Columns:
     """Merge findings, and keep the ``k`` nearest of each query."""
     merged = {name: np.concatenate([part[name] for part in found]) for name in found[0]}
@@ -149,19 +159,23 @@ class HilbertIndex:
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
-                visits = zip(batch["queries"], batch["members"])
-                yield _best([_nearest_in_block(queries.values, members.values, k) for queries, members in visits], k)
+                visits = ((queries.values, blocks.values) for queries, blocks in zip(batch["queries"], batch["blocks"]))
+                yield _best([nearest for visit in visits for nearest in _nearest_in_stretch(*visit, k)], k)
 
         first = F.greatest(F.col("home") - reach, self._first_block())
         last = F.least(F.col("home") + reach, self._first_block() + self.blocks_per_curve - 1)
-        visits = (
-            located.withColumn("block", F.explode(F.sequence(first, last)))
-            .groupBy("block", F.expr(f"turn DIV {_QUERIES_PER_PRODUCT}").alias("party"))
-            .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
+        touched = F.expr(f"explode(sequence(first DIV {_BLOCKS_PER_STRETCH}, last DIV {_BLOCKS_PER_STRETCH}))")
+        sent = located.withColumns({"first": first, "last": last}).withColumn("stretch", touched)
+        visits = sent.groupBy("stretch", F.expr(f"turn DIV {_QUERIES_PER_PRODUCT}").alias("party")).agg(
+            F.collect_list(F.struct("vec_id", "embedding", "first", "last")).alias("queries")
+        )
+        stretches = self.blocks.groupBy(F.expr(f"block DIV {_BLOCKS_PER_STRETCH}").alias("stretch")).agg(
+            F.collect_list(F.struct("block", "members")).alias("blocks")
         )
-        visitors = located.select(F.explode(F.sequence(first, last)).alias("block")).groupBy("block").count()
-        met = salted_join(visits, self.blocks, ["block"], left_id="party", left_sizes=visitors.toDF("block", "rows"))
-        found = map_partitions(met.select("queries", "members"), scan, _FOUND)
+        visitors = sent.groupBy("stretch").agg(F.count("*").alias("rows"))
+        # Spark takes the visits for as few as the queries, and must not broadcast them on that estimate.
+        met = salted_join(visits.hint("merge"), stretches, ["stretch"], left_id="party", left_sizes=visitors)
+        found = map_partitions(met.select("queries", "blocks"), scan, _FOUND)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")).alias("rank")
         merged = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
         return merged.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
