@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from subtide.functions.skew import salted_join
 from subtide.llm.arrays import LOWER_CASE, NOT_SPACE, binary_array, flat_bytes, list_array, offsets_of, runs_of
 from subtide.llm.gru import Network, Trainer, log_likelihoods
-from subtide.llm.tasks import Columns, keeps_only_result, map_partitions, stored, text_bytes
+from subtide.llm.tasks import Columns, keeps_only_result, map_batches, map_partitions, stored, text_bytes
 from subtide.runtime import SEED
 
 SMOOTHING = 0.1
@@ -34,7 +34,6 @@ SMOOTHING = 0.1
 _END_TOKEN = b""
 _LONGEST_BROADCAST_TOKEN = 64
 _TOKENS_PER_BLOCK = 4_000_000
-_COUNTS_PER_TASK = 1_000_000
 # Copies are averaged in fixed point, so that the result does not depend on the order of the sum.
 _FIXED_POINT = 2**40
 
@@ -52,25 +51,12 @@ def _tokenized(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 def _token_counts(texts: DataFrame) -> DataFrame:
     """Each ``token`` with its ``count`` in the training texts, and its ``rows`` in all."""
 
-    def summed(parts: list[pa.Table]) -> Columns:
-        sums = pa.concat_tables(parts).group_by("token", use_threads=False).aggregate([("count", "sum"), ("rows", "sum")])
-        sums = sums.combine_chunks().to_batches()[0]
-        return {"token": sums["token"], "count": sums["count_sum"], "rows": sums["rows_sum"]}
+    def count(batch: pa.RecordBatch) -> Columns:
+        distinct, tokens, lengths = _tokenized(batch["text"])
+        trained_on = tokens[np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), lengths)]
+        return {"token": distinct, "count": np.bincount(trained_on, None, len(distinct)), "rows": np.bincount(tokens)}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        parts = []
-        for batch in batches:
-            distinct, tokens, lengths = _tokenized(batch["text"])
-            trained_on = tokens[np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), lengths)]
-            counts = np.bincount(trained_on, minlength=len(distinct))
-            parts.append(pa.table({"token": distinct, "count": counts, "rows": np.bincount(tokens)}))
-            if sum(map(len, parts)) >= _COUNTS_PER_TASK:
-                yield summed(parts)
-                parts = []
-        if parts:
-            yield summed(parts)
-
-    partial = map_partitions(texts.select("held_out", "text"), count, "token binary, count long, rows long")
+    partial = map_batches(texts.select("held_out", "text"), count, "token binary, count long, rows long")
     return partial.groupBy("token").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
 
 

@@ -49,12 +49,18 @@ def _python_schema(spark: SparkSession, ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def _batch_of(made: Columns, schema: pa.Schema) -> pa.RecordBatch:
+    """A step's result. Arrow would keep what the step has freed, where neither NumPy nor the JVM can use it."""
+    pa.default_memory_pool().release_unused()
+    return pa.record_batch(dict(made), schema)
+
+
 def map_partitions(
     frame: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], ddl: str
 ) -> DataFrame:
     """Turn each partition's batches into batches of the columns ``ddl``, given as arrays or lists by name."""
     schema = _python_schema(frame.sparkSession, ddl)
-    return frame.mapInArrow(lambda batches: (pa.record_batch(dict(made), schema) for made in step(batches)), ddl)
+    return frame.mapInArrow(lambda batches: (_batch_of(made, schema) for made in step(batches)), ddl)
 
 
 def map_batches(frame: DataFrame, step: Callable[[pa.RecordBatch], Columns], ddl: str) -> DataFrame:
@@ -73,7 +79,7 @@ def annotate(frame: DataFrame, step: Callable[..., Columns], ddl: str, *inputs:
     schema = _python_schema(frame.sparkSession, ddl)
 
     def compute(*arrays: pa.Array) -> pa.Array:
-        return pa.record_batch(dict(step(*arrays)), schema).to_struct_array()
+        return _batch_of(step(*arrays), schema).to_struct_array()
 
     # Spark would otherwise run the step a second time for a filter on its result.
     computed_once = F.arrow_udf(compute, ddl).asNondeterministic()
