@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtide.functions.dates import month_date, month_number, span
-from subtide.functions.numeric import is_true, or_zero, ratio
+from subtide.functions.numeric import is_true, or_zero, ratio, sums
 from subtide.operators.revenue.accounts import paying_months
 from subtide.operators.revenue.terms import account_months, is_paid, without_end_month
 
@@ -58,6 +58,48 @@ def mrr_movements(terms: DataFrame, months: DataFrame) -> DataFrame:
     )
 
 
+def customer_lifetime_value(
+    terms: DataFrame, accounts: DataFrame, churn_events: DataFrame, months: DataFrame, as_of: date
+) -> DataFrame:
+    """Per referral source, what a paying account has brought after refunds, and what its lapse rate implies.
+
+    An account lapses whenever a paid month is followed by an unpaid one. The last month has no successor yet, so
+    it does not count towards the rate. ``lifetime_value`` is the mean monthly revenue over that rate.
+    """
+    last_month = F.least(_month_bounds(months)[1], month_number(F.lit(as_of)))
+    stays = is_true(F.lead("month").over(Window.partitionBy("account_id").orderBy("month")) == F.col("month") + 1)
+    refunded = churn_events.where(F.col("churn_date") <= F.lit(as_of)).groupBy("account_id")
+    payers = (
+        paying_months(without_end_month(terms))
+        .where(F.col("month") <= last_month)
+        .withColumns({"is_at_risk": F.col("month") < last_month, "stays": stays})
+        .groupBy("account_id")
+        .agg(
+            F.count("*").alias("paid_months"),
+            F.count_if("is_at_risk").alias("months_at_risk"),
+            F.count_if(F.col("is_at_risk") & ~F.col("stays")).alias("lapses"),
+            F.sum("mrr").alias("revenue"),
+        )
+        .join(refunded.agg(F.sum("refund_amount_usd").alias("refunds")), "account_id", "left")
+    )
+    return (
+        accounts.select("account_id", "referral_source")
+        .join(payers, "account_id", "left")
+        .groupBy("referral_source")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count("paid_months").alias("paying_accounts"),
+            *sums("paid_months", "lapses", "revenue", "refunds", "months_at_risk"),
+        )
+        .fillna(0)
+        .withColumn("value_to_date", ratio(F.col("revenue") - F.col("refunds"), "paying_accounts"))
+        .withColumn("avg_mrr", ratio("revenue", "paid_months"))
+        .withColumn("lapse_rate", ratio("lapses", "months_at_risk"))
+        .withColumn("lifetime_value", ratio("avg_mrr", "lapse_rate"))
+        .drop("months_at_risk")
+    )
+
+
 def net_revenue_retention(terms: DataFrame, accounts: DataFrame, months: DataFrame) -> DataFrame:
     """Per month and industry, what the customers of twelve months earlier still bring.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtide.business import DEFAULT_AS_OF
-from subtide.operators.quality import checks, consistency, investigation, reconciliation
+from subtide.operators.quality import checks, consistency, entitlement, investigation, reconciliation
 from subtide.operators.quality.checks import Check
 from subtide.plans.expectations import MODEL_CHECKS, RELATIONSHIPS, SOURCE_CHECKS, primary_key
 from subtide.plans.models import Relations
@@ -112,6 +112,12 @@ def check_churn_flags(spark: SparkSession, source: str) -> DataFrame:
     return Relations(spark, source).apply(consistency.churn_flag_issues, *_ACCOUNT_RECORDS)
 
 
+def usage_without_subscription(spark: SparkSession, source: str) -> DataFrame:
+    """The accounts that used the product on days without a subscription, or under the wrong one."""
+    relations = Relations(spark, source)
+    return relations.apply(entitlement.usage_without_subscription, "stage_feature_usage", "stage_subscriptions")
+
+
 def _endings_and_events(spark: SparkSession, source: str, account_id: str | None) -> list[DataFrame]:
     relations = Relations(spark, source)
     wanted = F.lit(True) if account_id is None else F.col("account_id") == account_id

@@ -34,6 +34,13 @@ def net_revenue_retention(spark: SparkSession, source: str, as_of: date = DEFAUL
     )
 
 
+def customer_lifetime_value(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """What a paying customer of each acquisition channel has brought, and is likely to bring in all."""
+    return Relations(spark, source, as_of).apply(
+        retention.customer_lifetime_value, "priced_terms", "stage_accounts", "stage_churn_events", "month_spine", AS_OF
+    )
+
+
 def cohort_retention(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each signup cohort's paying accounts and revenue month by month."""
     return Relations(spark, source, as_of).apply(

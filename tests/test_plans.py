@@ -11,6 +11,7 @@ from tests.support import final_plan, settings
 LAZY_JOBS = [
     revenue.mrr_movements,
     revenue.net_revenue_retention,
+    revenue.customer_lifetime_value,
     revenue.cohort_retention,
     revenue.daily_recurring_revenue,
     revenue.top_accounts_by_mrr,
@@ -26,6 +27,8 @@ LAZY_JOBS = [
     quality.check_mrr_rollforward,
     quality.reconcile_endings_nearest,
     quality.account_audit_report,
+    quality.usage_without_subscription,
+    tickets.support_incidents,
     tickets.ticket_term_weights,
     tickets.topics_before_churn,
 ]

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from subtide.operators.product import bundles
+from subtide.operators.tickets.incidents import Burst
 from subtide.operators.tickets.lexicon import ACCESS, BILLING, NEGATIVE, POSITIVE, Entry
 from subtide.plans import marts, product, quality, revenue, success, tickets
 from subtide.runtime import small_frame
@@ -402,3 +403,40 @@ def test_topics_share_their_month(spark, topics):
 def test_tickets_precede_churn_by_0_to_90_days(spark, topics):
     expected = ("pricing", BILLING, 2, 2, 3, 2 / 3), ("pricing", "Unmatched", 2, 1, 3, 2 / 3)
     assert_rows(tickets.topics_before_churn(spark, topics), "", *expected)
+
+
+def test_an_incident_is_a_run_of_days_far_above_the_median(spark, tmp_path):
+    # With a baseline of 4 days, the 1st is too early, the 5th has a median of 0.5, the 6th too, and the 7th of 2.
+    writers = {1: "AAAAA", 4: "A", 5: ["A", "A", None], 6: "ABXX", 7: "BBBB"}
+    rows = [(account, f"2024-01-0{day}", "invoice") for day, of_day in writers.items() for account in of_day]
+    terms = [term("a1", "A", JANUARY), term("a2", "A", JANUARY, mrr_amount=20.0), term("b", "B", FEBRUARY)]
+    support = table("ticket_id account_id submitted_at body", *rows)
+    source = write_source(tmp_path, support_tickets=support, subscriptions=terms)
+    found = tickets.support_incidents(spark, source, Burst(baseline_days=4, least_tickets=3, factor=2.5))
+    assert_rows(found, "", (BILLING, date(2024, 1, 5), date(2024, 1, 6), 7, 6, 3, 120))
+
+
+def test_lifetime_value_leaves_the_last_month_out_of_the_lapse_rate(spark, tmp_path):
+    # A pays 100 in January, February and April; the month in which a term ends is not paid.
+    terms = [term("a1", "A", JANUARY, MARCH), term("a2", "A", APRIL, JULY)]
+    refunds = [("A", MARCH, 40.0), ("A", APRIL, -10.0), ("A", MAY, 7.0), ("A", None, 7.0), ("B", MARCH, 7.0)]
+    source = write_source(
+        tmp_path,
+        accounts=accounts("referral_source", A=("ads",), B=("ads",), C=(None,)),
+        subscriptions=terms,
+        churn_events=table("churn_event_id account_id churn_date refund_amount_usd", *refunds),
+    )
+    assert_rows(
+        revenue.customer_lifetime_value(spark, source, date(2024, 4, 30)),
+        "",
+        (None, 1, 0, 0, 0, 0, 0, None, None, None, None),
+        ("ads", 2, 1, 3, 1, 300, 30, 270, 100, 0.5, 200),
+    )
+
+
+def test_usage_outside_its_term_is_misbooked_only_if_another_term_covers_it(spark, tmp_path):
+    terms = [term("old", "A", JANUARY, FEBRUARY), term("new", "A", MAY), term("void", "A", None), term("b", "B", JANUARY)]
+    uses = [("old", FEBRUARY, 1), ("old", MARCH, 30), ("void", MARCH, -5), ("new", APRIL, None), ("old", MAY, 1)]
+    usage = table("usage_id subscription_id usage_date usage_duration_secs", *uses, ("old", None, 1), ("b", MAY, 1))
+    found = quality.usage_without_subscription(spark, write_source(tmp_path, subscriptions=terms, feature_usage=usage))
+    assert_rows(found, "", ("A", 5, 1, 3, 2, 25, MARCH, APRIL))
