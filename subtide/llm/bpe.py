@@ -30,7 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _START = -1
 _LOW_HALF = 2**32 - 1
-_MAX_REMEMBERED, _CACHE_BITS = 500_000, 20
+# An encoder stays in its worker beside whatever runs there later, so what it remembers is kept small.
+_MAX_REMEMBERED, _STEP_CACHE_BITS, _PAIR_CACHE_BITS = 80_000, 18, 20
 # With fewer pieces still being read, one array operation per byte costs more than finishing each piece alone.
 _MIN_SIDE_BY_SIDE = 32
 
@@ -59,9 +60,9 @@ class Vocabulary:
 class _Memo(dict):
     """Remembers the integers that a function returned for integers, and starts afresh when it is full."""
 
-    def __init__(self, compute: Callable[[int], int]) -> None:
-        self._compute = compute
-        self._cache = np.full((2**_CACHE_BITS, 2), np.iinfo(np.int64).min)
+    def __init__(self, compute: Callable[[int], int], cache_bits: int) -> None:
+        self._compute, self._unused_bits = compute, np.uint64(64 - cache_bits)
+        self._cache = np.full((2**cache_bits, 2), np.iinfo(np.int64).min)
 
     def __missing__(self, key: int) -> int:
         if len(self) >= _MAX_REMEMBERED:
@@ -71,7 +72,7 @@ class _Memo(dict):
 
     def of_all(self, keys: np.ndarray) -> np.ndarray:
         """The values of many keys, most of them from an array that holds the latest key of each hash."""
-        cells = (keys.view(np.uint64) * GOLDEN >> np.uint64(64 - _CACHE_BITS)).view(np.int64)
+        cells = (keys.view(np.uint64) * GOLDEN >> self._unused_bits).view(np.int64)
         cached_keys, values = self._cache.take(cells, axis=0).T
         if len(missed := np.flatnonzero(cached_keys != keys)):
             values[missed] = list(map(self.__getitem__, keys[missed].tolist()))
@@ -93,7 +94,8 @@ class PrefixEncoder:
         # A matcher's state is the longest end of the bytes read that begins some token.
         self._states = sorted({token[:size] for token in self._ranks for size in range(len(token) + 1)})
         self._state_numbers = {state: number for number, state in enumerate(self._states)}
-        self._steps, self._valid_pairs = _Memo(self._step), _Memo(self._is_valid_pair)
+        self._steps = _Memo(self._step, _STEP_CACHE_BITS)
+        self._valid_pairs = _Memo(self._is_valid_pair, _PAIR_CACHE_BITS)
 
     @staticmethod
     def _longest_end(data: bytes, numbers: dict[bytes, int]) -> int:

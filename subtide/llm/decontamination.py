@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from subtide.functions.skew import salted_join
 from subtide.llm.arrays import flat_bytes, hash_spans, matrix_rows, mix, owners_of, runs_of
 from subtide.llm.bloom import BloomFilter
-from subtide.llm.tasks import Columns, keeps_only_result, map_batches, stored, text_bytes, text_digest, unused_name
+from subtide.llm.tasks import Columns, keeps_only_result, map_slices, stored, text_bytes, text_digest, unused_name
 
 _WORD_BYTES = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
 # Typographic spaces, quotes, dashes and marks, which part words as their ASCII forms do.
@@ -111,13 +111,13 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("key"), text_bytes().alias("text")).distinct()
     item_ddl = "key long, n_words int, seed long, around array<int>"
-    item_seeds = map_batches(items, lambda batch: _seed_rows(batch, seeds, 1, None), item_ddl)
+    item_seeds = map_slices(items, lambda batch: _seed_rows(batch, seeds, 1, None), item_ddl)
     item_seeds = stored(item_seeds.toDF("item_id", "item_words", "seed", "item_around"), "benchmark-seeds")
 
     bloom = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(item_seeds.select("seed"), item_seeds.count()))
     texts = docs.select(text_digest().alias("key"), text_bytes().alias("text"))
     text_ddl = "key binary, word int, seed long, around array<int>"
-    text_seeds = map_batches(texts, lambda batch: _seed_rows(batch, seeds, 0, bloom.value), text_ddl)
+    text_seeds = map_slices(texts, lambda batch: _seed_rows(batch, seeds, 0, bloom.value), text_ddl)
     text_seeds = stored(text_seeds.withColumn("hit", F.monotonically_increasing_id()), "corpus-seeds")
 
     windows = [(2**seeds.window - 1) << shift for shift in range(seeds.window)]

@@ -31,8 +31,8 @@ from subtide.llm.sketching import band_keys, shingle_sets, similarity_sketches
 from subtide.llm.tasks import (
     Columns,
     keeps_only_result,
-    map_batches,
     map_groups,
+    map_slices,
     stored,
     text_bytes,
     text_digest,
@@ -79,7 +79,7 @@ def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return {"doc_id": batch["doc_id"], "digest": batch["digest"], "size": sizes, "buckets": buckets}
 
     texts = docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest"), text_bytes().alias("text"))
-    return map_batches(texts, sketch, "doc_id long, digest binary, size long, buckets array<long>")
+    return map_slices(texts, sketch, "doc_id long, digest binary, size long, buckets array<long>")
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> Da
 
     texts = possible_partners(docs.select(text_digest().alias("digest"), text_bytes().alias("text")), wanted, "digest")
     texts = texts.groupBy("digest").agg(F.first("text").alias("text"))
-    return map_batches(texts.join(wanted, "digest").select("node", "text"), shingle, "node long, shingles array<long>")
+    return map_slices(texts.join(wanted, "digest").select("node", "text"), shingle, "node long, shingles array<long>")
 
 
 def _links_to_pivots(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

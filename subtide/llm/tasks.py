@@ -20,6 +20,7 @@ Columns = Mapping[str, Iterable]
 
 # Texts grow tenfold and more as NumPy arrays, so batches are kept well below Spark's default size.
 _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+_SLICE_BYTES = 2**19
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -68,6 +69,16 @@ def map_batches(frame: DataFrame, step: Callable[[pa.RecordBatch], Columns], ddl
     return map_partitions(frame, lambda batches: (step(batch) for batch in batches if batch.num_rows), ddl)
 
 
+def map_slices(frame: DataFrame, step: Callable[[pa.RecordBatch], Columns], ddl: str) -> DataFrame:
+    """Like ``map_batches``, on smaller batches, for a step that needs many times the memory of its input."""
+
+    def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        rows = 1 + batch.num_rows * _SLICE_BYTES // (batch.nbytes + 1)
+        return (batch[first : first + rows] for first in range(0, batch.num_rows, rows))
+
+    return map_partitions(frame, lambda batches: (step(part) for batch in batches for part in slices(batch)), ddl)
+
+
 def map_groups(frame: DataFrame, keys: list[str], step: Callable[[pa.Table], Columns], ddl: str) -> DataFrame:
     """Like ``map_batches``, for a step that takes one whole group. The caller bounds the groups."""
     schema = _python_schema(frame.sparkSession, ddl)
