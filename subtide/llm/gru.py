@@ -148,7 +148,8 @@ def window_gradient(
         let_in = error * (1 - update)
         at_candidate = let_in * (1 - candidate * candidate)
         at_recalled = at_candidate * reset
-        at_gates = np.vstack([at_recalled * recalled * (1 - reset), let_in * update * (before - candidate), at_candidate])
+        at_reset, at_update = at_recalled * recalled * (1 - reset), let_in * update * (before - candidate)
+        at_gates = np.vstack([at_reset, at_update, at_candidate])
         gradients.from_input[:] += at_gates @ embedded.T
         gradients.gate_biases[:] += at_gates.sum(axis=1, keepdims=True)
         embedding_errors.append(weights.from_input.T @ at_gates)
@@ -191,7 +192,8 @@ def _windows(weights: Weights, tokens: np.ndarray, lengths: np.ndarray) -> Itera
     """Read all texts side by side, and give places in ``tokens`` with the states before them, a window at a time."""
     order = np.argsort(-lengths)
     starts, unfinished = offsets_of(lengths)[order], len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    state, previous = np.zeros((len(weights.embeddings), len(order)), weights.embeddings.dtype), np.full(len(order), END)
+    state = np.zeros((len(weights.embeddings), len(order)), weights.embeddings.dtype)
+    previous = np.full(len(order), END)
     places, states, held = [], [], 0
     for step, reading in enumerate(unfinished.tolist()):
         state, _ = _step(weights, previous[:reading], state[:, :reading])

@@ -158,7 +158,8 @@ def _with_unlisted_counts(scored: DataFrame, counts: DataFrame, lexicon: _Lexico
     unlisted = counts.where((F.col("count") <= least_listed) | (F.length("token") > _LONGEST_BROADCAST_TOKEN))
     joined = salted_join(uses, unlisted.select("token", "count"), ["token"], left_id="row", left_sizes=unlisted)
     sums = joined.groupBy("row").agg(
-        F.count_if(F.col("count") > 0).alias("more_known"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("more_logs")
+        F.count_if(F.col("count") > 0).alias("more_known"),
+        F.sum(F.log10(F.col("count") + SMOOTHING)).alias("more_logs"),
     )
     completed = scored.join(sums, "row", "left").fillna({"more_known": 0, "more_logs": 0.0})
     more = {"n_known": "more_known", "log_counts": "more_logs", "rare_log_counts": "more_logs"}

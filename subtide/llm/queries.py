@@ -130,3 +130,17 @@ def sharding(spark: SparkSession, source: str) -> DataFrame:
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     packed = assign_shards(described, F.col("size"), F.col("digest"), shards=8)
     return packed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+JOBS = (
+    near_dedup,
+    suffix_dedup,
+    chunk_dedup,
+    lm_scoring,
+    nearest_neighbours,
+    decontamination,
+    language_id,
+    sharding,
+    bpe_round_trip,
+    secret_scan,
+)

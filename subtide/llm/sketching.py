@@ -45,7 +45,8 @@ def similarity_sketches(elements: np.ndarray, sizes: np.ndarray, bins: int) -> n
         if not len(unfinished):
             break
         hashes = mix(elements + key)
-        chosen = (hashes >> _VALUE_BITS).view(np.int64) * bins >> (64 - int(_VALUE_BITS)) if turn < bins else turn - bins
+        drawn = (hashes >> _VALUE_BITS).view(np.int64) * bins >> (64 - int(_VALUE_BITS))
+        chosen = drawn if turn < bins else turn - bins
         values = hashes & (2**_VALUE_BITS - 1) | np.uint64(turn) << _VALUE_BITS
         np.minimum.at(sketches.reshape(-1), first_cells + chosen, values)
         is_open = sketches[unfinished].max(axis=1) == _EMPTY

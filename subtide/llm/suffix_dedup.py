@@ -159,7 +159,8 @@ def _flanks(texts: DataFrame, suffixes: DataFrame, windows: _Windows) -> DataFra
 
     by_text = suffixes.groupBy("row").agg(F.collect_list(F.struct("anchor", *_CORE)).alias("suffixes"))
     ddl = "rank long, depth int, row long, first int, n_windows int, lead int, flanks binary"
-    return map_batches(texts.join(by_text, "row").select("row", "text", F.sort_array("suffixes").alias("suffixes")), cut, ddl)
+    marked = texts.join(by_text, "row").select("row", "text", F.sort_array("suffixes").alias("suffixes"))
+    return map_batches(marked, cut, ddl)
 
 
 def _common_prefixes(groups: np.ndarray, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -179,7 +180,8 @@ def _repeats_in_groups(batch: pa.RecordBatch, windows: _Windows) -> Columns:
     cuts = offsets[:-1] + leads + windows.length
     before = sliding_window_view(padded, windows.choices)[cuts - windows.choices, ::-1]
     after = sliding_window_view(padded, windows.length - windows.least_core)[cuts]
-    (left_places, left_common), (right_places, right_common) = (_common_prefixes(groups, side) for side in (before, after))
+    left_places, left_common = _common_prefixes(groups, before)
+    right_places, right_common = _common_prefixes(groups, after)
     right_common[right_places] -= outside_core
 
     least_lead, most_lead = np.full(len(leads), windows.choices), np.full(len(leads), -1)

@@ -48,7 +48,8 @@ def test_ranks_in_any_order_and_tokens_that_no_merge_reaches(seed):
     draw = random.Random(seed)
     merged = dict.fromkeys(bytes(draw.choices(b"ab", k=draw.randint(2, 5))) for _ in range(25))
     tokens = [*(bytes([byte]) for byte in range(256)), *merged]
-    vocabulary = bpe.Vocabulary("\n".join(f"{base64.b64encode(one).decode()} {rank}" for rank, one in enumerate(tokens)))
+    lines = (f"{base64.b64encode(token).decode()} {rank}" for rank, token in enumerate(tokens))
+    vocabulary = bpe.Vocabulary("\n".join(lines))
     text = "\n".join("".join(draw.choices("ab", k=draw.randint(1, 20))) for _ in range(200))
     assert bpe.PrefixEncoder(vocabulary).encode([text]).to_pylist() == [library(vocabulary).encode_ordinary(text)]
 
@@ -67,7 +68,8 @@ def test_round_trip_of_odd_documents(spark, vocabulary, expected):
     result = bpe.decode(bpe.encode(docs.withColumn("token_ids", F.lit(0)), vocabulary), vocabulary).collect()
     assert len(result) == docs.count()
     for row in result:
-        assert (row.token_ids, row.decoded, row["_made"]) == (expected(row.text or ""), (row.text or "").encode(), "extra")
+        text = row.text or ""
+        assert (row.token_ids, row.decoded, row["_made"]) == (expected(text), text.encode(), "extra")
 
 
 def test_a_round_trip_in_one_step_packs_the_ids(spark, vocabulary, expected):

@@ -65,4 +65,5 @@ def test_held_out_accuracy_with_wrong_labels_a_rare_language_and_odd_rows(spark)
 def test_nothing_to_learn_from(spark):
     model = fit_language_model(labelled(spark, []))
     assert identify_language(labelled(spark, []), model).collect() == []
-    assert list(counted(identify_language(documents(spark, [(1, "word")]), model), "lang_pred", "score")) == [("und", 0)]
+    judged = identify_language(documents(spark, [(1, "word")]), model)
+    assert list(counted(judged, "lang_pred", "score")) == [("und", 0)]

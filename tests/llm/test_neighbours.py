@@ -35,7 +35,8 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
 @pytest.mark.parametrize(("true_dimensions", "reach"), [(4, 1), (24, None)])
 def test_recall_with_narrow_windows_on_a_subspace_and_measured_ones_on_noise(spark, true_dimensions, reach):
     draw = np.random.default_rng(1)
-    rows = list(enumerate((draw.normal(size=(3000, true_dimensions)) @ draw.normal(size=(true_dimensions, 24))).tolist()))
+    points = draw.normal(size=(3000, true_dimensions)) @ draw.normal(size=(true_dimensions, 24))
+    rows = list(enumerate(points.tolist()))
     vectors = frame(spark, rows)
     found = HilbertIndex.build(vectors, block_rows=32).search(vectors.where("vec_id % 50 = 0"), probes=30, reach=reach)
     truth = {(query, vec_id) for query, _, vec_id, _ in by_brute_force(rows, range(0, 3000, 50))}

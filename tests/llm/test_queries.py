@@ -15,21 +15,10 @@ import pytest
 import tiktoken
 
 from subtide.llm import definitions, queries
+from subtide.llm.__main__ import main
+from subtide.llm.queries import JOBS
 from tests.support import assert_same, rows_of
 
-JOBS = (
-    queries.near_dedup,
-    queries.suffix_dedup,
-    queries.lm_scoring,
-    queries.nearest_neighbours,
-    queries.decontamination,
-    queries.language_id,
-    queries.chunk_dedup,
-    queries.sharding,
-    queries.bpe_round_trip,
-    queries.secret_scan,
-)
-
 
 @pytest.fixture(scope="module", autouse=True)
 def small_batches():
@@ -94,7 +83,8 @@ def test_the_network_beats_the_counts_on_held_out_documents(results, texts):
     total, scores = counts.total() + 0.1 * (len(counts) + 1), results[queries.lm_scoring].to_pandas()
     for row in scores.itertuples():
         assert (row.held_out, row.train_tokens) == (checksum(row.doc_id) % 10 == 0, counts.total())
-        assert row.base_score == pytest.approx(sum(math.log10((counts[one] + 0.1) / total) for one in tokens[row.doc_id]))
+        logs = [math.log10((counts[token] + 0.1) / total) for token in tokens[row.doc_id]]
+        assert row.base_score == pytest.approx(sum(logs))
     assert scores[scores.held_out].score.sum() > scores[scores.held_out].base_score.sum()
 
 
@@ -117,7 +107,8 @@ def test_held_out_languages(results, documents):
 
 def test_token_digests_equal_those_of_the_library(spark, results, texts):
     vocabulary = queries.read_vocabulary(spark)
-    library = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks(), special_tokens={})
+    ranks = vocabulary.ranks()
+    library = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
     ids = {doc_id: np.array(library.encode_ordinary(text), "<u4") for doc_id, text in texts.items()}
     expected = [(one, len(ids[one]), sha256(ids[one].tobytes()), sha256(text.encode())) for one, text in texts.items()]
     assert rows_of(results[queries.bpe_round_trip]) == expected
@@ -144,3 +135,8 @@ def test_eight_shards_of_nearly_equal_bytes(results, texts):
     assert shards.groupby("text").shard.nunique().max() == 1
     sizes = shards.groupby("shard")["size"].sum()
     assert list(sizes.index) == list(range(8)) and sizes.max() < 1.01 * sizes.min()
+
+
+def test_the_command_line_writes_a_whole_result(results, small_sample, tmp_path):
+    main(["secret_scan", "--source", small_sample, "--output", str(tmp_path / "found")])
+    assert_same(pq.read_table(tmp_path / "found"), results[queries.secret_scan])

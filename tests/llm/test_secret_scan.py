@@ -65,7 +65,8 @@ def test_a_partly_escaped_secret_maps_to_exactly_its_own_bytes():
 
 
 def test_depth_alignment_and_repeats():
-    assert len(scan(b"%" + b"25" * 1500 + b"41" + ACCESS_KEY[1:].replace(b"0123456789", b"X" * 10))[0].encodings) == 1501
+    nested = b"%" + b"25" * 1500 + b"41" + ACCESS_KEY[1:].replace(b"0123456789", b"X" * 10)
+    assert len(scan(nested)[0].encodings) == 1501
     payload = base64.b64encode(ACCESS_KEY)
     assert [finding.start for finding in scan(b"files/" + payload + b" " + payload)] == [0, 7 + len(payload)]
 
