@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtide.business import DEFAULT_AS_OF, DEFAULT_PERIOD, Period
 from subtide.operators.product.semantic import FEATURE_RETENTION
-from subtide.plans import ingest, quality, reporting, tickets
+from subtide.plans import ingest, quality, reporting, restatement, tickets
 from subtide.plans.catalog import jobs
 from subtide.plans.models import PUBLISHED
 from subtide.plans.ticket_inputs import lexicon_of
 from subtide.plans.warehouse import Warehouse, build_warehouse
 from subtide.runtime import open_session
+from subtide.sources.crm import read_table
 
 log = logging.getLogger("subtide")
 
@@ -54,6 +55,13 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _restate(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """carry subscription changes through a built warehouse"""
+    updates = read_table(spark, options.source, "subscription_updates")
+    _report(restatement.restate(Warehouse.open(spark, options.target, options.database), updates), options)
+    return True
+
+
 def _document(spark: SparkSession, options: argparse.Namespace) -> bool:
     """describe a built warehouse in the catalog and give its data dictionary"""
     warehouse = Warehouse.open(spark, options.target, options.database)
@@ -125,6 +133,11 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--database", help="catalog database that lists the tables and views")
     build.add_argument("--select", nargs="+", choices=PUBLISHED, default=PUBLISHED, metavar="MODEL", help="only these")
 
+    restate = command("restate", _restate)
+    restate.add_argument("--source", required=True, help="folder that holds subscription_updates, or catalog:DATABASE")
+    restate.add_argument("--target", required=True, help="folder of the warehouse")
+    restate.add_argument("--database", help="catalog database that lists the tables and views")
+
     command("test", _test).add_argument("--target", required=True, help="folder of the warehouse")
 
     document = command("document", _document)

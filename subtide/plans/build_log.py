@@ -16,11 +16,12 @@ _FOLDER = "_builds"
 
 
 class Settings(NamedTuple):
-    """What a build is made from."""
+    """What a build is made from. A ``restatement`` is a folder with newer subscriptions and their models."""
 
     source: str
     as_of: date
     period: Period
+    restatement: str | None = None
 
 
 class BuildRecord(NamedTuple):
@@ -36,7 +37,8 @@ class BuildRecord(NamedTuple):
             return None
         stored = json.loads(files.read_text(spark, _path(location, number)))
         period = Period(*(bound and date.fromisoformat(bound) for bound in stored["period"]))
-        return cls(Settings(stored["source"], date.fromisoformat(stored["as_of"]), period), stored["statuses"])
+        settings = Settings(stored["source"], date.fromisoformat(stored["as_of"]), period, stored.get("restatement"))
+        return cls(settings, stored["statuses"])
 
     def with_statuses(self, changed: Mapping[str, str]) -> BuildRecord:
         """The same record with other statuses for some models."""

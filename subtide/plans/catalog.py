@@ -7,14 +7,28 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from subtide.plans import ingest, marts, product, quality, reporting, revenue, streams, success, tickets, warehouse
+from subtide.plans import (
+    ingest,
+    marts,
+    product,
+    quality,
+    reporting,
+    restatement,
+    revenue,
+    streams,
+    success,
+    tickets,
+    warehouse,
+)
+
+_MODULES = (warehouse, reporting, restatement, marts, revenue, success, product, quality, tickets, ingest, streams)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of this package that take a session and a source folder and return a DataFrame."""
     return {
         name: function
-        for module in (warehouse, reporting, marts, revenue, success, product, quality, tickets, ingest, streams)
+        for module in _MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

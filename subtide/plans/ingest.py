@@ -30,15 +30,16 @@ REJECTS_TABLE = "rejected_records"
 def load_dump(spark: SparkSession, dump: str, target: str, line_end: str = "\n") -> DataFrame:
     """Load the CRM's CSV dump into the five raw tables in ``target``, and profile their columns.
 
-    All files are parsed before any table is overwritten, so a dump with a wrong header leaves the
+    All tables are written before any is replaced, so a wrong header or a failed write leaves the
     previous tables intact. Records that do not parse go to the table ``rejected_records``.
     """
+    tables = Target(spark, target)
 
     def parse(table: str) -> DataFrame:
         return materialize(read_dump(spark, dump, table, line_end), table).withColumn("table_name", F.lit(table))
 
-    def store(table: str) -> DataFrame:
-        files.overwriter(outputs[table]).save(table_path(target, table))
+    def switch(table: str, staged: str) -> DataFrame:
+        tables.switch(table, staged, table_path(target, table))
         return spark.read.schema(outputs[table].schema).parquet(table_path(target, table))
 
     parsed = dict(zip(CRM_TABLES, in_parallel(spark, parse, CRM_TABLES)))
@@ -47,7 +48,8 @@ def load_dump(spark: SparkSession, dump: str, target: str, line_end: str = "\n")
     outputs[REJECTS_TABLE] = stack(
         rows.where(is_rejected).select("table_name", FILE_NAME, UNPARSED) for rows in parsed.values()
     )
-    stored = dict(zip(outputs, in_parallel(spark, store, outputs)))
+    written = in_parallel(spark, lambda table: tables.stage(table, outputs[table]), outputs)
+    stored = dict(zip(outputs, map(switch, outputs, written)))
     if rejected := stored.pop(REJECTS_TABLE).count():
         log.warning("%d records did not parse; see %s", rejected, table_path(target, REJECTS_TABLE))
     return profile_tables(stored)

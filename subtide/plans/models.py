@@ -150,20 +150,33 @@ def source_tables(name: str) -> set[str]:
     return set().union(*map(source_tables, MODELS[name].inputs))
 
 
+# The models that a change of subscriptions can affect.
+RESTATED = tuple(name for name in PUBLISHED if "subscriptions" in source_tables(name))
+
+
 class Relations:
     """The source tables and models of one run by name, each planned when first asked for.
 
     A stored table can be put in place of its plan, so that the models after it read the stored rows.
+    The subscriptions come from the folder ``restatement`` instead of the source, if one is given.
     """
 
-    def __init__(self, spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, period: Period = DEFAULT_PERIOD):
-        self.spark, self.source, self.as_of, self.period = spark, source, as_of, period
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        as_of: date = DEFAULT_AS_OF,
+        period: Period = DEFAULT_PERIOD,
+        restatement: str | None = None,
+    ):
+        self.spark, self.as_of = spark, as_of
+        self._sources = dict.fromkeys(SOURCE_TABLES, source) | {"subscriptions": restatement or source}
         self._known: dict[str, Any] = {SESSION: spark, AS_OF: as_of, PERIOD: period}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._known:
             if name in SOURCE_TABLES:
-                self._known[name] = read_table(self.spark, self.source, name)
+                self._known[name] = read_table(self.spark, self._sources[name], name)
             else:
                 self._known[name] = self.apply(MODELS[name].operator, *MODELS[name].inputs)
         return self._known[name]
@@ -178,7 +191,7 @@ class Relations:
     def view_sql(self, name: str, database: str) -> str:
         """A view's query over the source files and the other models of a catalog database."""
         relations = {
-            read: table_sql(self.spark, self.source, read) if read in SOURCE_TABLES else f"{database}.{read}"
+            read: table_sql(self.spark, self._sources[read], read) if read in SOURCE_TABLES else f"{database}.{read}"
             for read in MODELS[name].inputs
         }
         return MODELS[name].sql.format_map(relations | {AS_OF: self.as_of})

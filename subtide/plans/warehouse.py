@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from concurrent.futures import Future
 from datetime import date
 from typing import NamedTuple
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from subtide.business import DEFAULT_AS_OF, DEFAULT_PERIOD, Period
 from subtide.plans.build_log import BuildRecord, Settings
 from subtide.plans.descriptions import MODEL_DESCRIPTIONS, column_description
-from subtide.plans.models import MODELS, PUBLISHED, STEP, TABLE, Relations
+from subtide.plans.models import MODELS, PUBLISHED, RESTATED, STEP, TABLE, Relations
 from subtide.runtime import in_parallel, materialize, small_frame
 from subtide.sources.crm import absolute_source
 from subtide.sources.target import Target
@@ -48,9 +48,16 @@ class NotBuiltError(LookupError):
 class Warehouse:
     """The models of one source, as-of date and period, and the target that they are published to."""
 
-    def __init__(self, target: Target, source: str, as_of: date = DEFAULT_AS_OF, period: Period = DEFAULT_PERIOD):
+    def __init__(
+        self,
+        target: Target,
+        source: str,
+        as_of: date = DEFAULT_AS_OF,
+        period: Period = DEFAULT_PERIOD,
+        restatement: str | None = None,
+    ):
         self.spark, self.target = target.spark, target
-        self.settings = Settings(absolute_source(self.spark, source), as_of, period)
+        self.settings = Settings(absolute_source(self.spark, source), as_of, period, restatement)
         self.relations = Relations(self.spark, *self.settings)
         self.record: BuildRecord | None = None
 
@@ -72,7 +79,7 @@ class Warehouse:
         """
         if self.record and (status := self.record.statuses.get(name, "left out")) != BUILT:
             raise NotBuiltError(f"{name} is {status} in the latest build of {self.target.location}")
-        return self.target.read_table(name) if MODELS[name].materialization == TABLE else self.relations[name]
+        return self._home(name).read_table(name) if MODELS[name].materialization == TABLE else self.relations[name]
 
     def publish(self, name: str) -> DataFrame:
         """Overwrite one table or replace one view, and return it. Its inputs are computed, not published.
@@ -84,26 +91,30 @@ class Warehouse:
             record.with_statuses({name: "overwritten"}).append(self.spark, self.target.location)
         return self._publish(name)
 
-    def document(self) -> None:
-        """List every model of a built warehouse in the target's database, with its descriptions. No rows change."""
-        for name in PUBLISHED:
+    def document(self, names: Iterable[str] = PUBLISHED) -> None:
+        """List the models of a built warehouse in the target's database, with their descriptions. No rows change."""
+        for name in names:
             rows = self.read(name)
             if MODELS[name].materialization == TABLE:
-                self.target.list_table(name, _described(rows), MODELS[name].cluster_by, MODEL_DESCRIPTIONS[name])
+                self._home(name).list_table(name, _described(rows), MODELS[name].cluster_by, MODEL_DESCRIPTIONS[name])
             else:
                 self._publish(name)
 
-    def build(self, names: Iterable[str] = PUBLISHED) -> list[str]:
+    def build(self, names: Iterable[str] = PUBLISHED, reused: Mapping[str, DataFrame] | None = None) -> list[str]:
         """Publish some models, by default all, together with those that they read, and return their names.
 
         Independent models are built at the same time. Every table is replaced whole, so a second run, or one
         after a stop, leaves the same contents. Other models stay readable only if they have the same settings.
+        Models whose rows are given as ``reused`` are read, but not built.
 
         Raises:
             BuildError: If a model fails. The models that read it are skipped, the others are built.
         """
         self.relations = Relations(self.spark, *self.settings)
         pending: dict[str, Future[Outcome]] = {name: Future() for name in _with_inputs(names)}
+        for name, rows in (reused or {}).items():
+            self.relations[name] = rows
+            pending.pop(name, None)
         self.record = BuildRecord.latest(self.spark, self.target.location)
         if self.record is None or self.record.settings != self.settings:
             self.record = BuildRecord(self.settings, {})
@@ -120,6 +131,12 @@ class Warehouse:
             raise BuildError(outcomes)
         return [name for name in pending if name in PUBLISHED]
 
+    def _home(self, name: str) -> Target:
+        """Where a table is stored."""
+        if self.settings.restatement and name in RESTATED:
+            return Target(self.spark, self.settings.restatement, self.target.database, self.target.is_draft)
+        return self.target
+
     def _note(self, statuses: dict[str, str]) -> None:
         self.record = self.record.with_statuses(statuses)
         self.record.append(self.spark, self.target.location)
@@ -128,12 +145,12 @@ class Warehouse:
         model, description = MODELS[name], MODEL_DESCRIPTIONS[name]
         if model.materialization == TABLE:
             rows = _described(self.relations.apply(model.operator, *model.inputs))
-            self.relations[name] = self.target.overwrite_table(name, rows, model.cluster_by, description)
+            self.relations[name] = self._home(name).overwrite_table(name, rows, model.cluster_by, description)
         elif self.target.database:
             sql = self.relations.view_sql(name, self.target.database)
             self.target.replace_view(name, sql, _described(self.relations[name]).schema, description)
         else:
-            self.relations[name].createOrReplaceTempView(name)
+            self.target.list_table(name, self.relations[name])
         return self.relations[name]
 
     def _attempt(self, name: str, inputs: list[Outcome]) -> Outcome:

@@ -38,13 +38,17 @@ class Target:
             lie in scratch space and last as long as the application.
         database: The catalog database that lists the tables and views. Without one they are
             temporary views of the session, and the shared catalog is left alone.
+        is_draft: Whether tables are only stored, and not yet known by any name.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None = None, database: str | None = None):
+    def __init__(
+        self, spark: SparkSession, location: str | None = None, database: str | None = None, is_draft: bool = False
+    ):
         if database and not location:
             raise ValueError("tables of a catalog database need a location that outlives the application")
         self.spark = spark
         self.database = database and _identifier(database)
+        self.is_draft = is_draft
         self._location = location
 
     @cached_property
@@ -84,13 +88,14 @@ class Target:
             raise
         return staged
 
-    def switch(self, name: str, staged: str) -> None:
-        """Put staged rows in a table's place."""
-        if files.exists(self.spark, self.path(name)):
+    def switch(self, name: str, staged: str, place: str | None = None) -> None:
+        """Put staged rows in a table's place, by default the subfolder of its name."""
+        place = place or self.path(name)
+        if files.exists(self.spark, place):
             stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
-            files.move(self.spark, self.path(name), files.join(self.location, "_replaced", f"{name}-{stamp}"))
-        files.move(self.spark, staged, self.path(name))
-        self.spark.catalog.refreshByPath(self.path(name))
+            files.move(self.spark, place, files.join(self.location, "_replaced", f"{name}-{stamp}"))
+        files.move(self.spark, staged, place)
+        self.spark.catalog.refreshByPath(place)
 
     def read_table(self, name: str) -> DataFrame:
         """Read a table."""
@@ -100,6 +105,8 @@ class Target:
 
     def list_table(self, name: str, stored: DataFrame, cluster_by: Sequence[str] = (), description: str = "") -> None:
         """Publish a stored table under its name, with the comments of its columns."""
+        if self.is_draft:
+            return
         if not self.database:
             stored.createOrReplaceTempView(name)
             return

@@ -51,7 +51,8 @@ def sales(tmp_path_factory):
 def test_industry_growth_reaches_across_a_gap_and_unknown_accounts_have_no_industry(spark, sales):
     assert_rows(
         marts.mrr_by_industry(spark, sales),
-        "segment_value month_start account_count pro_count basic_count mrr avg_mrr_per_subscription mrr_growth_rate_pct",
+        "segment_value month_start account_count pro_count basic_count mrr avg_mrr_per_subscription "
+        "mrr_growth_rate_pct",
         (None, JANUARY, 2, 2, 1, 250, 250 / 3, None),
         (None, FEBRUARY, 1, 2, 0, 200, 100, -20),
         (None, MARCH, 1, 2, 0, 200, 100, 0),
@@ -134,7 +135,8 @@ def test_an_ending_counts_once_for_each_event_of_its_day(spark, sales):
 
 
 def test_revenue_without_a_trial_flag_is_unexplained_when_it_begins(spark, tmp_path):
-    terms = [term("paid", "A", JANUARY, FEBRUARY), term("unflagged", "A", FEBRUARY, MARCH, is_trial=None, mrr_amount=30.0)]
+    unflagged = term("unflagged", "A", FEBRUARY, MARCH, is_trial=None, mrr_amount=30.0)
+    terms = [term("paid", "A", JANUARY, FEBRUARY), unflagged]
     assert_rows(
         quality.check_mrr_rollforward(spark, write_source(tmp_path, subscriptions=terms)),
         "",
@@ -172,7 +174,8 @@ def service(tmp_path_factory):
     support += [(None, "2024-02-01", 5, 1 + (n < 13), False) for n in range(29)]
     columns = "ticket_id account_id submitted_at satisfaction_score first_response_time_minutes escalation_flag"
     events = [("A", JANUARY, "budget", 10.0), ("A", JANUARY, "support", 5.0), ("C", JANUARY, "budget", None)]
-    events += [("X", JANUARY, None, -3.0), (None, JANUARY, "budget", 1.0), *[(who, MARCH, "Budget", None) for who in "AB"]]
+    events += [("X", JANUARY, None, -3.0), (None, JANUARY, "budget", 1.0)]
+    events += [(who, MARCH, "Budget", None) for who in "AB"]
     days = ["2024-08-31", "2024-09-01", "2024-09-30", "2024-10-01"]
     return write_source(
         tmp_path_factory.mktemp("service"),
@@ -224,7 +227,8 @@ def test_rolling_means_skip_empty_months_and_round_as_the_mart_does(spark, servi
     # Churn is averaged before rounding: 33.33, not 33. Satisfaction is averaged after: (3.33 + 5) / 2.
     assert_rows(
         marts.monthly_churn_metrics(spark, service).where("month(month_start) <= 6"),
-        "month_start churn_rate churn_rate_3m_avg satisfaction_score_3m_avg avg_first_response_minutes pct_cancelled_basic",
+        "month_start churn_rate churn_rate_3m_avg satisfaction_score_3m_avg avg_first_response_minutes "
+        "pct_cancelled_basic",
         (JANUARY, 0.33, 33.33, 3.33, 1, 66.67),
         (FEBRUARY, None, 33.33, 4.17, 1.5, None),
         (MARCH, 0.67, 50, 4.17, None, 50),
@@ -245,7 +249,8 @@ def test_an_account_counts_under_each_of_its_reasons_but_one_tier(spark, service
 
 
 def test_health_covers_retained_accounts_up_to_the_as_of_date(spark, service):
-    assert_rows(success.account_health(spark, service), "", ("C", 100, date(2024, 9, 30), 2, True, False, False, 1, 100))
+    expected = ("C", 100, date(2024, 9, 30), 2, True, False, False, 1, 100)
+    assert_rows(success.account_health(spark, service), "", expected)
 
 
 def test_support_measures_are_correlated_with_churn_unless_constant(spark, service):
@@ -261,7 +266,8 @@ def test_support_measures_are_correlated_with_churn_unless_constant(spark, servi
 
 
 def test_the_backlog_starts_with_older_tickets_and_ignores_impossible_ones(spark, tmp_path):
-    times = [("2022-12-01", "2023-01-02"), ("2023-01-01", "2023-01-01"), ("2023-01-02", None), ("2023-01-03", "2023-01-01")]
+    times = [("2022-12-01", "2023-01-02"), ("2023-01-01", "2023-01-01")]
+    times += [("2023-01-02", None), ("2023-01-03", "2023-01-01")]
     source = write_source(tmp_path, support_tickets=table("ticket_id submitted_at closed_at", *times))
     expected = [(date(2023, 1, day), None, *counts) for day, counts in ((1, (1, 1, 1)), (2, (1, 1, 1)), (3, (0, 0, 1)))]
     assert_rows(success.daily_ticket_backlog(spark, source, as_of=date(2023, 1, 4)), "", *expected)
@@ -354,7 +360,8 @@ def test_only_triples_of_frequent_pairs_are_counted(spark, monkeypatch):
     rows = [(f"A{account}", f"f{feature:03d}", "retained") for account, feature in np.argwhere(uses)]
     counted, count = [], bundles.count_bundles
     monkeypatch.setattr(bundles, "count_bundles", lambda *given: counted.append(given[-1]) or count(*given))
-    found = bundles.feature_bundles(small_frame(spark, rows, "account_id string, feature_name string, customer_status string"))
+    used = small_frame(spark, rows, "account_id string, feature_name string, customer_status string")
+    found = bundles.feature_bundles(used)
     pairs, triples = counted
     assert len(pairs) == 300 * 299 / 2 and sorted(map(tuple, triples)) == list(combinations(range(4), 3))
     assert rows_of(found, "accounts") == [(120,)] * (6 + 4)
@@ -435,7 +442,7 @@ def test_lifetime_value_leaves_the_last_month_out_of_the_lapse_rate(spark, tmp_p
 
 
 def test_usage_outside_its_term_is_misbooked_only_if_another_term_covers_it(spark, tmp_path):
-    terms = [term("old", "A", JANUARY, FEBRUARY), term("new", "A", MAY), term("void", "A", None), term("b", "B", JANUARY)]
+    terms = [term("old", "A", JANUARY, FEBRUARY), term("new", "A", MAY), term("void", "A", None), term("b", "B", MARCH)]
     uses = [("old", FEBRUARY, 1), ("old", MARCH, 30), ("void", MARCH, -5), ("new", APRIL, None), ("old", MAY, 1)]
     usage = table("usage_id subscription_id usage_date usage_duration_secs", *uses, ("old", None, 1), ("b", MAY, 1))
     found = quality.usage_without_subscription(spark, write_source(tmp_path, subscriptions=terms, feature_usage=usage))
