@@ -36,9 +36,9 @@ def live_mrr(updates: DataFrame, subscriptions: DataFrame, location: str) -> Str
     spark = updates.sparkSession
     store = SubscriptionStore(spark, files.join(location, "subscriptions"), KEPT_VERSIONS)
     store.start_from(subscriptions)
-    starting = _per_tier(_contributions(store.subscriptions(0), 1))
-    totals = job_table(spark, location, "totals", starting.schema, ["plan_tier"])
-    totals.create(starting)
+    totals = job_table(spark, location, "totals", _per_tier(_contributions(subscriptions, 1)).schema, ["plan_tier"])
+    if totals.version() is None:
+        totals.create(_per_tier(_contributions(store.subscriptions(0), 1)))
 
     def apply(batch: DataFrame, version: int) -> None:
         store.merge(batch, version)

@@ -86,7 +86,7 @@ def ticket_volume_alerts(tickets: DataFrame, location: str) -> StreamJob:
         .agg(F.count("*").alias("tickets"))
     )
     days = job_table(spark, location, "days", counted.schema, ["account_id", "day"], lookup=["account_id"])
-    alerts = job_table(spark, location, "alerts", volume_alerts_of(days.read()).schema, ["account_id"])
+    alerts = job_table(spark, location, "alerts", volume_alerts_of(counted).schema, ["account_id"])
 
     def apply(batch: DataFrame, version: int) -> None:
         days.commit(version, batch)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -35,10 +35,10 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-def run_sql(source: str, sql: str) -> pa.Table:
+def run_sql(source: str, sql: str, tables: Iterable[str] = SOURCE_TABLES) -> pa.Table:
     """Run a query in DuckDB over the tables of a source folder."""
     with duckdb.connect() as connection:
-        for table in SOURCE_TABLES:
+        for table in tables:
             path = Path(source) / f"{table}.parquet"
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return pa.table(connection.sql(sql))
