@@ -2,8 +2,9 @@
 
 The index is every vector sorted by its key on each curve, range-partitioned by Spark and cut into blocks of equal
 size. A query scans a window of blocks around its own key on each curve, and the windows' best rows are merged
-and ranked by their exact distances. How wide the windows must be depends on the data, so it is measured: a few
-queries are answered by brute force, and the windows are made to hold the wanted share of their true neighbours.
+and ranked by their exact distances. A curve winds far away within a window, so the blocks there that are remote
+from the query are skipped. How wide the windows must be, and what is remote, depends on the data, so it is measured:
+a few queries are answered by brute force, and both are set to find the wanted share of their true neighbours.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from subtide.functions.arrays import constant
 from subtide.functions.skew import salted_join
 from subtide.llm.arrays import matrix_rows
 from subtide.llm.hilbert import Curve
@@ -29,7 +31,9 @@ log = logging.getLogger(__name__)
 
 _QUERIES_PER_PRODUCT = 1024
 # A query travels once to each stretch of this many blocks that its window touches.
-_BLOCKS_PER_STRETCH = 16
+_BLOCKS_PER_STRETCH = 64
+# So many blocks on either side of its home are scanned for every query, which thus always finds some rows.
+_LEAST_REACH = 1
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -55,27 +59,48 @@ def _on_curves(vectors: DataFrame, curves: list[Curve]) -> DataFrame:
     return keyed.select("vec_id", "embedding", F.posexplode("keys").alias("curve", "key"))
 
 
-def _nearest_in_block(queries: pa.StructArray, members: pa.StructArray, k: int) -> Columns:
-    """Each query's nearest members. A matrix product makes a short list, on which distances are taken exactly."""
-    query_ids, ids = queries.field("vec_id").to_numpy(), members.field("vec_id").to_numpy()
-    asked, held = _matrix(queries.field("embedding")), _matrix(members.field("embedding"))
-    scales = (asked**2).sum(axis=1, keepdims=True) + (held**2).sum(axis=1)
-    rough, rounding, is_other = scales - 2 * asked @ held.T, 1e-12 * scales, query_ids[:, None] != ids
-    last = min(k, len(ids)) - 1
-    bounds = np.partition(np.where(is_other, rough + rounding, np.inf), last, axis=1)[:, [last]]
-    rows, columns = np.nonzero(is_other & (rough - rounding <= bounds))
-    squares = np.zeros(len(rows))
-    for asked_axis, held_axis in zip(asked.T, held.T):
-        squares += (asked_axis[rows] - held_axis[columns]) ** 2
-    return {"query_id": query_ids[rows], "vec_id": ids[columns], "score": np.sqrt(squares)}
+def _described(blocks: pa.Array) -> Columns:
+    """The ``centre`` of each block's members, and as ``spread`` their mean squared distance from it."""
+    held = [_matrix(members.values.field("embedding")) for members in blocks]
+    return {"centre": [rows.mean(axis=0) for rows in held], "spread": [rows.var(axis=0).sum() for rows in held]}
+
+
+def _mean_square(centre: Column, spread: Column) -> Column:
+    """The mean squared distance from a row's ``embedding`` to vectors with that centre and spread."""
+    squares = F.zip_with("embedding", centre, lambda own, other: (own - other) ** 2)
+    return F.aggregate(squares, spread, lambda total, square: total + square)
 
 
 def _nearest_in_stretch(queries: pa.StructArray, blocks: pa.StructArray, k: int) -> Iterator[Columns]:
-    """The same for each of some blocks, and the queries whose windows, ``first`` to ``last``, include it."""
-    firsts, lasts = queries.field("first").to_numpy(), queries.field("last").to_numpy()
-    for block, members in zip(blocks.field("block").to_pylist(), blocks.field("members")):
-        if len(visitors := queries.filter((firsts <= block) & (block <= lasts))):
-            yield _nearest_in_block(visitors, members.values, k)
+    """Each query's nearest rows in those blocks of its window, ``first`` to ``last``, that are within its ``limit``.
+
+    A matrix product makes a short list of the rows that may beat the best so far. Their distances are taken exactly.
+    """
+    query_ids, homes, firsts, lasts, limits = (
+        queries.field(name).to_numpy() for name in ("vec_id", "home", "first", "last", "limit")
+    )
+    vectors, best = _matrix(queries.field("embedding")), np.full((len(queries), k), np.inf)
+    for block in blocks:
+        number, members = block["block"].as_py(), block["members"].values
+        visitors = np.flatnonzero((firsts <= number) & (number <= lasts))
+        squares = ((vectors[visitors] - block["centre"].values.to_numpy()) ** 2).sum(axis=1) + block["spread"].as_py()
+        visitors = visitors[(squares <= limits[visitors]) | (np.abs(homes[visitors] - number) <= _LEAST_REACH)]
+        if not len(visitors):
+            continue
+        asked, held, ids = vectors[visitors], _matrix(members.field("embedding")), members.field("vec_id").to_numpy()
+        scales = (asked**2).sum(axis=1, keepdims=True) + (held**2).sum(axis=1)
+        rough, rounding, is_other = scales - 2 * asked @ held.T, 1e-12 * scales, query_ids[visitors, None] != ids
+        bounds = np.hstack([best[visitors], np.where(is_other, rough + rounding, np.inf)])
+        best[visitors] = np.partition(bounds, k - 1, axis=1)[:, :k]
+        rows, columns = np.nonzero(is_other & (rough - rounding <= best[visitors, -1:]))
+        exact = ((asked[rows] - held[columns]) ** 2).cumsum(axis=1)[:, -1]
+        yield {"query_id": query_ids[visitors[rows]], "vec_id": ids[columns], "score": np.sqrt(exact)}
+
+
+def _least_limit(neighbours: DataFrame, measure: Column, share: float) -> float:
+    """The least limit on a measure that this share of the true neighbours keep on at least one curve."""
+    values = sorted(row[-1] for row in neighbours.groupBy("query_id", "vec_id").agg(F.min(measure)).collect())
+    return values[math.ceil(share * len(values)) - 1] if values else 0
 
 
 def _best(found: list[Columns], k: int) -> Columns:
@@ -91,12 +116,16 @@ def _best(found: list[Columns], k: int) -> Columns:
 
 @dataclass(frozen=True)
 class HilbertIndex:
-    """Vectors in ``blocks``, numbered along one curve after the other, for searches of up to ``k`` neighbours."""
+    """Vectors in ``blocks``, numbered along one curve after the other, for searches of up to ``k`` neighbours.
+
+    A block's remoteness is a query's mean squared distance to its rows, over the ``usual`` one to sampled rows.
+    """
 
     curves: list[Curve]
     blocks: DataFrame
     blocks_per_curve: int
     k: int
+    usual: Column
 
     @classmethod
     def build(
@@ -105,7 +134,7 @@ class HilbertIndex:
         k: int = 10,
         curves: int = 6,
         dimensions: int = 12,
-        block_rows: int = 256,
+        block_rows: int = 64,
         sample_rows: int = 4096,
     ) -> HilbertIndex:
         """Index every row's ``embedding`` under its ``vec_id``.
@@ -139,7 +168,10 @@ class HilbertIndex:
         block = F.expr(f"curve * {blocks_per_curve}L + (place - curve * {n_rows}L) DIV {block_rows}").alias("block")
         members = F.collect_list(F.struct("vec_id", "embedding")).alias("members")
         blocks = ordered.groupBy("curve", block).agg(F.min("key").alias("key"), members)
-        return cls(fitted, stored(blocks, "vector-blocks"), blocks_per_curve, k)
+        blocks = annotate(blocks, _described, "centre array<double>, spread double", F.col("members"))
+        centre, spread = constant(sample.mean(axis=0).tolist(), "array<double>"), float(sample.var(axis=0).sum())
+        usual = _mean_square(centre, F.lit(spread or 1.0))
+        return cls(fitted, stored(blocks, "vector-blocks"), blocks_per_curve, k, usual)
 
     def _located(self, queries: DataFrame) -> DataFrame:
         """Each query's ``home`` block on each curve, found by sorting the queries in among the blocks' first keys."""
@@ -153,24 +185,27 @@ class HilbertIndex:
     def _first_block(self) -> Column:
         return F.col("curve").cast("long") * self.blocks_per_curve
 
-    def _scan(self, located: DataFrame, reach: int) -> DataFrame:
-        """The nearest rows within ``reach`` blocks of each query's homes."""
+    def _scan(self, located: DataFrame, reach: int, remoteness: float = math.inf) -> DataFrame:
+        """The nearest rows within ``reach`` blocks of each query's homes, in blocks of at most that remoteness."""
         k = self.k
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
                 visits = ((queries.values, blocks.values) for queries, blocks in zip(batch["queries"], batch["blocks"]))
-                yield _best([nearest for visit in visits for nearest in _nearest_in_stretch(*visit, k)], k)
+                if found := [nearest for visit in visits for nearest in _nearest_in_stretch(*visit, k)]:
+                    yield _best(found, k)
 
         first = F.greatest(F.col("home") - reach, self._first_block())
         last = F.least(F.col("home") + reach, self._first_block() + self.blocks_per_curve - 1)
         touched = F.expr(f"explode(sequence(first DIV {_BLOCKS_PER_STRETCH}, last DIV {_BLOCKS_PER_STRETCH}))")
-        sent = located.withColumns({"first": first, "last": last}).withColumn("stretch", touched)
+        # The margin covers the different rounding of Spark, which measured the remoteness, and NumPy.
+        limit = self.usual * (remoteness * (1 + 1e-9))
+        sent = located.withColumns({"first": first, "last": last, "limit": limit}).withColumn("stretch", touched)
         visits = sent.groupBy("stretch", F.expr(f"turn DIV {_QUERIES_PER_PRODUCT}").alias("party")).agg(
-            F.collect_list(F.struct("vec_id", "embedding", "first", "last")).alias("queries")
+            F.collect_list(F.struct("vec_id", "embedding", "home", "first", "last", "limit")).alias("queries")
         )
         stretches = self.blocks.groupBy(F.expr(f"block DIV {_BLOCKS_PER_STRETCH}").alias("stretch")).agg(
-            F.collect_list(F.struct("block", "members")).alias("blocks")
+            F.collect_list(F.struct("block", "centre", "spread", "members")).alias("blocks")
         )
         visitors = sent.groupBy("stretch").agg(F.count("*").alias("rows"))
         # Spark takes the visits for as few as the queries, and must not broadcast them on that estimate.
@@ -180,15 +215,25 @@ class HilbertIndex:
         merged = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
         return merged.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
-    def _needed_reach(self, located: DataFrame, recall: float, probes: int) -> int:
-        """The least reach at which some probe queries find the wanted share of their true neighbours."""
+    def _needed_limits(self, located: DataFrame, recall: float, probes: int) -> tuple[int, float]:
+        """A reach and a remoteness at which some probe queries find the wanted share of their true neighbours."""
         probing = located.where("curve = 0").orderBy(F.xxhash64("vec_id"), "turn").limit(probes)
         truth = self._scan(probing, self.blocks_per_curve)
         places = self.blocks.select("curve", "block", F.explode("members.vec_id").alias("vec_id"))
-        homes = located.select(F.col("vec_id").alias("query_id"), "curve", "home")
-        pairs = truth.join(places, "vec_id").join(homes, ["query_id", "curve"]).groupBy("query_id", "vec_id")
-        gaps = sorted(row.gap for row in pairs.agg(F.min(F.abs(F.col("block") - F.col("home"))).alias("gap")).collect())
-        return gaps[math.ceil(recall * len(gaps)) - 1] if gaps else 0
+        homes = located.select(F.col("vec_id").alias("query_id"), "embedding", "curve", "home")
+        gap = F.abs(F.col("block") - F.col("home"))
+        remoteness = _mean_square(F.col("centre"), F.col("spread")) / self.usual
+        neighbours = stored(
+            truth.join(places, "vec_id")
+            .join(self.blocks.select("block", "centre", "spread"), "block")
+            .join(homes, ["query_id", "curve"])
+            .select("query_id", "vec_id", gap.alias("gap"), remoteness.alias("remoteness")),
+            "true-neighbours",
+        )
+        # Skipping a block is cheap, so the reach may lose only a sixth of the neighbours that can be spared.
+        reach = max(_least_limit(neighbours, F.col("gap"), 1 - (1 - recall) / 6), _LEAST_REACH)
+        needed = F.when(F.col("gap") <= _LEAST_REACH, 0.0).when(F.col("gap") <= reach, F.col("remoteness"))
+        return reach, _least_limit(neighbours, needed.otherwise(math.inf), recall)
 
     def search(
         self, queries: DataFrame, recall: float = 0.97, probes: int = 200, reach: int | None = None
@@ -202,10 +247,11 @@ class HilbertIndex:
             queries: Rows with ``vec_id`` and ``embedding``.
             recall: The share of true neighbours to find.
             probes: The bound on the queries that are answered by brute force to measure it.
-            reach: The blocks to scan on either side of a query, if that is known and need not be measured.
+            reach: Scan all of this many blocks on either side of a query, instead of measuring what is needed.
         """
         located = self._located(queries)
-        if reach is None:
-            reach = max(self._needed_reach(located, recall, probes), 1)
-            log.info("a recall of %g needs a reach of %d; a curve has %d blocks", recall, reach, self.blocks_per_curve)
-        return self._scan(located, reach)
+        if reach is not None:
+            return self._scan(located, reach)
+        reach, remoteness = self._needed_limits(located, recall, probes)
+        log.info("reach %d of %d blocks and remoteness %g give the recall", reach, self.blocks_per_curve, remoteness)
+        return self._scan(located, reach, remoteness)

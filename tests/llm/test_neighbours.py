@@ -4,11 +4,12 @@ import math
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from subtide.llm.hilbert import hilbert_keys
-from subtide.llm.neighbours import HilbertIndex
+from subtide.llm.neighbours import HilbertIndex, _nearest_in_stretch
 from subtide.runtime import small_frame
 
 
@@ -43,6 +44,16 @@ def test_recall_with_narrow_windows_on_a_subspace_and_measured_ones_on_noise(spa
     assert len(truth & {(row.query_id, row.vec_id) for row in found.collect()}) >= 0.9 * len(truth)
 
 
+def test_remote_blocks_of_a_window_are_skipped_but_never_those_beside_its_home():
+    query = {"vec_id": -1, "embedding": [0.0], "home": 1, "first": 0, "last": 4, "limit": 25.0}
+    blocks = [
+        {"block": number, "centre": [place], "spread": 0.0, "members": [{"vec_id": number, "embedding": [place]}]}
+        for number, place in enumerate([9.0, 1.0, 9.0, 6.0, 5.0, 1.0])
+    ]
+    found = _nearest_in_stretch(pa.array([query]), pa.array(blocks), k=10)
+    assert [part["vec_id"].item() for part in found] == [0, 1, 2, 4]
+
+
 def test_odd_vectors_copies_and_ties(spark):
     grid = [(10 * x + y, [x + 1.0, y + 1.0]) for x in range(5) for y in range(5)]
     copies = [(vec_id, [3.0, 3.5]) for vec_id in range(100, 300)]
