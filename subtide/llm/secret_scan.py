@@ -11,6 +11,7 @@ import binascii
 import bz2
 import hashlib
 import lzma
+import math
 import re
 import zlib
 from bisect import bisect_left, bisect_right
@@ -60,6 +61,8 @@ _WORTH_SCANNING = b"|".join([*_RULES.values(), _ESCAPE, _BASE64, _UTF16]).decode
 
 MAX_DECODED_BYTES = 32 * 2**20
 _MAX_COPIES_OF_TEXT = 16
+# A decompressor copies all that it is given beyond its stream, so it is given little at a time.
+_BYTES_PER_READ = 512
 
 
 class Finding(NamedTuple):
@@ -117,6 +120,22 @@ def _unescaped(layer: _Layer) -> Iterator[_Layer]:
         yield _Layer(whole, "escapes", layer, lambda span: (old_place(span[0]), old_place(span[1])))
 
 
+def _inflated(decompressor: Callable, data: memoryview, limit: int, sound: float = math.inf) -> tuple[bytes, int]:
+    """What a compressed stream gives until it ends, breaks or reaches the limit, and how many bytes that took.
+
+    A read that meets damage loses its output. The stream is then read again, byte by byte beyond its ``sound`` part.
+    """
+    stream, inflated, read = decompressor(), bytearray(), 0
+    while read < len(data) and len(inflated) < limit and not stream.eof:
+        piece = data[read : read + (_BYTES_PER_READ if read < sound else 1)]
+        try:
+            inflated += stream.decompress(piece, limit - len(inflated))
+        except (zlib.error, lzma.LZMAError, OSError):
+            return _inflated(decompressor, data, limit, read) if read < sound else (bytes(inflated), read)
+        read += len(piece)
+    return bytes(inflated), read - len(stream.unused_data)
+
+
 def _decodings(layer: _Layer, limit: int) -> Iterator[_Layer]:
     """Every layer directly beneath one. Compressed data is inflated to ``limit`` bytes at most."""
     yield from _unescaped(layer)
@@ -131,12 +150,9 @@ def _decodings(layer: _Layer, limit: int) -> Iterator[_Layer]:
             yield layer.payload(run[0][::2], "utf16", run.span())
     for encoding, (magic, decompressor) in _COMPRESSED.items() if layer.parent else ():
         for header in re.finditer(magic, layer.data):
-            stream = decompressor()
-            try:
-                inflated = stream.decompress(memoryview(layer.data)[header.start() :], limit)
-            except (zlib.error, lzma.LZMAError, OSError):
-                continue
-            yield layer.payload(inflated, encoding, (header.start(), len(layer.data) - len(stream.unused_data)))
+            inflated, read = _inflated(decompressor, memoryview(layer.data)[header.start() :], limit)
+            if inflated:
+                yield layer.payload(inflated, encoding, (header.start(), header.start() + read))
 
 
 def _matches(data: bytes) -> Iterator[tuple[str, Span]]:
@@ -196,6 +212,7 @@ def find_secrets(docs: DataFrame, max_decoded_bytes: int = MAX_DECODED_BYTES) ->
     Offsets count code points of ``text``, ends exclusive. A secret in plain sight has no encodings. Null and
     empty texts have no findings, a text of any length is scanned whole, and every row is judged alone, so
     repeated rows and null ids change nothing. Other columns are kept; an existing ``secrets`` is replaced.
+    Compressed data that is cut off or damaged is scanned as far as it can be read.
 
     Args:
         docs: Rows with a ``text``.

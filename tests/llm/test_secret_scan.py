@@ -84,6 +84,23 @@ def test_a_compression_bomb_is_reported_rather_than_passed():
     assert ("opaque", 0, len(bomb), ["base64", "gzip"]) in scan(bomb, max_decoded_bytes=10_000)
 
 
+@pytest.mark.parametrize("compress", [gzip.compress, zlib.compress, bz2.compress, lzma.compress])
+@pytest.mark.parametrize("words_before", [0, 2000])
+def test_a_damaged_or_missing_trailer_hides_nothing(compress, words_before):
+    whole = compress(prose(1, words_before).encode() + b" " + ACCESS_KEY + b" and so on")
+    # The damage is made up for the test.
+    for broken in (whole[:-2] + bytes([whole[-2] ^ 1]) + whole[-1:], whole[:-2]):
+        hidden = base64.b64encode(broken)
+        assert ("access", 0, len(hidden)) in [finding[:3] for finding in scan(hidden)]
+
+
+def test_a_stream_among_many_is_traced_to_its_own_bytes():
+    harmless, secret = (WRAPPERS["url"](zlib.compress(data)) for data in (b"nothing", ACCESS_KEY))
+    start = 500 * len(harmless)
+    found = scan(harmless * 500 + secret + harmless * 500)
+    assert found == [("access", start, start + len(secret), ["escapes", "zlib"])]
+
+
 def test_finding_and_redacting_in_a_frame(spark):
     lead, hidden = prose(1, 30_000) + " \N{GRINNING FACE} ", WRAPPERS["gzip"](ACCESS_KEY).decode()
     docs = documents(spark, [(1, f"{lead}{hidden} é token=0123456789abcdef"), *odd_documents()])
