@@ -48,12 +48,22 @@ def best_fit_decreasing(histogram: np.ndarray, capacity: int) -> Iterator[Placem
 
 
 def tightest_capacity(histogram: np.ndarray, shards: int) -> int:
-    """A capacity at which the groups fit into so many shards, while at one less they do not."""
+    """A capacity at which the groups fit into so many shards, while at one less they do not.
+
+    The search starts where the shards would be full to the last byte. With many small groups, that first try fits.
+    """
+    sizes, counts = histogram.T
+
+    def has_room(capacity: int) -> bool:
+        return int(sizes.clip(max=capacity) @ counts) <= shards * capacity
 
     def fits(capacity: int) -> bool:
         return all(placement.shard < shards for placement in best_fit_decreasing(histogram, capacity))
 
-    return 1 + bisect_left(range(1, int(histogram.prod(axis=1).sum())), True, key=fits)
+    too_small, step = bisect_left(range(1, int(sizes @ counts)), True, key=has_room), 1
+    while not fits(too_small + step):
+        too_small, step = too_small + step, 2 * step
+    return too_small + 1 + bisect_left(range(too_small + 1, too_small + step), True, key=fits)
 
 
 def _in_spans(rows: DataFrame, number: str, spans: DataFrame) -> DataFrame:

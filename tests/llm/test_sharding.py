@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from subtide.llm.balanced_tree import BalancedTree
-from subtide.llm.sharding import assign_shards, best_fit_decreasing
+from subtide.llm.sharding import assign_shards, best_fit_decreasing, tightest_capacity
 from subtide.runtime import small_frame
 
 COLUMNS = "id long, group string, size long, shard string, row string"
@@ -50,6 +50,14 @@ def test_the_tree_behaves_like_a_sorted_list(steps):
             assert tree.pop_at_least(key) == (keys.pop(place) if place < len(keys) else None)
 
 
+@given(st.lists(st.integers(1, 500), max_size=40), st.integers(1, 8))
+def test_the_tightest_capacity_fits_and_one_less_does_not(sizes, shards):
+    histogram = np.array(sorted(Counter(sizes).items(), reverse=True), np.int64).reshape(-1, 2)
+    capacity = tightest_capacity(histogram, shards)
+    assert max(one_by_one(sizes, capacity), default=0) < shards
+    assert capacity == 1 or max(one_by_one(sizes, capacity - 1)) >= shards
+
+
 def test_the_tree_stays_balanced():
     tree = BalancedTree()
     for key in range(4095):
