@@ -40,12 +40,24 @@ _MIN_ASSIGNED_LENGTH = 12
 OPAQUE = "opaque"
 KINDS = (*_RULES, OPAQUE)
 
-_ESCAPE = (
+_NUMERIC_ESCAPE = (
     rb"(?:%|\\x)([0-9A-Fa-f]{2})"
     rb"|[\\%]u([0-9A-Fa-f]{4})|\\U([0-9A-Fa-f]{8})|\\u\{([0-9A-Fa-f]{1,6})\}|&#[xX]([0-9A-Fa-f]{1,6});"
     rb"|&#([0-9]{1,7});"
 )
 _BYTE_ESCAPE, _DECIMAL_ESCAPE = 1, 6
+_INVISIBLE = (
+    "\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
+    "\N{WORD JOINER}\N{ZERO WIDTH NO-BREAK SPACE}"
+)
+# Other spellings of ASCII: after a backslash, as named entities and in full width. Invisible characters spell nothing.
+_SPELLINGS = (
+    {f"\\{mark}": mark for mark in "\"'/\\"}
+    | {"&amp;": "&", "&apos;": "'", "&quot;": '"'}
+    | {chr(0xFEE0 + code): chr(code) for code in range(ord("!"), ord("~") + 1)}
+    | dict.fromkeys(_INVISIBLE, "")
+)
+_ESCAPE = b"|".join([_NUMERIC_ESCAPE, *(b"".join(rb"\x%02x" % byte for byte in form.encode()) for form in _SPELLINGS)])
 # Wrapped lines, or one run. The shortest secret takes 22 characters in base64.
 _BASE64 = rb"(?:[A-Za-z0-9+/]{60,76}\r?\n)+[A-Za-z0-9+/]*={0,2}|[A-Za-z0-9+/_-]{22,}={0,2}"
 _URL_SAFE_ALPHABET = bytes.maketrans(b"-_", b"+/")
@@ -97,6 +109,8 @@ class _Layer:
 
 
 def _escaped_bytes(escape: re.Match[bytes]) -> bytes:
+    if escape.lastindex is None:
+        return _SPELLINGS[escape[0].decode()].encode()
     value = int(escape[escape.lastindex], 10 if escape.lastindex == _DECIMAL_ESCAPE else 16)
     if escape.lastindex == _BYTE_ESCAPE:
         return bytes([value])
@@ -107,17 +121,20 @@ def _unescaped(layer: _Layer) -> Iterator[_Layer]:
     """The layer with its URL and Unicode escapes resolved in place, since a secret is often escaped only in part."""
     data, new_places, old_places = bytearray(), [0], [0]
     for escape in re.finditer(_ESCAPE, layer.data):
-        data += layer.data[old_places[-1] : escape.start()] + _escaped_bytes(escape)
-        new_places.append(len(data))
-        old_places.append(escape.end())
-
-    def old_place(place: int) -> int:
-        escapes_before = bisect_right(new_places, place) - 1
-        return old_places[escapes_before] + place - new_places[escapes_before]
-
-    if data:
-        whole = bytes(data) + layer.data[old_places[-1] :]
-        yield _Layer(whole, "escapes", layer, lambda span: (old_place(span[0]), old_place(span[1])))
+        resolved = _escaped_bytes(escape)
+        data += layer.data[old_places[-1] : escape.start()] + resolved
+        new_places += len(data) - len(resolved), len(data)
+        old_places += escape.span()
+
+    def old_span(span: Span) -> Span:
+        """Invisible characters on either side of the span stay outside it."""
+        start, end = span
+        first = bisect_right(new_places, start) - 1
+        last = min(bisect_left(new_places, end), bisect_right(new_places, end) - 1)
+        return old_places[first] + start - new_places[first], old_places[last] + end - new_places[last]
+
+    if len(old_places) > 1:
+        yield _Layer(bytes(data) + layer.data[old_places[-1] :], "escapes", layer, old_span)
 
 
 def _inflated(decompressor: Callable, data: memoryview, limit: int, sound: float = math.inf) -> tuple[bytes, int]:

@@ -64,6 +64,27 @@ def test_a_partly_escaped_secret_maps_to_exactly_its_own_bytes():
     assert (kind, text[start:end], encodings) == ("assign", b"pass%2577ord%3Dmadeup\\u002Dvalue", ["escapes"] * 2)
 
 
+@pytest.mark.parametrize(
+    "hidden",
+    [
+        r"password\": \"madeup\/value",
+        r"password\\\": \\\"madeup-value",
+        "token=&amp;quot;madeup-value",
+        "ＴＯＫＥＮ＝ｍａｄｅｕｐ－ｖａｌｕｅ",
+        "\N{ZERO WIDTH SPACE}".join(ACCESS_KEY.decode()),
+        ACCESS_KEY.decode(),
+    ],
+)
+def test_other_spellings_of_a_secret_map_to_exactly_their_own_bytes(hidden):
+    text = f"\N{WORD JOINER}{hidden}\N{SOFT HYPHEN} after".encode()
+    assert [text[start:end].decode() for _, start, end, _ in scan(text)] == [hidden]
+
+
+def test_a_text_whose_only_disguise_is_unicode_is_redacted(spark):
+    docs = documents(spark, [(1, "é ＴＯＫＥＮ＝madeup\N{ZERO WIDTH JOINER}-value é"), (2, "ａ，ｂ &amp; c")])
+    assert [row.text for row in redact_secrets(docs).orderBy("doc_id").collect()] == ["é [REDACTED] é", "ａ，ｂ &amp; c"]
+
+
 def test_depth_alignment_and_repeats():
     nested = b"%" + b"25" * 1500 + b"41" + ACCESS_KEY[1:].replace(b"0123456789", b"X" * 10)
     assert len(scan(nested)[0].encodings) == 1501
