@@ -29,6 +29,7 @@ from subtide.runtime import SEED
 
 log = logging.getLogger(__name__)
 
+_ROWS_PER_BLOCK = 64
 _QUERIES_PER_PRODUCT = 1024
 # A query travels once to each stretch of this many blocks that its window touches.
 _BLOCKS_PER_STRETCH = 64
@@ -134,7 +135,7 @@ class HilbertIndex:
         k: int = 10,
         curves: int = 6,
         dimensions: int = 12,
-        block_rows: int = 64,
+        block_rows: int | None = None,
         sample_rows: int = 4096,
     ) -> HilbertIndex:
         """Index every row's ``embedding`` under its ``vec_id``.
@@ -148,7 +149,7 @@ class HilbertIndex:
             k: The number of neighbours that searches return.
             curves: The number of orderings. Each stores the vectors once.
             dimensions: The number of directions that each curve sees, at most 31.
-            block_rows: The rows in a block.
+            block_rows: The rows in a block. By default at least ``k``, so that every window holds a whole result.
             sample_rows: The bound on the sample to which directions and scales are fitted.
         """
         usable = _usable(vectors)
@@ -162,7 +163,7 @@ class HilbertIndex:
         sample, random = _matrix(drawn) if common else np.zeros((1, 1)), np.random.default_rng(SEED)
         fitted = [Curve.fit(sample, dimensions, random) for _ in range(curves)]
 
-        n_rows = rows.count()
+        n_rows, block_rows = rows.count(), block_rows or max(_ROWS_PER_BLOCK, k)
         blocks_per_curve = max(math.ceil(n_rows / block_rows), 1)
         ordered = numbered_in_order(_on_curves(rows, fitted), ["curve", "key", "vec_id"], "place")
         block = F.expr(f"curve * {blocks_per_curve}L + (place - curve * {n_rows}L) DIV {block_rows}").alias("block")

@@ -54,6 +54,12 @@ def test_remote_blocks_of_a_window_are_skipped_but_never_those_beside_its_home()
     assert [part["vec_id"].item() for part in found] == [0, 1, 2, 4]
 
 
+def test_the_narrowest_window_holds_a_whole_result_of_many_neighbours(spark):
+    vectors = frame(spark, [(vec_id, [vec_id + 1.0]) for vec_id in range(801)])
+    found = HilbertIndex.build(vectors, k=200, curves=1).search(vectors.where("vec_id % 400 = 0"), reach=1)
+    assert dict(found.groupBy("query_id").count().collect()) == {0: 200, 400: 200, 800: 200}
+
+
 def test_odd_vectors_copies_and_ties(spark):
     grid = [(10 * x + y, [x + 1.0, y + 1.0]) for x in range(5) for y in range(5)]
     copies = [(vec_id, [3.0, 3.5]) for vec_id in range(100, 300)]
