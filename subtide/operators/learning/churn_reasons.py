@@ -2,21 +2,41 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from subtide.business import CHURN_REASONS
 from subtide.functions.keys import stratified_fold
 from subtide.functions.text import normalize_text, strip_accents, with_word_pairs, words
 from subtide.functions.vectors import UNTIL_CONVERGED, aggregation_depth, fit_each, store_with_named_vectors
+from subtide.operators.learning.logistic_joins import predict_by_joins
 from subtide.runtime import materialize, stack
 
 FOLDS = 3
 REGRESSION_SETTINGS = {"family": "multinomial", "regParam": 0.05, "tol": 1e-5, "maxIter": UNTIL_CONVERGED}
 # Events without a stated reason form a fold of their own, whose model learns from all the others.
 _UNSTATED = FOLDS
+# MLlib collects a gradient over all terms in every step. Beyond this many, the same model is fitted by joins.
+MAX_BROADCAST_TERMS = 2**13
+
+
+def _scored_by_joins(examples: DataFrame, size: int, known: list[Row]) -> DataFrame:
+    reasons = sorted(CHURN_REASONS)
+    sizes = np.zeros((FOLDS + 1, len(reasons)), np.int64)
+    for fold, reason, count in known:
+        sizes[fold, reasons.index(reason)] = count
+    label = F.coalesce(F.array_position(F.lit(reasons), F.col("stated_reason")), F.lit(0)) - 1
+    rows = examples.withColumns({"event": F.array("churn_event_id", "stated_reason"), "label": label})
+    penalty, tolerance = REGRESSION_SETTINGS["regParam"], REGRESSION_SETTINGS["tol"]
+    return predict_by_joins(rows, "event", size, sizes.sum(axis=0) - sizes, penalty, tolerance).select(
+        F.col("event")[0].alias("churn_event_id"),
+        F.col("event")[1].alias("stated_reason"),
+        F.get(F.lit(reasons), F.col("prediction")).alias("predicted_reason"),
+        "confidence",
+    )
 
 
 def churn_reason_from_feedback(churn_events: DataFrame) -> DataFrame:
@@ -59,5 +79,8 @@ def churn_reason_from_feedback(churn_events: DataFrame) -> DataFrame:
             confidence.cast("double").alias("confidence"),
         )
 
-    scored = stack(fit_each(examples, count, score_fold, range(FOLDS + 1)))
+    if count and (size := examples.first().features.size) > MAX_BROADCAST_TERMS:
+        scored = _scored_by_joins(examples, size, known)
+    else:
+        scored = stack(fit_each(examples, count, score_fold, range(FOLDS + 1)))
     return scored.withColumn("final_reason", F.coalesce("stated_reason", "predicted_reason"))

@@ -114,6 +114,19 @@ def test_few_stated_events_are_scored_by_each_other_whatever_their_ids(spark, tm
     assert filled.dropna().where("predicted_reason != stated_reason").count() == 3
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_reasons_from_a_large_vocabulary_are_those_of_mllib_without_its_fit(spark, request, monkeypatch, tables):
+    def predicted() -> pd.DataFrame:
+        events = success.churn_reason_from_feedback(spark, request.getfixturevalue(tables))
+        return events.toPandas().set_index("churn_event_id").sort_index()
+
+    expected = predicted()
+    monkeypatch.setattr("subtide.operators.learning.churn_reasons.MAX_BROADCAST_TERMS", 0)
+    monkeypatch.setattr("subtide.operators.learning.logistic_joins._STEPS_PER_SAVE", 5)
+    monkeypatch.delattr("subtide.operators.learning.churn_reasons.LogisticRegression")
+    pd.testing.assert_frame_equal(predicted(), expected, atol=1e-3)
+
+
 def test_every_signal_and_category_value_is_an_input_of_its_own(spark, tmp_path):
     accounts = [{"account_id": f"A{n}", "country": f"{n}", "industry": "0"} for n in range(3000)]
     models = Relations(spark, write_source(tmp_path, accounts=accounts))
