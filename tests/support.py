@@ -81,3 +81,13 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
 def final_plan(frame: DataFrame) -> str:
     """The physical plan of a frame, as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles(frame: DataFrame) -> list[tuple[str, list[str]]]:
+    """The partitioning and the columns of each shuffle in the plan of a frame."""
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        nodes = [frame.where("true")._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    exchanges = [node for node in nodes if node.nodeName() == "Exchange"]
+    return [(node.outputPartitioning().toString(), list(node.schema().fieldNames())) for node in exchanges]
