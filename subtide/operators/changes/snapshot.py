@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from subtide.operators.calendar.spines import last_reported_month
 from subtide.operators.changes.merge import SubscriptionStore
-from subtide.operators.revenue.terms import mrr_snapshot, priced_terms, snapshot_rows, terms_through
+from subtide.operators.revenue.terms import mrr_month_key, mrr_snapshot, priced_terms, snapshot_rows, terms_through
 from subtide.runtime import stack
 from subtide.sources.keyed_table import KeyedTable
 
@@ -23,8 +23,8 @@ def _horizon(subscriptions: DataFrame, as_of: date) -> int:
 def _changed_terms(before: DataFrame, after: DataFrame, old_horizon: int, new_horizon: int) -> DataFrame:
     """The new rows of changed subscriptions, and removals for the months that they no longer cover."""
     old_rows = mrr_snapshot(terms_through(before, F.lit(old_horizon))).select(*_KEYS)
-    new_rows = mrr_snapshot(terms_through(after, F.lit(new_horizon)))
-    return new_rows.join(old_rows, _KEYS, "full").withColumn("removed", F.col("mrr_month_key").isNull())
+    new_rows = mrr_snapshot(terms_through(after, F.lit(new_horizon))).withColumn("removed", F.lit(False))
+    return new_rows.join(old_rows, _KEYS, "full").fillna({"removed": True})
 
 
 def _moved_horizon(running: DataFrame, old_horizon: int, new_horizon: int) -> DataFrame:
@@ -48,7 +48,8 @@ def refresh_mrr_snapshot(store: SubscriptionStore, location: str, as_of: date) -
         raise ValueError("the subscription store is empty; give it a starting table first")
     current = store.subscriptions(latest)
     afresh = mrr_snapshot(priced_terms(current, as_of))
-    snapshot = KeyedTable(current.sparkSession, location, afresh.schema, _KEYS)
+    layout = {"lookup": ["subscription_id"], "derived": {"mrr_month_key": mrr_month_key()}, "is_clustered": True}
+    snapshot = KeyedTable(current.sparkSession, location, afresh.schema, _KEYS, **layout)
     snapshot.create(afresh, latest)
     reflected = snapshot.version()
     if reflected == latest:

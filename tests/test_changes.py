@@ -14,7 +14,7 @@ from subtide.plans import ingest
 from subtide.runtime import small_frame
 from subtide.sources.crm import read_table
 from subtide.sources.keyed_table import KeyedTable
-from tests.support import assert_same, defined, rows_of
+from tests.support import assert_same, defined, rows_of, shuffles
 from tests.tables import awkward_tables, frame, term
 
 
@@ -118,6 +118,21 @@ def test_snapshot_follows_the_horizon_both_ways_and_writes_only_what_changes(spa
         assert snapshot.changes(version - 1, version).count() == rows_written
 
 
+def test_stored_months_are_shuffled_with_their_subscription_and_without_their_hash(spark, tmp_path, tiny_tasks):
+    store, location = SubscriptionStore(spark, str(tmp_path / "store")), str(tmp_path / "snapshot")
+    store.start_from(frame(spark, "subscriptions", [term(name, "A", "2024-01-01", "2024-06-30") for name in "ST"]))
+    refresh_mrr_snapshot(store, location, DEFAULT_AS_OF)
+    store.merge(frame(spark, "subscription_updates", [update(1, 1, term("S", "A", "2024-01-01", "2024-02-10"))]))
+    refreshed = refresh_mrr_snapshot(store, location, DEFAULT_AS_OF).read()
+    assert_same(refreshed, mrr_snapshot(priced_terms(store.subscriptions(), DEFAULT_AS_OF)))
+    ((partitioning, columns),) = [shuffle for shuffle in shuffles(refreshed) if "account_id" in shuffle[1]]
+    assert "month_start" not in partitioning and "mrr_month_key" not in columns
+
+    stored = spark.read.parquet(f"{location}/snapshot-0000000000")
+    assert stored.select("_slot").distinct().count() == 2
+    assert_same(stored.select(*refreshed.columns), mrr_snapshot(priced_terms(store.subscriptions(0), DEFAULT_AS_OF)))
+
+
 def test_history_numbers_versions_across_a_deletion(spark):
     row = term("S1", "A", "2024-01-01")
     feed = [update(3, 8, row), update(2, 5, {"subscription_id": "S1"}), update(1, 5, row), update(1, 5, row)]
