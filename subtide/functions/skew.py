@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType
 
 from subtide.functions.arrays import count_at_most
 from subtide.functions.numeric import or_zero
-from subtide.runtime import SEED
+from subtide.runtime import SEED, materialize
 
 ROWS_PER_TASK_SETTING = "spark.subtide.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 200_000
@@ -120,6 +120,22 @@ def salted_join(
     return matched.drop(*salts, "_right_piece")
 
 
+def count_by_key(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Count the rows of each value of a key, in tasks that hold a bounded number of values however many there are.
+
+    Spark sizes tasks by compressed bytes, of which millions of short keys have few, and it would count them
+    in the same tasks as an earlier aggregation by that key. Hot values are still added up before they are shuffled.
+    """
+    names, values = (*rows.select(key).columns, name), rows.select(key).toDF("key")
+    sizes = materialize(sampled_sizes(values, ["key"]), "sizes")
+    tasks = math.ceil(sizes.agg(or_zero(F.sum("rows"))).first()[0] / rows_per_task(rows))
+    if tasks <= 1:
+        return values.groupBy("key").count().toDF(*names)
+    is_hot = F.xxhash64("key").isin(list(_hot_keys(sizes, ["key"])))
+    spread = values.where(~is_hot).repartition(tasks, "key").groupBy("key").count()
+    return spread.unionByName(values.where(is_hot).groupBy("key").count()).toDF(*names)
+
+
 def _stretch(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
     """An expression that numbers the consecutive stretches into which long groups are cut.
 

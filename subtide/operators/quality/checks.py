@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subtide.functions.skew import count_by_key
 from subtide.runtime import stack
 
 # The status of a check that finds offenders, by its severity.
@@ -50,8 +51,8 @@ class Check:
     def failures(self, table: DataFrame) -> DataFrame:
         """The offending rows; for uniqueness, the repeated values with their ``n_records``."""
         if self.rule is None:
-            values = table.where(self.where).groupBy(self.column).agg(F.count(self.column).alias("n_records"))
-            return values.where(F.col("n_records") > 1)
+            filled = table.where(self.where).where(F.col(self.column).isNotNull())
+            return count_by_key(filled, self.column, "n_records").where(F.col("n_records") > 1)
         return table.where(self.is_broken())
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtide.functions.skew import ROWS_PER_TASK_SETTING, salted_join, with_neighbours
+from subtide.operators.quality.checks import unique
 from subtide.runtime import small_frame
-from tests.support import assert_same, final_plan, settings
+from tests.support import assert_same, final_plan, rows_of, settings
 
 
 def skewed_rows(spark, side: str, size: int, hot: tuple, seed: int) -> DataFrame:
@@ -66,3 +67,13 @@ def test_no_task_gets_a_hot_key_whole(spark):
         assert largest_share(rows.join(names, "key")) > 0.5
         assert largest_share(salted_join(rows, names, ["key"], left_id="id")) < 0.25
         assert largest_share(with_neighbours(rows, ["key"], ["id"], previous={"lag": F.col("id")})) < 0.25
+
+
+@pytest.mark.parametrize("size", [500, 2000])
+def test_a_uniqueness_check_gives_no_task_more_values_as_the_table_grows(spark, size):
+    ids = [*range(size), *range(size), *[0, None] * size, -1]
+    with settings(spark, {ROWS_PER_TASK_SETTING: "200"}):
+        repeated = unique("id").failures(small_frame(spark, zip(ids), "id int"))
+        placed = repeated.withColumn("task", F.spark_partition_id()).toArrow()
+    assert rows_of(placed, "id", "n_records") == [(0, size + 2), *[(value, 2) for value in range(1, size)]]
+    assert placed.to_pandas().task.value_counts().max() <= 200
