@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from subtide.business import CHURN_REASONS
 from subtide.functions.keys import fold_of
+from subtide.operators.learning.churn_reasons import REGRESSION_SETTINGS
 from subtide.operators.learning.churn_risk import risk_examples
 from subtide.plans import product, success
 from subtide.plans.models import Relations
@@ -120,11 +121,14 @@ def test_reasons_from_a_large_vocabulary_are_those_of_mllib_without_its_fit(spar
         events = success.churn_reason_from_feedback(spark, request.getfixturevalue(tables))
         return events.toPandas().set_index("churn_event_id").sort_index()
 
-    expected = predicted()
+    # At the usual tolerance, MLlib stops well short of the optimum.
+    with monkeypatch.context() as patch:
+        patch.setitem(REGRESSION_SETTINGS, "tol", 1e-9)
+        expected = predicted()
     monkeypatch.setattr("subtide.operators.learning.churn_reasons.MAX_BROADCAST_TERMS", 0)
     monkeypatch.setattr("subtide.operators.learning.logistic_joins._STEPS_PER_SAVE", 5)
     monkeypatch.delattr("subtide.operators.learning.churn_reasons.LogisticRegression")
-    pd.testing.assert_frame_equal(predicted(), expected, atol=1e-3)
+    pd.testing.assert_frame_equal(predicted(), expected, atol=1e-4)
 
 
 def test_every_signal_and_category_value_is_an_input_of_its_own(spark, tmp_path):
